@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cadence.operators.cleaning import clean_analysis, clean_features, clean_metadata
 from cadence.operators.latest import latest_analysis, latest_metadata
+from cadence.schemas import ANALYSIS_COLUMNS, SEGMENT_LIST_COLUMNS
 from cadence.sources.tables import (
     ANALYSIS_TABLE,
     FEATURES_TABLE,
@@ -48,9 +49,23 @@ def clean_feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_features(raw_features(spark, data_dir))
 
 
-def latest_analysis_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A: the latest clean analysis record of each song."""
-    return latest_analysis(clean_analysis_rows(spark, data_dir))
+SCALAR_ANALYSIS_COLUMNS = [c for c, _ in ANALYSIS_COLUMNS if c not in SEGMENT_LIST_COLUMNS]
+
+
+def latest_analysis_table(
+    spark: SparkSession, data_dir: str, with_segments: bool = False
+) -> DataFrame:
+    """A: the latest clean analysis record of each song.
+
+    The six segment lists are large text columns that only the segment jobs use;
+    unless asked for, they are left out before the reduction, so they are neither
+    read from Parquet nor carried through the shuffle. (The pick among records
+    tied on both timestamps may then differ only in those columns.)
+    """
+    clean = clean_analysis_rows(spark, data_dir)
+    if not with_segments:
+        clean = clean.select(SCALAR_ANALYSIS_COLUMNS)
+    return latest_analysis(clean)
 
 
 def latest_metadata_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cadence.operators import artists, hits, joins, similarity, songs
+from cadence.operators import artists, hits, joins, segments, similarity, songs
 from cadence.plans.inputs import catalogue, latest_analysis_table, latest_metadata_table
 
 HIT_THRESHOLD = 0.95
@@ -228,3 +228,54 @@ def artist_two_hop_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     return similarity.artist_two_hop_reach(
         similarity.similar_artist_edges(latest_metadata_table(spark, data_dir))
     )
+
+
+# Segment data and the average song (task 7) -------------------------------------------------
+
+
+def _with_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return latest_analysis_table(spark, data_dir, with_segments=True)
+
+
+def _valid_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return segments.valid_segments(segments.parse_segments(_with_segments(spark, data_dir)))
+
+
+def parse_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each analysed song's segment lists as vectors and matrices, with a validity flag."""
+    return segments.parse_segments(_with_segments(spark, data_dir))
+
+
+def invalid_segment_songs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Songs whose segment data is unusable, with the first reason."""
+    return segments.invalid_segment_songs(_with_segments(spark, data_dir))
+
+
+def mean_segment_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Task 7's target length: mean segments per valid song, rounded down."""
+    return segments.mean_segment_count(_valid_segments(spark, data_dir))
+
+
+def average_song(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Task 7: the average song, segments tiled onto the common slots."""
+    return segments.average_song(_valid_segments(spark, data_dir))
+
+
+def average_song_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Task 7 with overlapping (and skipping) windows."""
+    return segments.average_song(_valid_segments(spark, data_dir), windows="overlap")
+
+
+def resample_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-song slot weights and channel sums, the middle step of the average song."""
+    return segments.resample_segments(_valid_segments(spark, data_dir))
+
+
+def song_segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-song segment count, mean loudness peak and mean pitch/timbre vectors."""
+    return segments.song_segment_summary(_valid_segments(spark, data_dir))
+
+
+def segment_count_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid songs per segment count."""
+    return segments.segment_count_distribution(_valid_segments(spark, data_dir))
