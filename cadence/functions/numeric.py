@@ -27,14 +27,17 @@ def finite_or_null(c: Column | str) -> Column:
 
 
 def parse_finite_double(c: Column | str) -> Column:
-    """Parse text that is a finite decimal number; anything else (nan, inf, words, overflow) is NULL."""
+    """Parse text that is a finite decimal number; anything else (nan, inf, words, overflow) is NULL.
+
+    The pattern already excludes NaN and infinity words, so only an overflowing
+    exponent can yield an infinite value; ``nullif`` evaluates its input once.
+    """
     col = _col(c)
     value = F.when(is_decimal(col), col.try_cast("double"))
-    return finite_or_null(value)
+    return F.nullif(F.nullif(value, F.lit(_INF)), F.lit(-_INF))
 
 
 def parse_whole_int(c: Column | str) -> Column:
     """Parse text that is a finite whole number such as ``4`` or ``4.0`` into an int, else NULL."""
     value = parse_finite_double(c)
-    fits = (value == F.floor(value)) & (F.abs(value) <= F.lit(2147483647.0))
-    return F.when(fits, value.cast("int"))
+    return F.when(value == F.floor(value), value.try_cast("int"))

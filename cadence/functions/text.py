@@ -38,8 +38,7 @@ def blank_to_null(c: Column | str) -> Column:
 
 def trimmed_or_null(c: Column | str) -> Column:
     """The value stripped of U+0000-U+0020 at both ends, or NULL when nothing is left."""
-    stripped = strip_control(c)
-    return F.when(stripped == F.lit(""), F.lit(None).cast("string")).otherwise(stripped)
+    return F.nullif(strip_control(c), F.lit(""))
 
 
 def is_bytes_literal(c: Column | str) -> Column:

@@ -14,7 +14,6 @@ from cadence.functions import (
     finite_or_null,
     is_blank,
     parse_finite_double,
-    parse_whole_int,
     space_tokens,
     trimmed_or_null,
     unwrap_bytes_literal,
@@ -67,14 +66,28 @@ def clean_metadata(raw: DataFrame) -> DataFrame:
     )
 
 
-def _feature_values() -> list:
-    """(name, typed expression) for the id and the eight model columns of the export."""
-    values = [("song_id", trimmed_or_null("song_id"))]
-    for name in FEATURE_COLUMNS:
-        text = trimmed_or_null(name)
-        parser = parse_whole_int if name in FEATURE_INT_COLUMNS else parse_finite_double
-        values.append((name, parser(text)))
-    return values
+def _staged_features(raw: DataFrame, keep: list[str]) -> DataFrame:
+    """``keep`` columns plus the trimmed id (``__id``) and the eight parsed values (``__values``).
+
+    The eight texts are parsed by one array transform so that each value's
+    trim/validate/convert chain is evaluated once per row, however the optimizer
+    later rearranges filters and projections.
+    """
+    parsed = F.transform(
+        F.array(*[F.col(c) for c in FEATURE_COLUMNS]),
+        lambda text: parse_finite_double(trimmed_or_null(text)),
+    )
+    return raw.select(*keep, trimmed_or_null("song_id").alias("__id"), parsed.alias("__values"))
+
+
+def _typed_columns() -> list:
+    cols = [F.col("__id").alias("song_id")]
+    for i, name in enumerate(FEATURE_COLUMNS):
+        value = F.col("__values")[i]
+        if name in FEATURE_INT_COLUMNS:
+            value = F.when(value == F.floor(value), value.try_cast("int"))
+        cols.append(value.alias(name))
+    return cols
 
 
 def clean_features(raw: DataFrame) -> DataFrame:
@@ -82,13 +95,12 @@ def clean_features(raw: DataFrame) -> DataFrame:
 
     energy and key_confidence are not model inputs and are dropped.
     """
-    typed = raw.select([expr.alias(name) for name, expr in _feature_values()])
-    return typed.na.drop(how="any").distinct()
+    return _staged_features(raw, []).select(_typed_columns()).na.drop(how="any").distinct()
 
 
 def features_quarantine(raw: DataFrame) -> DataFrame:
     """Export rows dropped by ``clean_features``: no id or a value that does not parse."""
-    incomplete = F.lit(False)
-    for _, expr in _feature_values():
-        incomplete = incomplete | expr.isNull()
-    return raw.filter(incomplete)
+    complete = F.lit(True)
+    for typed in _typed_columns():
+        complete = complete & typed.isNotNull()
+    return _staged_features(raw, raw.columns).filter(~complete).select(raw.columns)

@@ -78,15 +78,17 @@ def _rows_of_12(values: Column) -> Column:
     return F.when(values.isNotNull(), _bind(values, reshape))
 
 
-def parse_segments(a: DataFrame) -> DataFrame:
+def parse_segments(a: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Per song of A: the six lists as numeric vectors / 12-wide matrices and a validity flag.
 
     A list is usable when it is non-NULL and every non-empty token is a finite
     decimal number; unusable lists are NULL. n is the start vector's length.
     valid = all six usable, all vectors of length n, both matrices with n rows, n > 0.
+    Columns named in ``keep`` are carried through unchanged.
     """
     parsed = a.select(
         "song_id",
+        *keep,
         *[
             F.when(
                 F.col(c).isNotNull() & _all_numbers(_tokens(c)),
@@ -97,6 +99,7 @@ def parse_segments(a: DataFrame) -> DataFrame:
     )
     shaped = parsed.select(
         "song_id",
+        *keep,
         *[F.col(c) for c in VECTOR_LISTS],
         *[_rows_of_12(F.col(c)).alias(c) for c in MATRIX_LISTS],
     )
@@ -110,6 +113,7 @@ def parse_segments(a: DataFrame) -> DataFrame:
         valid.alias("valid"),
         F.when(F.col("segments_start").isNotNull(), n).cast("int").alias("n"),
         *LIST_COLUMNS,
+        *keep,
     )
 
 

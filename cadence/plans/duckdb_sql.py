@@ -395,3 +395,202 @@ def _profile_for(t: float) -> str:
 HIT_PROFILE_BY_THRESHOLD_SQL = "\nUNION ALL\n".join(
     _profile_for(t) for t in (0.5, 0.6, 0.7, 0.8, 0.9, 0.95)
 )
+
+
+# Ingest ---------------------------------------------------------------------------------------
+
+INGEST_SONG_ANALYSIS_SQL = f"""WITH {CLEAN_ANALYSIS_CTE}
+SELECT * FROM clean_analysis"""
+
+INGEST_SONG_METADATA_SQL = f"""WITH {CLEAN_METADATA_CTE}
+SELECT * FROM clean_metadata"""
+
+_DECIMAL = r"'^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$'"
+
+
+def _feature_value(col: str) -> str:
+    text = f"nullif(regexp_replace({col}, {_EDGES}, '', 'g'), '')"
+    value = f"CASE WHEN regexp_matches({text}, {_DECIMAL}) THEN TRY_CAST({text} AS DOUBLE) END"
+    return f"CASE WHEN isfinite({value}) THEN {value} END"
+
+
+def _feature_int(col: str) -> str:
+    value = _feature_value(col)
+    return f"CASE WHEN {value} = floor({value}) THEN TRY_CAST({value} AS INTEGER) END"
+
+
+CLEAN_FEATURES_CTE = f"""typed_features AS (
+  SELECT nullif(regexp_replace(song_id, {_EDGES}, '', 'g'), '') AS song_id,
+    {_feature_value('duration')} AS duration,
+    {_feature_value('end_of_fade_in')} AS end_of_fade_in,
+    {_feature_int('key')} AS key,
+    {_feature_value('loudness')} AS loudness,
+    {_feature_int('mode')} AS mode,
+    {_feature_value('tempo')} AS tempo,
+    {_feature_int('time_signature')} AS time_signature,
+    {_feature_value('start_of_fade_out')} AS start_of_fade_out
+  FROM song_features
+),
+clean_features AS (
+  SELECT DISTINCT * FROM typed_features
+  WHERE song_id IS NOT NULL AND duration IS NOT NULL AND end_of_fade_in IS NOT NULL
+    AND key IS NOT NULL AND loudness IS NOT NULL AND mode IS NOT NULL AND tempo IS NOT NULL
+    AND time_signature IS NOT NULL AND start_of_fade_out IS NOT NULL
+)"""
+
+INGEST_SONG_FEATURES_SQL = f"""WITH {CLEAN_FEATURES_CTE}
+SELECT * FROM clean_features"""
+
+UPSERT_SONG_ANALYSIS_SQL = f"""WITH {LATEST_ANALYSIS_CTE}
+SELECT * FROM A"""
+
+UPSERT_SONG_METADATA_SQL = f"""WITH {LATEST_METADATA_CTE}
+SELECT * FROM M"""
+
+
+# Training data --------------------------------------------------------------------------------
+
+_TRAINING = f"""WITH {LATEST_METADATA_CTE}, {CLEAN_FEATURES_CTE},
+joined AS (
+  SELECT f.*, M.artist_id FROM clean_features f JOIN M ON f.song_id = M.song_id
+  WHERE M.artist_id IS NOT NULL AND M.artist_name IS NOT NULL
+),
+labels AS (
+  SELECT artist_id, count(*) AS songs,
+    CAST(row_number() OVER (ORDER BY count(*) DESC, artist_id ASC) - 1 AS DOUBLE) AS label
+  FROM joined GROUP BY artist_id HAVING count(*) > 10
+),
+training AS (
+  SELECT j.song_id, j.artist_id, l.label,
+    [j.duration, j.end_of_fade_in, CAST(j.key AS DOUBLE), j.loudness, CAST(j.mode AS DOUBLE),
+     j.tempo, CAST(j.time_signature AS DOUBLE), j.start_of_fade_out] AS features
+  FROM joined j JOIN labels l ON j.artist_id = l.artist_id
+)"""
+
+TRAINING_SET_SQL = f"""{_TRAINING}
+SELECT * FROM training"""
+
+INDEX_ARTISTS_SQL = f"""{_TRAINING}
+SELECT artist_id, songs, label FROM labels"""
+
+CLASS_COUNT_SQL = f"""{_TRAINING}
+SELECT count(DISTINCT label) AS classes FROM training"""
+
+
+# Quality and load monitoring ----------------------------------------------------------------
+
+_NUMERIC = [
+    "hotness", "danceability", "duration", "end_of_fade_in", "energy", "key", "key_confidence",
+    "loudness", "mode", "mode_confidence", "start_of_fade_out", "tempo", "time_signature",
+    "time_signature_confidence",
+]
+
+
+def _numeric_profile(col: str) -> str:
+    v = f"CAST({col} AS DOUBLE)"
+    return f"""SELECT '{col}' AS column_name, count(*) AS rows,
+  count(*) FILTER (WHERE {col} IS NULL) AS nulls,
+  count(*) FILTER (WHERE isnan({v})) AS nans,
+  count(*) FILTER (WHERE isinf({v})) AS infinities,
+  count(*) FILTER (WHERE {v} = 0) AS zeros,
+  count(*) FILTER (WHERE isfinite({v}) AND {v} < 0) AS negatives,
+  min({v}) FILTER (WHERE isfinite({v})) AS min_value,
+  max({v}) FILTER (WHERE isfinite({v})) AS max_value
+FROM song_analysis"""
+
+
+ANALYSIS_QUALITY_PROFILE_SQL = "\nUNION ALL\n".join(_numeric_profile(c) for c in _NUMERIC)
+
+_TEXT = ["song_id", "artist_id", "artist_name", "artist_location", "title", "similar_artists", "artist_terms"]
+
+
+def _text_profile(col: str) -> str:
+    wrapped = (
+        f"length({col}) >= 3 AND ((starts_with({col}, 'b''') AND ends_with({col}, ''''))"
+        f" OR (starts_with({col}, 'b\"') AND ends_with({col}, '\"')))"
+    )
+    return f"""SELECT '{col}' AS column_name, count(*) AS rows,
+  count(*) FILTER (WHERE {col} IS NULL) AS nulls,
+  count(*) FILTER (WHERE {col} IS NOT NULL AND {_blank(col)}) AS blanks,
+  count(*) FILTER (WHERE {wrapped}) AS wrapped,
+  CAST(coalesce(max(length({col})), 0) AS INTEGER) AS max_chars
+FROM song_metadata"""
+
+
+METADATA_QUALITY_PROFILE_SQL = "\nUNION ALL\n".join(_text_profile(c) for c in _TEXT)
+
+
+def _duplicates(table: str) -> str:
+    return f"""SELECT '{table}' AS source, song_id, count(*) AS rows,
+  (SELECT count(*) FROM (SELECT DISTINCT * FROM {table} t2 WHERE t2.song_id = t.song_id)) AS versions,
+  min(loaded_at) AS first_loaded_at, max(loaded_at) AS last_loaded_at
+FROM {table} t WHERE NOT {_blank('song_id')}
+GROUP BY song_id HAVING count(*) > 1"""
+
+
+DUPLICATE_SONG_RECORDS_SQL = f"""{_duplicates('song_analysis')}
+UNION ALL
+{_duplicates('song_metadata')}"""
+
+LATE_ANALYSIS_ROWS_SQL = """SELECT song_id, analyzed_at, loaded_at,
+  (epoch_us(loaded_at) - epoch_us(analyzed_at)) / 3600000000.0 AS lag_hours
+FROM song_analysis WHERE loaded_at > analyzed_at + INTERVAL 24 HOURS"""
+
+DAILY_LOAD_COUNTS_SQL = """SELECT 'song_analysis' AS source, CAST(loaded_at AS DATE) AS load_date, count(*) AS rows,
+  count(*) FILTER (WHERE loaded_at > analyzed_at + INTERVAL 24 HOURS) AS late_rows
+FROM song_analysis GROUP BY 2
+UNION ALL
+SELECT 'song_metadata', CAST(loaded_at AS DATE), count(*), NULL FROM song_metadata GROUP BY 2"""
+
+ARTIST_NAME_VARIANTS_SQL = f"""WITH {CLEAN_METADATA_CTE}
+SELECT artist_id, list_sort(list(DISTINCT artist_name)) AS names, count(*) AS rows
+FROM clean_metadata WHERE artist_id IS NOT NULL AND artist_name IS NOT NULL
+GROUP BY artist_id HAVING count(DISTINCT artist_name) >= 2"""
+
+
+# Segment counts -------------------------------------------------------------------------------
+
+_LISTS = ["segments_start", "segments_pitches", "segments_timbre", "segments_loudness_max",
+          "segments_loudness_max_time", "segments_loudness_start"]
+
+
+def _tokens(col: str) -> str:
+    return f"list_filter(string_split({col}, ' '), lambda x: x <> '')"
+
+
+def _usable(col: str) -> str:
+    bad = (
+        f"len(list_filter({_tokens(col)}, lambda x: NOT (regexp_matches(x, {_DECIMAL})"
+        " AND coalesce(isfinite(TRY_CAST(x AS DOUBLE)), false))))"
+    )
+    return f"({col} IS NOT NULL AND {bad} = 0)"
+
+
+def _length(col: str) -> str:
+    n = f"len({_tokens(col)})"
+    return f"({n} // 12)" if col in ("segments_pitches", "segments_timbre") else n
+
+
+_SEGMENT_CHECK = f"""checked AS (
+  SELECT song_id,
+    {' OR '.join(f'{c} IS NULL' for c in _LISTS)} AS missing,
+    NOT ({' AND '.join(_usable(c) for c in _LISTS)}) AS bad,
+    len({_tokens('segments_start')}) AS n,
+    {' AND '.join(f"{_length(c)} = len({_tokens('segments_start')})" for c in _LISTS)} AS same
+  FROM A
+),
+valid AS (SELECT song_id, n FROM checked WHERE NOT missing AND NOT bad AND same AND n > 0)"""
+
+MEAN_SEGMENT_COUNT_SQL = f"""WITH {LATEST_ANALYSIS_CTE}, {_SEGMENT_CHECK}
+SELECT count(*) AS songs, CAST(coalesce(sum(n), 0) AS BIGINT) AS segments,
+  CAST(CASE WHEN count(*) > 0 THEN sum(n) // count(*) END AS INTEGER) AS length
+FROM valid"""
+
+SEGMENT_COUNT_DISTRIBUTION_SQL = f"""WITH {LATEST_ANALYSIS_CTE}, {_SEGMENT_CHECK}
+SELECT CAST(n AS INTEGER) AS n, count(*) AS songs FROM valid GROUP BY n"""
+
+INVALID_SEGMENT_SONGS_SQL = f"""WITH {LATEST_ANALYSIS_CTE}, {_SEGMENT_CHECK}
+SELECT song_id,
+  CASE WHEN missing THEN 'missing' WHEN bad THEN 'bad_number' WHEN n = 0 THEN 'empty'
+       ELSE 'length_mismatch' END AS reason
+FROM checked WHERE song_id NOT IN (SELECT song_id FROM valid)"""

@@ -11,8 +11,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cadence.operators import artists, hits, joins, segments, similarity, songs
-from cadence.plans.inputs import catalogue, latest_analysis_table, latest_metadata_table
+from pyspark.sql import functions as F
+
+from cadence.operators import approx, artists, classify, hits, joins, quality, segments, similarity, songs
+from cadence.plans import jobs
+from cadence.plans.inputs import (
+    catalogue,
+    clean_analysis_rows,
+    clean_feature_rows,
+    clean_metadata_rows,
+    latest_analysis_table,
+    latest_metadata_table,
+    raw_analysis,
+    raw_features,
+    raw_metadata,
+)
+from cadence.sources.storage import SnapshotTable, run_dir
 
 HIT_THRESHOLD = 0.95
 PROFILE_THRESHOLDS = [0.5, 0.6, 0.7, 0.8, 0.9, 0.95]
@@ -279,3 +293,178 @@ def song_segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def segment_count_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid songs per segment count."""
     return segments.segment_count_distribution(_valid_segments(spark, data_dir))
+
+
+# Ingest and latest-record merges -------------------------------------------------------------
+
+
+def ingest_song_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean analysis table written to a run folder (rows without a song id quarantined)."""
+    out = run_dir(spark, "ingest_song_analysis")
+    return jobs.ingest_analysis(raw_analysis(spark, data_dir), f"{out}/clean", f"{out}/quarantine")
+
+
+def ingest_song_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean metadata table (names unwrapped, lists split) written to a run folder."""
+    out = run_dir(spark, "ingest_song_metadata")
+    return jobs.ingest_metadata(raw_metadata(spark, data_dir), f"{out}/clean")
+
+
+def ingest_song_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed classifier features written to a run folder (incomplete rows quarantined)."""
+    out = run_dir(spark, "ingest_song_features")
+    return jobs.ingest_features(raw_features(spark, data_dir), f"{out}/clean", f"{out}/quarantine")
+
+
+def upsert_song_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest analysis record per song, merged into a snapshot table."""
+    table = jobs.latest_analysis_store(spark, run_dir(spark, "latest_song_analysis"))
+    jobs.upsert_analysis(table, clean_analysis_rows(spark, data_dir))
+    return table.read()
+
+
+def upsert_song_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest metadata record per song, merged into a snapshot table."""
+    table = jobs.latest_metadata_store(spark, run_dir(spark, "latest_song_metadata"))
+    jobs.upsert_metadata(table, clean_metadata_rows(spark, data_dir))
+    return table.read()
+
+
+# Quality and load monitoring ---------------------------------------------------------------
+
+
+def analysis_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """NULL, NaN, infinity, zero and range counts per numeric analysis column."""
+    return quality.analysis_quality_profile(raw_analysis(spark, data_dir))
+
+
+def metadata_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """NULL, blank, wrapped and length counts per metadata text column."""
+    return quality.metadata_quality_profile(raw_metadata(spark, data_dir))
+
+
+def duplicate_song_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Songs delivered more than once, per table."""
+    return quality.duplicate_song_records(raw_analysis(spark, data_dir), raw_metadata(spark, data_dir))
+
+
+def late_analysis_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Analysis rows landed more than a day after they were computed."""
+    return quality.late_analysis_rows(raw_analysis(spark, data_dir))
+
+
+def daily_load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows landed per table and day, with late analysis rows."""
+    return quality.daily_load_counts(raw_analysis(spark, data_dir), raw_metadata(spark, data_dir))
+
+
+def artist_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Artists whose metadata spells the name in several ways."""
+    return artists.artist_name_variants(clean_metadata_rows(spark, data_dir))
+
+
+# Approximate statistics --------------------------------------------------------------------
+
+
+def approx_distinct_artists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct artists and distinct mentioned ids."""
+    return approx.approx_distinct_artists(clean_metadata_rows(spark, data_dir))
+
+
+def approx_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate duration quantiles of analysed songs."""
+    return approx.approx_duration_quantiles(latest_analysis_table(spark, data_dir))
+
+
+def approx_top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Frequent artist-term tokens (at least 1% of all occurrences)."""
+    return approx.approx_top_terms(latest_metadata_table(spark, data_dir))
+
+
+# The artist classifier (task 10) -------------------------------------------------------------
+
+
+def _training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return classify.training_set(clean_feature_rows(spark, data_dir), latest_metadata_table(spark, data_dir))
+
+
+def training_set(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labelled songs of frequent artists with their eight features."""
+    return _training_rows(spark, data_dir)
+
+
+def index_artists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Class index of each frequent artist."""
+    return classify.index_artists(_training_rows(spark, data_dir)).select("artist_id", "songs", "label")
+
+
+def class_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of artist classes."""
+    return classify.class_count(_training_rows(spark, data_dir))
+
+
+def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each labelled song tagged 'train' (60%) or 'test' (40%)."""
+    return classify.train_test_split(_training_rows(spark, data_dir)).select("song_id", "label", "split")
+
+
+def export_training_set_libsvm(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the labelled set as LibSVM text; return its rows as read back."""
+    out = run_dir(spark, "training_export")
+    return jobs.export_training_set(_training_rows(spark, data_dir), out)
+
+
+def train_artist_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export, reload, split, train and score: one row of class count, part sizes and accuracy."""
+    out = run_dir(spark, "artist_classifier")
+    jobs.export_training_set(_training_rows(spark, data_dir), f"{out}/export")
+    run = jobs.train_from_libsvm(spark, f"{out}/export/libsvm", f"{out}/model")
+    return spark.createDataFrame(
+        [(run.classes, run.train_rows, run.test_rows, run.accuracy)],
+        "classes bigint, train_rows bigint, test_rows bigint, accuracy double",
+    )
+
+
+def _predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    rows = classify.train_test_split(_training_rows(spark, data_dir))
+    classes = classify.class_count(rows).first()["classes"]
+    if classes == 0:
+        return spark.createDataFrame([], "song_id string, label double, prediction double")
+    train = rows.filter(F.col("split") == "train").select("label", "features")
+    model = classify.train_artist_classifier(train, classes)
+    test = rows.filter(F.col("split") == "test").select("song_id", "label", "features")
+    return classify.predict_artists(model, test).select("song_id", "label", "prediction")
+
+
+def predict_artists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted artist label of every test song."""
+    return _predictions(spark, data_dir)
+
+
+def classification_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-label and overall accuracy on the test part."""
+    return classify.classification_accuracy(_predictions(spark, data_dir))
+
+
+# The catalogue job -------------------------------------------------------------------------
+
+
+def catalog_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tasks 1-6, 8 and 9 answered in one run, as one long answer table (also writes the report)."""
+    run = jobs.run_catalog_job(*catalogue(spark, data_dir), run_dir(spark, "catalog"))
+    return run.answers
+
+
+def catalog_report_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The English text report of the catalogue answers, as (section, line_no, line)."""
+    run = jobs.run_catalog_job(*catalogue(spark, data_dir), run_dir(spark, "catalog"))
+    return run.report
+
+
+def build_song_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The curated song table (full outer join of M and A with fades and segment validity)."""
+    catalog = jobs.build_song_catalog(
+        latest_metadata_table(spark, data_dir), latest_analysis_table(spark, data_dir, with_segments=True)
+    )
+    table = SnapshotTable(spark, run_dir(spark, "song_catalog"), catalog.schema)
+    return jobs.publish_song_catalog(catalog, table)
