@@ -123,119 +123,99 @@ def _materialise(df: DataFrame) -> DataFrame:
 def artist_similarity_pagerank(
     edges: DataFrame,
     damping: float = 0.85,
-    tolerance: float = 1e-5,
-    max_rounds: int = 300,
-    checkpoint_every: int = 8,
+    tolerance: float = 1e-6,
+    max_rounds: int = 400,
+    check_every: int = 5,
 ) -> DataFrame:
     """PageRank over distinct non-self similarity links; dangling mass spread evenly.
 
-    Power iteration until the largest change of any node's rank, relative to that
-    rank, is below ``tolerance`` (the distance to the fixed point is then at most
-    about ``tolerance * damping / (1 - damping)``). Each round is a single join of a
-    static edge table -- which also carries one self row per node -- with the
-    current ranks, and one aggregate by target node; the only value that reaches
-    the driver is a pair of scalars (largest change, dangling mass).
+    With uniform teleport and uniform redistribution of dangling mass, the PageRank
+    vector is the solution x of ``x = (1 - d)/N + d * P^T x`` (P the link matrix
+    without dangling rows), normalised to sum 1. That linear iteration needs no
+    global value inside a round, so rounds are chained lazily: each is one join of
+    the static edge table (which also carries one self row per node, so every node
+    keeps a row) with the current values and one aggregate by target. Every
+    ``check_every`` rounds the state is checkpointed to the shared folder and the
+    largest relative change of the last round is read; iteration stops below
+    ``tolerance`` (the remaining error is then about ``tolerance * d / (1 - d)``).
+    The only values reaching the driver are that change and the final sum used
+    for normalising.
     """
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
     links = _links(edges)
     out_degree = links.groupBy("src").agg(F.count(F.lit(1)).alias("__out"))
-    nodes = (
-        _nodes(edges)
-        .join(out_degree.withColumnRenamed("src", "id"), "id", "left")
-        .select("id", F.coalesce(F.col("__out"), F.lit(0)).cast("bigint").alias("__out"))
-    )
-    self_rows = nodes.select(
-        F.col("id").alias("src"), F.col("id").alias("dst"), "__out", F.lit(True).alias("__self")
-    )
-    flow_rows = links.join(out_degree, "src").select(
-        "src", "dst", "__out", F.lit(False).alias("__self")
-    )
-    # Partitioned by source once, so every round shuffles only the (small) rank rows.
+    nodes = _nodes(edges)
+    self_rows = nodes.select(F.col("id").alias("src"), F.col("id").alias("dst"), F.lit(0.0).alias("__w"))
+    flow_rows = links.join(out_degree, "src").select("src", "dst", (damping / F.col("__out")).alias("__w"))
+    # Partitioned by source once, so each round shuffles only the per-node values.
     parts = spark.sparkContext.defaultParallelism
     graph = _materialise(flow_rows.unionByName(self_rows).repartition(parts, "src"))
-    ranks = _materialise(nodes.select("id", "__out", F.lit(None).cast("double").alias("pr")))
-    n = ranks.count()
+    values = _materialise(nodes.select("id", F.lit(0.0).alias("x")))
+    n = values.count()
     if n == 0:
         return spark.createDataFrame([], "artist_id string, pagerank double")
-    ranks = ranks.withColumn("pr", F.lit(1.0 / n))
-    dangling = ranks.filter(F.col("__out") == 0).count() / n
+    base = (1.0 - damping) / n
+    values = values.withColumn("x", F.lit(base))
     for round_no in range(1, max_rounds + 1):
-        teleport = (1.0 - damping) / n + damping * dangling / n
-        step = (
-            graph.join(ranks.select(F.col("id").alias("src"), "pr"), "src")
+        values = (
+            graph.join(values.select(F.col("id").alias("src"), "x"), "src")
             .groupBy(F.col("dst").alias("id"))
             .agg(
-                F.sum(F.when(~F.col("__self"), F.col("pr") / F.col("__out"))).alias("__in"),
-                F.max(F.when(F.col("__self"), F.col("pr"))).alias("__old"),
-                F.max(F.when(F.col("__self"), F.col("__out"))).alias("__out"),
-            )
-            .select(
-                "id",
-                "__out",
-                "__old",
-                (F.lit(teleport) + damping * F.coalesce(F.col("__in"), F.lit(0.0))).alias("pr"),
+                F.sum(F.col("x") * F.col("__w")).alias("__in"),
+                F.max(F.when(F.col("src") == F.col("dst"), F.col("x"))).alias("__old"),
             )
+            .select("id", "__old", (F.lit(base) + F.col("__in")).alias("x"))
         )
-        if round_no % checkpoint_every == 0:
-            step = _materialise(step)
-        else:
-            step = step.persist(StorageLevel.MEMORY_AND_DISK)
-        change, dangling = step.agg(
-            F.max(F.abs(F.col("pr") - F.col("__old")) / F.col("pr")),
-            F.coalesce(F.sum(F.when(F.col("__out") == 0, F.col("pr"))), F.lit(0.0)),
-        ).first()
-        ranks = step.select("id", "__out", "pr")
-        if change is not None and change < tolerance:
-            break
-    return ranks.select(F.col("id").alias("artist_id"), F.col("pr").alias("pagerank"))
+        if round_no % check_every == 0:
+            values = _materialise(values)
+            change = values.agg(F.max(F.abs(F.col("x") - F.col("__old")) / F.col("x"))).first()[0]
+            if change is not None and change < tolerance:
+                break
+        values = values.select("id", "x")
+    values = _materialise(values.select("id", "x"))
+    total = values.agg(F.sum("x")).first()[0]
+    return values.select(F.col("id").alias("artist_id"), (F.col("x") / F.lit(total)).alias("pagerank"))
 
 
 def similar_artist_components(
-    edges: DataFrame, max_rounds: int = 100
+    edges: DataFrame, max_rounds: int = 1000, check_every: int = 4
 ) -> DataFrame:
     """Connected components of the undirected similarity graph, labelled by their least id.
 
-    Each round takes the least label among a node and its neighbours, then jumps
-    once through the label's own label (pointer jumping), so long chains close in
-    a logarithmic number of rounds. Stops when no label changes.
+    Each round gives every node the least label among itself and its neighbours:
+    one join of the static neighbour table (self rows included) with the current
+    labels and one aggregate. Rounds are chained lazily and checkpointed every
+    ``check_every`` rounds, when the number of labels changed in the last round is
+    read; labelling stops once a round changes nothing.
     """
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
     links = _links(edges)
-    undirected = (
+    nodes = _nodes(edges)
+    parts = spark.sparkContext.defaultParallelism
+    neighbours = _materialise(
         links.unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+        .unionByName(nodes.select(F.col("id").alias("src"), F.col("id").alias("dst")))
         .distinct()
-        .persist(StorageLevel.MEMORY_AND_DISK)
+        .repartition(parts, "src")
     )
-    labels = _materialise(_nodes(edges).select("id", F.col("id").alias("label")))
-    for _ in range(max_rounds):
-        neighbour_min = (
-            undirected.join(labels.select(F.col("id").alias("src"), "label"), "src")
+    labels = _materialise(nodes.select("id", F.col("id").alias("label")))
+    for round_no in range(1, max_rounds + 1):
+        labels = (
+            neighbours.join(labels.select(F.col("id").alias("src"), "label"), "src")
             .groupBy(F.col("dst").alias("id"))
-            .agg(F.min("label").alias("__nmin"))
-        )
-        stepped = labels.join(neighbour_min, "id", "left").select(
-            "id", F.least("label", F.coalesce("__nmin", "label")).alias("label")
-        )
-        jumped = (
-            stepped.join(
-                stepped.select(F.col("id").alias("label"), F.col("label").alias("__via")),
-                "label",
-                "left",
+            .agg(
+                F.min("label").alias("label"),
+                F.max(F.when(F.col("src") == F.col("dst"), F.col("label"))).alias("__before"),
             )
-            .select("id", F.least("label", F.coalesce("__via", "label")).alias("label"))
-        )
-        jumped = _materialise(jumped)
-        changed = (
-            jumped.join(labels.select("id", F.col("label").alias("__before")), "id")
-            .filter(F.col("label") != F.col("__before"))
-            .limit(1)
-            .count()
         )
-        labels = jumped
-        if changed == 0:
-            break
+        if round_no % check_every == 0:
+            labels = _materialise(labels)
+            if labels.filter(F.col("label") != F.col("__before")).limit(1).count() == 0:
+                break
+        labels = labels.select("id", "label")
+    labels = _materialise(labels.select("id", "label"))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
     return labels.join(sizes, "label").select(
         F.col("id").alias("artist_id"), F.col("label").alias("component_id"), "component_size"
