@@ -594,3 +594,77 @@ SELECT song_id,
   CASE WHEN missing THEN 'missing' WHEN bad THEN 'bad_number' WHEN n = 0 THEN 'empty'
        ELSE 'length_mismatch' END AS reason
 FROM checked WHERE song_id NOT IN (SELECT song_id FROM valid)"""
+
+
+# Streaming results once the whole table has been consumed -------------------------------------
+
+STREAM_INGEST_SONG_ANALYSIS_SQL = UPSERT_SONG_ANALYSIS_SQL
+
+STREAM_INGEST_SONG_METADATA_SQL = UPSERT_SONG_METADATA_SQL
+
+STREAMING_ARTIST_SONG_COUNTS_SQL = f"""WITH {LATEST_METADATA_CTE}, {_ARTIST_COUNTS}
+SELECT artist_id, artist_name, songs FROM artist_counts"""
+
+STREAMING_ARTIST_IN_DEGREE_SQL = ARTIST_IN_DEGREE_SQL
+
+STREAMING_HOT_SONG_ALERTS_SQL = f"""SELECT song_id, hotness, analyzed_at, loaded_at FROM song_analysis
+WHERE NOT {_blank('song_id')} AND isfinite(hotness) AND hotness > 0.95
+QUALIFY row_number() OVER (PARTITION BY song_id ORDER BY loaded_at, analyzed_at, hotness) = 1"""
+
+STREAMING_HOURLY_ANALYSIS_COUNTS_SQL = f"""WITH r AS (
+  SELECT song_id, analyzed_at, loaded_at FROM song_analysis WHERE NOT {_blank('song_id')}
+),
+per_load AS (SELECT loaded_at, max(analyzed_at) AS top FROM r GROUP BY loaded_at),
+marks AS (
+  SELECT loaded_at,
+    max(top) OVER (ORDER BY loaded_at ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS before
+  FROM per_load
+),
+kept AS (
+  SELECT r.* FROM r JOIN marks USING (loaded_at)
+  WHERE marks.before IS NULL OR NOT (r.analyzed_at < marks.before - INTERVAL 2 HOURS)
+)
+SELECT date_trunc('hour', analyzed_at) AS window_start, count(*) AS rows, count(DISTINCT song_id) AS songs
+FROM kept GROUP BY 1"""
+
+
+# The whole answer table -----------------------------------------------------------------------
+
+
+def _answer(task: str, sql: str, rank: str, item: str, name: str | None, value: str) -> str:
+    name_sql = name if name else "NULL"
+    return (
+        f"SELECT '{task}' AS task, CAST({rank} AS BIGINT) AS rank, CAST({item} AS VARCHAR) AS item_id, "
+        f"CAST({name_sql} AS VARCHAR) AS item_name, CAST({value} AS DOUBLE) AS value FROM ({sql})"
+    )
+
+
+_PROFILE_ITEMS = ["duration", "fade_in", "loudness", "fade_out", "tempo", "key", "mode", "time_signature"]
+
+CATALOG_ANSWERS_SQL = "\nUNION ALL\n".join(
+    [
+        _answer("songs_per_artist", TOP_ARTISTS_BY_SONG_COUNT_SQL, "rank", "artist_id", "artist_name", "songs"),
+        _answer("loudness", LOUDEST_ARTISTS_SQL, "rank", "artist_id", "artist_name", "avg_loudness"),
+        _answer("hotness", HOTTEST_SONGS_SQL, "rank", "song_id", "title", "hotness"),
+        _answer("fade", TOP_ARTISTS_BY_FADE_SQL, "rank", "artist_id", "artist_name", "fade_minutes"),
+        _answer("longest", LONGEST_SONGS_SQL, "rank", "song_id", "title", "minutes"),
+        _answer("shortest", SHORTEST_SONGS_SQL, "rank", "song_id", "title", "minutes"),
+        _answer("median", MEDIAN_LENGTH_SONGS_SQL, "position", "song_id", "title", "minutes"),
+        _answer("dance_energy", TOP_DANCE_ENERGY_SONGS_SQL, "rank", "song_id", "title", "score"),
+        _answer(
+            "generic_unique",
+            GENERIC_AND_UNIQUE_ARTISTS_SQL,
+            "CASE WHEN kind = 'generic' THEN 0 ELSE 1 END",
+            "artist_id",
+            "artist_name",
+            "mentions",
+        ),
+        _answer("hit_terms", HOT_SONG_TERMS_SQL, "rank", "term", None, "occurrences"),
+    ]
+    + [
+        _answer("hit_profile", HIT_SONG_PROFILE_SQL, str(i), f"'{item}'", None, item)
+        for i, item in enumerate(_PROFILE_ITEMS)
+    ]
+)
+
+STREAMING_CATALOG_ANSWERS_SQL = CATALOG_ANSWERS_SQL

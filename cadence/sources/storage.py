@@ -8,10 +8,10 @@ takes a fresh sub-folder; nothing here ever deletes files.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,20 +33,18 @@ def shared_dir(spark: SparkSession) -> str:
     return local
 
 
-def run_dir(spark: SparkSession, name: str) -> str:
-    """A new, unused folder for one run of the job ``name``."""
-    base = shared_dir(spark)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(base)
-    return f"{base}/cadence/{name}-{uuid.uuid4().hex[:12]}"
-
-
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint()`` write under the shared folder."""
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(shared_dir(spark))
 
 
+def run_dir(spark: SparkSession, name: str) -> str:
+    """A new, unused folder for one run of the job ``name``."""
+    ensure_checkpoint_dir(spark)
+    return f"{shared_dir(spark)}/cadence/{name}-{uuid.uuid4().hex[:12]}"
+
+
 def write_and_reload(df: DataFrame, path: str) -> DataFrame:
     """Materialise ``df`` as Parquet at ``path`` and return the table read back.
 
@@ -57,12 +55,36 @@ def write_and_reload(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def _file_system(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
+def list_children(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries directly inside ``path`` (empty if it does not exist)."""
+    fs, folder = _file_system(spark, path)
+    if not fs.exists(folder):
+        return []
+    return [status.getPath().getName() for status in fs.listStatus(folder)]
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, target = _file_system(spark, path)
+    return bool(fs.exists(target))
+
+
+_VERSION = re.compile(r"^v(\d{8})-[0-9a-f]+$")
+
+
 class SnapshotTable:
-    """A table kept as numbered, immutable Parquet snapshots ``<root>/version=N``.
+    """A table kept as numbered, immutable Parquet snapshots under one root folder.
 
-    A merge writes snapshot N+1 from snapshot N and the new rows; readers take the
-    greatest complete version. Writing a version that already exists is skipped, so
-    replaying a write (a restarted stream batch, a rerun job) changes nothing.
+    Snapshot N is written into a fresh folder ``v<N>-<random>`` and counts only once
+    Spark's commit has left its ``_SUCCESS`` marker, so a write interrupted by a
+    failure is simply ignored and retried elsewhere. Writing a version that already
+    exists is skipped, so replaying a write (a restarted stream batch, a rerun job)
+    changes nothing. Readers take the greatest committed version.
     """
 
     def __init__(self, spark: SparkSession, root: str, schema):
@@ -70,18 +92,16 @@ class SnapshotTable:
         self.root = root.rstrip("/")
         self.schema = schema
 
-    def _all(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(self.root)
-        except AnalysisException:
-            return None
+    def _committed(self) -> dict[int, str]:
+        found: dict[int, str] = {}
+        for name in sorted(list_children(self.spark, self.root)):
+            match = _VERSION.match(name)
+            if match and path_exists(self.spark, f"{self.root}/{name}/_SUCCESS"):
+                found.setdefault(int(match.group(1)), f"{self.root}/{name}")
+        return found
 
     def versions(self) -> list[int]:
-        df = self._all()
-        if df is None or "version" not in df.columns:
-            return []
-        rows = df.select("version").distinct().collect()
-        return sorted(int(r[0]) for r in rows)
+        return sorted(self._committed())
 
     def latest_version(self) -> int | None:
         found = self.versions()
@@ -89,10 +109,11 @@ class SnapshotTable:
 
     def read(self, version: int | None = None) -> DataFrame | None:
         """The snapshot ``version`` (default: the newest), or None for an empty table."""
-        version = self.latest_version() if version is None else version
-        if version is None:
+        committed = self._committed()
+        version = max(committed) if version is None and committed else version
+        if version is None or version not in committed:
             return None
-        return self.spark.read.schema(self.schema).parquet(f"{self.root}/version={version}")
+        return self.spark.read.schema(self.schema).parquet(committed[version])
 
     def read_or_empty(self) -> DataFrame:
         current = self.read()
@@ -100,11 +121,17 @@ class SnapshotTable:
             return self.spark.createDataFrame([], self.schema)
         return current
 
+    def read_all(self) -> DataFrame:
+        """Every committed snapshot together (for append-only tables such as quarantines)."""
+        paths = list(self._committed().values())
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
     def write(self, df: DataFrame, version: int) -> bool:
-        """Write snapshot ``version`` unless it already exists; True if written."""
-        if version in self.versions():
+        """Write snapshot ``version`` unless it is already committed; True if written."""
+        if version in self._committed():
             return False
-        df.select([F.col(f.name) for f in self.schema.fields]).write.parquet(
-            f"{self.root}/version={version}"
-        )
+        target = f"{self.root}/v{version:08d}-{uuid.uuid4().hex[:8]}"
+        df.select([F.col(f.name) for f in self.schema.fields]).write.parquet(target)
         return True
