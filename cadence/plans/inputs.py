@@ -68,9 +68,29 @@ def latest_analysis_table(
     return latest_analysis(clean)
 
 
-def latest_metadata_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """M: the latest clean metadata record of each song."""
-    return latest_metadata(clean_metadata_rows(spark, data_dir))
+# Artist attributes that no catalogue answer uses; left out of M unless asked for.
+ARTIST_ATTRIBUTE_COLUMNS = [
+    "artist_familiarity",
+    "artist_hotttnesss",
+    "artist_latitude",
+    "artist_longitude",
+    "artist_location",
+]
+
+
+def latest_metadata_table(
+    spark: SparkSession, data_dir: str, with_artist_attributes: bool = False
+) -> DataFrame:
+    """M: the latest clean metadata record of each song.
+
+    The artist attribute columns (familiarity, hotness, location, coordinates; the
+    location can be very long) are not read unless asked for. (The pick among
+    records tied on loaded_at may then differ only in those columns.)
+    """
+    clean = clean_metadata_rows(spark, data_dir)
+    if not with_artist_attributes:
+        clean = clean.drop(*ARTIST_ATTRIBUTE_COLUMNS)
+    return latest_metadata(clean)
 
 
 def catalogue(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
