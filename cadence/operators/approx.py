@@ -7,7 +7,7 @@ each partition ships one small sketch to the final reduce.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_QUANTILES = [0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99]
@@ -64,16 +64,11 @@ def approx_top_terms(m: DataFrame, support: float = 0.01, slack: float = 0.25) -
     the shuffle carries at most vocabulary-size rows per partition); the counts are
     therefore exact, which meets any count-error bound, and every term at or above
     ``support * (1 - slack)`` of T is reported, which keeps full recall at ``support``.
+    T is one scalar aggregate.
     """
-    counts = (
-        m.select(F.explode("artist_terms").alias("term"))
-        .groupBy("term")
-        .agg(F.count(F.lit(1)).alias("occurrences"))
-    )
-    # The window runs over the term-count table (one row per distinct term), not the data.
-    total = F.sum("occurrences").over(Window.partitionBy())
-    return (
-        counts.withColumn("__total", total)
-        .filter(F.col("occurrences") >= F.col("__total") * support * (1 - slack))
-        .select("term", F.col("occurrences").cast("double").alias("approx_occurrences"))
+    tokens = m.select(F.explode("artist_terms").alias("term"))
+    total = tokens.count()
+    counts = tokens.groupBy("term").agg(F.count(F.lit(1)).alias("occurrences"))
+    return counts.filter(F.col("occurrences") >= F.lit(total * support * (1 - slack))).select(
+        "term", F.col("occurrences").cast("double").alias("approx_occurrences")
     )

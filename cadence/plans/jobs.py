@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -129,8 +130,10 @@ def run_catalog_job(m: DataFrame, a: DataFrame, run_folder: str) -> CatalogRun:
 def export_training_set(labelled: DataFrame, path: str) -> DataFrame:
     """Write (label, features) as LibSVM text and the class count beside it; return the rows read back."""
     spark = labelled.sparkSession
-    write_libsvm(labelled, f"{path}/libsvm")
-    classify.class_count(labelled).write.mode("errorifexists").json(f"{path}/classes")
+    kept = labelled.persist(StorageLevel.MEMORY_AND_DISK)
+    write_libsvm(kept, f"{path}/libsvm")
+    classify.class_count(kept).write.mode("errorifexists").json(f"{path}/classes")
+    kept.unpersist()
     return read_libsvm(spark, f"{path}/libsvm")
 
 
@@ -149,7 +152,7 @@ def train_from_libsvm(
     """Load the LibSVM set, split it 60/40 by seeded hash, fit the perceptron, save it and score the test part."""
     rows = read_libsvm(spark, libsvm_path)
     classes = classify.class_count(rows).first()["classes"]
-    split = classify.train_test_split(rows)
+    split = classify.train_test_split(rows).persist(StorageLevel.MEMORY_AND_DISK)
     train = split.filter(F.col("split") == "train").drop("split")
     test = split.filter(F.col("split") == "test").drop("split")
     if classes == 0:

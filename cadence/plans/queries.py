@@ -9,6 +9,7 @@ written table read back.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
@@ -426,7 +427,9 @@ def train_artist_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = classify.train_test_split(_training_rows(spark, data_dir))
+    # The labelled rows feed the class count, every training iteration and the scoring;
+    # keep them in executor memory (spilling to disk) instead of recomputing the joins.
+    rows = classify.train_test_split(_training_rows(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
     classes = classify.class_count(rows).first()["classes"]
     if classes == 0:
         return spark.createDataFrame([], "song_id string, label double, prediction double")
