@@ -668,3 +668,112 @@ CATALOG_ANSWERS_SQL = "\nUNION ALL\n".join(
 )
 
 STREAMING_CATALOG_ANSWERS_SQL = CATALOG_ANSWERS_SQL
+
+
+# The average song -------------------------------------------------------------------------------
+
+
+def _values(col: str) -> str:
+    return f"list_transform({_tokens(col)}, lambda x: CAST(x AS DOUBLE))"
+
+
+_VALID_SEGMENTS = f"""parsed AS (
+  SELECT checked.song_id, checked.n,
+    {_values('segments_start')} AS st, {_values('segments_loudness_max')} AS lm,
+    {_values('segments_loudness_max_time')} AS lmt, {_values('segments_loudness_start')} AS ls,
+    {_values('segments_pitches')} AS pf, {_values('segments_timbre')} AS tf
+  FROM checked JOIN A ON checked.song_id = A.song_id
+  WHERE NOT missing AND NOT bad AND same AND checked.n > 0
+),
+target AS (SELECT CAST(sum(n) // count(*) AS BIGINT) AS l FROM parsed)"""
+
+_CHANNEL_VALUES = ", ".join(
+    ["st[j + 1] AS start", "lm[j + 1] AS loudness_max", "lmt[j + 1] AS loudness_max_time", "ls[j + 1] AS loudness_start"]
+    + [f"pf[12 * j + {c + 1}] AS pitch_{c}" for c in range(12)]
+    + [f"tf[12 * j + {c + 1}] AS timbre_{c}" for c in range(12)]
+)
+_CHANNEL_NAMES = (
+    ["start", "loudness_max", "loudness_max_time", "loudness_start"]
+    + [f"pitch_{c}" for c in range(12)]
+    + [f"timbre_{c}" for c in range(12)]
+)
+
+
+def _average(memberships: str) -> str:
+    means = ", ".join(f"avg({c}) AS {c}" for c in _CHANNEL_NAMES)
+    return f"""WITH {LATEST_ANALYSIS_CTE}, {_SEGMENT_CHECK}, {_VALID_SEGMENTS},
+members AS ({memberships}),
+pooled AS (SELECT slot, count(*) AS segments, {means} FROM members GROUP BY slot),
+slots AS (SELECT CAST(unnest(range((SELECT l FROM target))) AS INTEGER) AS slot)
+SELECT slots.slot, coalesce(pooled.segments, 0) AS segments, {", ".join(f"pooled.{c}" for c in _CHANNEL_NAMES)}
+FROM slots LEFT JOIN pooled ON slots.slot = pooled.slot"""
+
+
+AVERAGE_SONG_SQL = _average(
+    f"""SELECT CAST(j * (SELECT l FROM target) // n AS INTEGER) AS slot, {_CHANNEL_VALUES}
+    FROM (SELECT *, unnest(range(n)) AS j FROM parsed)"""
+)
+
+AVERAGE_SONG_OVERLAP_SQL = _average(
+    f"""SELECT slot, {_CHANNEL_VALUES}
+    FROM (
+      SELECT *, unnest(range(b, least(b + c, n))) AS j FROM (
+        SELECT *, slot * n // l AS b,
+          n // l + CASE WHEN (slot * (n % l)) % l < n % l THEN 1 ELSE 0 END AS c
+        FROM (SELECT parsed.*, target.l, CAST(unnest(range(target.l)) AS INTEGER) AS slot
+              FROM parsed, target)
+      )
+    )"""
+)
+
+SONG_SEGMENT_SUMMARY_SQL = f"""WITH {LATEST_ANALYSIS_CTE}, {_SEGMENT_CHECK}, {_VALID_SEGMENTS}
+SELECT song_id, CAST(n AS INTEGER) AS n, list_sum(lm) / n AS mean_loudness_max,
+  list_transform(range(12), lambda c: list_sum(list_filter(pf, lambda v, i: (i - 1) % 12 = c AND i <= 12 * n)) / n) AS mean_pitches,
+  list_transform(range(12), lambda c: list_sum(list_filter(tf, lambda v, i: (i - 1) % 12 = c AND i <= 12 * n)) / n) AS mean_timbre,
+  st[n] AS last_start
+FROM parsed"""
+
+
+def _matrix(col: str) -> str:
+    flat = _values(col)
+    return (
+        f"list_transform(range(len({_tokens(col)}) // 12), "
+        f"lambda r: ({flat})[12 * r + 1 : 12 * r + 12])"
+    )
+
+
+PARSE_SEGMENTS_SQL = f"""WITH {LATEST_ANALYSIS_CTE}
+SELECT song_id,
+  coalesce({' AND '.join(_usable(c) for c in _LISTS)}
+    AND {' AND '.join(f"{_length(c)} = len({_tokens('segments_start')})" for c in _LISTS)}
+    AND len({_tokens('segments_start')}) > 0, false) AS valid,
+  CAST(CASE WHEN {_usable('segments_start')} THEN len({_tokens('segments_start')}) END AS INTEGER) AS n,
+  CASE WHEN {_usable('segments_start')} THEN {_values('segments_start')} END AS segments_start,
+  CASE WHEN {_usable('segments_pitches')} THEN {_matrix('segments_pitches')} END AS segments_pitches,
+  CASE WHEN {_usable('segments_timbre')} THEN {_matrix('segments_timbre')} END AS segments_timbre,
+  CASE WHEN {_usable('segments_loudness_max')} THEN {_values('segments_loudness_max')} END AS segments_loudness_max,
+  CASE WHEN {_usable('segments_loudness_max_time')} THEN {_values('segments_loudness_max_time')} END
+    AS segments_loudness_max_time,
+  CASE WHEN {_usable('segments_loudness_start')} THEN {_values('segments_loudness_start')} END
+    AS segments_loudness_start
+FROM A"""
+
+RESAMPLE_SEGMENTS_SQL = f"""WITH {LATEST_ANALYSIS_CTE}, {_SEGMENT_CHECK}, {_VALID_SEGMENTS},
+members AS (
+  SELECT song_id, CAST(j * (SELECT l FROM target) // n AS INTEGER) AS slot, {_CHANNEL_VALUES}
+  FROM (SELECT *, unnest(range(n)) AS j FROM parsed)
+)
+SELECT song_id, slot, CAST(count(*) AS INTEGER) AS weight,
+  [{", ".join(f"sum({c})" for c in _CHANNEL_NAMES)}] AS sums
+FROM members GROUP BY song_id, slot"""
+
+BUILD_SONG_CATALOG_SQL = f"""WITH {LATEST_METADATA_CTE}, {LATEST_ANALYSIS_CTE}, {_SEGMENT_CHECK}
+SELECT coalesce(M.song_id, A.song_id) AS song_id, M.song_id IS NOT NULL AS has_metadata,
+  A.song_id IS NOT NULL AS has_analysis, M.artist_id, M.artist_name, M.title, M.artist_terms,
+  A.duration, A.loudness, A.hotness, A.tempo,
+  A.end_of_fade_in + (A.duration - A.start_of_fade_out) AS fade,
+  CASE WHEN A.song_id IS NOT NULL THEN
+    coalesce(NOT checked.missing AND NOT checked.bad AND checked.same AND checked.n > 0, false) END
+    AS segments_valid
+FROM M FULL OUTER JOIN A ON M.song_id = A.song_id
+LEFT JOIN checked ON checked.song_id = A.song_id"""
