@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadence.operators.ranking import top_k
+from cadence.operators.selection import rows_in_position_band
 
 PROFILE_MEASURES = ["duration", "fade_in", "loudness", "fade_out", "tempo"]
 PROFILE_MODES = ["key", "mode", "time_signature"]
@@ -157,3 +158,49 @@ def term_mean_hotness(m: DataFrame, a: DataFrame) -> DataFrame:
         .groupBy("term")
         .agg(F.count(F.lit(1)).alias("songs"), F.avg("hotness").alias("mean_hotness"))
     )
+
+
+def artist_hit_share(m: DataFrame, a: DataFrame, threshold: float = 0.95) -> DataFrame:
+    """Per artist: analysed songs with a known hotness, how many are hits (hotness above
+    ``threshold``) and the hit share. One partial/final aggregate by artist."""
+    rated = a.filter(F.col("hotness").isNotNull()).select("song_id", "hotness")
+    songs = m.filter(F.col("artist_id").isNotNull()).select("song_id", "artist_id", "artist_name").join(
+        rated, "song_id"
+    )
+    return (
+        songs.groupBy("artist_id")
+        .agg(
+            F.min("artist_name").alias("artist_name"),
+            F.count(F.lit(1)).alias("analysed"),
+            F.count(F.when(F.col("hotness") > threshold, F.lit(1))).alias("hits"),
+        )
+        .withColumn("hit_share", F.col("hits") / F.col("analysed"))
+    )
+
+
+def term_duration_profile(m: DataFrame, a: DataFrame) -> DataFrame:
+    """Per artist-term token: songs with a positive duration carrying it (once per song),
+    their mean, lower-median and longest duration in seconds.
+
+    The median is an actual song's duration, found by rank selection inside each
+    term (a histogram of whole seconds, then numbering only the median bucket), so
+    a very common term is never sorted in one task.
+    """
+    timed = a.filter(F.col("duration") > 0).select("song_id", "duration")
+    rows = (
+        m.select("song_id", F.explode(F.array_distinct("artist_terms")).alias("term"))
+        .join(timed, "song_id")
+    )
+    stats = rows.groupBy("term").agg(
+        F.count(F.lit(1)).alias("songs"),
+        F.avg("duration").alias("mean_duration"),
+        F.max("duration").alias("max_duration"),
+    )
+    centre = F.floor((F.col("songs") - 1) / 2)
+    bands = stats.select("term", centre.alias("__lo"), centre.alias("__hi"))
+    medians = rows_in_position_band(rows, "duration", "song_id", bands, ["term"]).select(
+        "term", F.col("duration").alias("median_duration")
+    )
+    return stats.join(medians, "term").select(
+        "term", "songs", "mean_duration", "median_duration", "max_duration"
+    )

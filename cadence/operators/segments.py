@@ -274,3 +274,26 @@ def song_segment_summary(valid: DataFrame) -> DataFrame:
 def segment_count_distribution(valid: DataFrame) -> DataFrame:
     """Valid songs per segment count n."""
     return valid.groupBy("n").agg(F.count(F.lit(1)).alias("songs"))
+
+
+def segment_channel_ranges(valid: DataFrame) -> DataFrame:
+    """Per channel over every segment of every valid song: finite minimum, maximum and mean.
+
+    Each segment is visited once (the tiled mapping with L = 1); one wide aggregate
+    computes all 28 x 3 measures with partial aggregation, and ``stack`` turns the
+    single result row into one row per channel.
+    """
+    values = slot_memberships(valid, 1, "tiled")
+    aggs = []
+    for c in CHANNELS:
+        aggs += [
+            F.min(c).alias(f"{c}__min_value"),
+            F.max(c).alias(f"{c}__max_value"),
+            F.avg(c).alias(f"{c}__mean_value"),
+        ]
+    wide = values.agg(F.count(F.lit(1)).alias("__segments"), *aggs)
+    parts = ", ".join(f"'{c}', `{c}__min_value`, `{c}__max_value`, `{c}__mean_value`" for c in CHANNELS)
+    return wide.select(
+        F.col("__segments").alias("segments"),
+        F.expr(f"stack({len(CHANNELS)}, {parts}) as (channel, min_value, max_value, mean_value)"),
+    ).select("channel", "segments", "min_value", "max_value", "mean_value")

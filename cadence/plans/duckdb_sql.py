@@ -777,3 +777,38 @@ SELECT coalesce(M.song_id, A.song_id) AS song_id, M.song_id IS NOT NULL AS has_m
     AS segments_valid
 FROM M FULL OUTER JOIN A ON M.song_id = A.song_id
 LEFT JOIN checked ON checked.song_id = A.song_id"""
+
+
+# Added catalogue views ------------------------------------------------------------------------
+
+ARTIST_HIT_SHARE_SQL = f"""{CATALOGUE_CTES}
+SELECT M.artist_id, min(M.artist_name) AS artist_name, count(*) AS analysed,
+  count(*) FILTER (WHERE A.hotness > 0.95) AS hits,
+  count(*) FILTER (WHERE A.hotness > 0.95) / count(*) AS hit_share
+FROM M JOIN A ON M.song_id = A.song_id
+WHERE M.artist_id IS NOT NULL AND A.hotness IS NOT NULL
+GROUP BY M.artist_id"""
+
+TERM_DURATION_PROFILE_SQL = f"""{CATALOGUE_CTES},
+rows AS (
+  SELECT DISTINCT M.song_id, unnest(M.artist_terms) AS term, A.duration
+  FROM M JOIN A ON M.song_id = A.song_id WHERE A.duration > 0
+),
+ranked AS (
+  SELECT term, duration, row_number() OVER (PARTITION BY term ORDER BY duration) - 1 AS p,
+    count(*) OVER (PARTITION BY term) AS songs
+  FROM rows
+)
+SELECT term, max(songs) AS songs,
+  (SELECT avg(duration) FROM rows r WHERE r.term = ranked.term) AS mean_duration,
+  max(CASE WHEN p = (songs - 1) // 2 THEN duration END) AS median_duration,
+  max(duration) AS max_duration
+FROM ranked GROUP BY term"""
+
+SEGMENT_CHANNEL_RANGES_SQL = f"""WITH {LATEST_ANALYSIS_CTE}, {_SEGMENT_CHECK}, {_VALID_SEGMENTS},
+members AS (SELECT {_CHANNEL_VALUES} FROM (SELECT *, unnest(range(n)) AS j FROM parsed))
+""" + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS channel, count(*) AS segments, min({c}) AS min_value, max({c}) AS max_value, "
+    f"avg({c}) AS mean_value FROM members"
+    for c in _CHANNEL_NAMES
+)

@@ -192,6 +192,16 @@ def term_mean_hotness(spark: SparkSession, data_dir: str) -> DataFrame:
     return hits.term_mean_hotness(*catalogue(spark, data_dir))
 
 
+def artist_hit_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per artist: analysed songs, hits above 0.95 hotness and the hit share."""
+    return hits.artist_hit_share(*catalogue(spark, data_dir), threshold=HIT_THRESHOLD)
+
+
+def term_duration_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per artist term: song count and mean, lower-median and longest duration."""
+    return hits.term_duration_profile(*catalogue(spark, data_dir))
+
+
 # Similarity graph (task 8) -----------------------------------------------------------------
 
 
@@ -291,6 +301,11 @@ def song_segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.song_segment_summary(_valid_segments(spark, data_dir))
 
 
+def segment_channel_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per segment channel: minimum, maximum and mean over all valid segments."""
+    return segments.segment_channel_ranges(_valid_segments(spark, data_dir))
+
+
 def segment_count_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid songs per segment count."""
     return segments.segment_count_distribution(_valid_segments(spark, data_dir))
