@@ -16,7 +16,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cadence.functions import DECIMAL_PATTERN
 
 VECTOR_LISTS = {
     "segments_start": "start",
@@ -45,14 +44,28 @@ def _tokens(c: str) -> Column:
     return F.array_remove(F.split(F.col(c), " "), "")
 
 
-def _all_numbers(tokens: Column) -> Column:
-    """Every token is a decimal number whose double value is finite."""
-    return F.forall(
-        tokens,
-        lambda t: t.rlike(DECIMAL_PATTERN)
-        & ~F.isnan(t.cast("double"))
-        & (F.abs(t.cast("double")) != F.lit(_INF)),
+# One decimal token (sign, digits, optional fraction, optional exponent), possessive so a
+# failing match never backtracks, and a whole list of such tokens separated by spaces.
+_TOKEN = r"[+-]?+(?:[0-9]++(?:\.[0-9]*+)?+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+"
+LIST_PATTERN = rf"^ *+(?:{_TOKEN}(?: ++{_TOKEN})*+)? *+$"
+_INF_LIT = float("inf")
+
+
+def _values(c: str) -> Column:
+    return _tokens(c).try_cast("array<double>")
+
+
+def _usable(c: str) -> Column:
+    """The list is present, every token is a decimal number, and every value is finite.
+
+    The token check is one regular-expression match over the whole text; the value
+    check uses the array minimum and maximum (the pattern already excludes NaN).
+    """
+    values = _values(c)
+    finite = F.coalesce(F.array_max(values) < F.lit(_INF_LIT), F.lit(True)) & F.coalesce(
+        F.array_min(values) > F.lit(-_INF_LIT), F.lit(True)
     )
+    return F.coalesce(F.col(c).rlike(LIST_PATTERN) & finite, F.lit(False))
 
 
 def _bind(value: Column, body) -> Column:
@@ -89,13 +102,7 @@ def parse_segments(a: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     parsed = a.select(
         "song_id",
         *keep,
-        *[
-            F.when(
-                F.col(c).isNotNull() & _all_numbers(_tokens(c)),
-                F.transform(_tokens(c), lambda t: t.cast("double")),
-            ).alias(c)
-            for c in LIST_COLUMNS
-        ],
+        *[F.when(_usable(c), _values(c)).alias(c) for c in LIST_COLUMNS],
     )
     shaped = parsed.select(
         "song_id",
@@ -132,7 +139,7 @@ def invalid_segment_songs(a: DataFrame) -> DataFrame:
     bad = F.lit(False)
     for c in LIST_COLUMNS:
         missing = missing | F.col(c).isNull()
-        bad = bad | ~_all_numbers(_tokens(c))
+        bad = bad | ~_usable(c)
     parsed = parse_segments(a).select("song_id", "valid")
     reasons = a.select(
         "song_id",
