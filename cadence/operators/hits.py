@@ -8,7 +8,7 @@ by tagging each song with every threshold it clears.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cadence.operators.ranking import top_k
@@ -78,7 +78,7 @@ def hit_profile_by_threshold(
 
     Each analysed song is tagged with every threshold it exceeds and exploded, so
     all profiles come from one grouped aggregate keyed by threshold; terms likewise
-    from one ``(threshold, term)`` count, ranked per threshold over the vocabulary.
+    from one ``(threshold, term)`` count, then a top-k per threshold.
     """
     spark = a.sparkSession
     values = sorted(float(t) for t in thresholds)
@@ -98,12 +98,16 @@ def hit_profile_by_threshold(
         .groupBy("threshold", "term")
         .agg(F.count(F.lit(1)).alias("occurrences"))
     )
-    order = Window.partitionBy("threshold").orderBy(F.col("occurrences").desc(), F.col("term").desc())
+    # One bounded top-k per threshold (TakeOrderedAndProject), never a window over the vocabulary.
+    ranked = None
+    for t in values:
+        best = top_k(terms.filter(F.col("threshold") == t), "occurrences", "term", k).withColumn(
+            "threshold", F.lit(t)
+        )
+        ranked = best if ranked is None else ranked.unionByName(best)
     top_terms = (
-        terms.withColumn("__r", F.row_number().over(order))
-        .filter(F.col("__r") <= k)
-        .groupBy("threshold")
-        .agg(F.sort_array(F.collect_list(F.struct("__r", "term"))).alias("__ranked"))
+        ranked.groupBy("threshold")
+        .agg(F.sort_array(F.collect_list(F.struct("rank", "term"))).alias("__ranked"))
         .select("threshold", F.transform("__ranked", lambda s: s["term"]).alias("top_terms"))
     )
     grid_rows = spark.createDataFrame([(t,) for t in values], "threshold double")
