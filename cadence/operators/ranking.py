@@ -43,8 +43,3 @@ def collapse_ties(df: DataFrame, score: str, id_col: str) -> DataFrame:
     return reduced.select(
         [F.col(score) if c == score else F.col(f"__best.{c}").alias(c) for c in df.columns]
     )
-
-
-def with_limit_by_count(ranked: DataFrame, limit: Column, rank_col: str = "rank") -> DataFrame:
-    """Keep ranked rows whose rank is below ``limit``, a scalar column computed lazily."""
-    return ranked.filter(F.col(rank_col) < limit)

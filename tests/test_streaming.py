@@ -79,7 +79,8 @@ def test_metadata_ingest_in_batches(spark, landing):
         spark, landing["folder"], f"{root}/latest", f"{root}/q", f"{root}/cp", max_files_per_trigger=2
     ).awaitTermination()
     got = SnapshotTable(spark, f"{root}/latest", METADATA_SCHEMA).read()
-    assert_same_rows(rows_of(got), rows_of(latest_metadata_table(spark, landing["source"])))
+    expected = latest_metadata_table(spark, landing["source"], with_artist_attributes=True)
+    assert_same_rows(rows_of(got), rows_of(expected))
 
 
 def test_maintained_counts_equal_batch_counts(spark, landing):
