@@ -167,9 +167,20 @@ _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
 def _micros(c: str) -> Column:
+    """Microseconds since 1970-01-01 of a time-zone-free timestamp (no zone conversion)."""
     return F.timestamp_diff("MICROSECOND", F.expr(_EPOCH), F.col(c))
 
 
+def _floor_to(c: str, unit_us: int) -> Column:
+    """The timestamp_ntz ``c`` truncated to a multiple of ``unit_us`` microseconds, as timestamp_ntz.
+
+    Works on microsecond counts, so no session time zone (and no daylight-saving gap)
+    can shift the result.
+    """
+    floored = F.floor(_micros(c) / F.lit(unit_us)) * F.lit(unit_us)
+    return F.timestamp_add("MICROSECOND", floored, F.expr(_EPOCH))
+
+
 def greatest_before(rows: DataFrame, order_col: str, value_col: str) -> DataFrame:
     """Adds ``__before``: the greatest ``value_col`` among rows with a strictly smaller ``order_col``.
 
@@ -177,7 +188,7 @@ def greatest_before(rows: DataFrame, order_col: str, value_col: str) -> DataFram
     (one row per minute of ``order_col``), and inside each minute a range window
     over the rows of that minute only.
     """
-    minute = rows.withColumn("__minute", F.date_trunc("minute", F.col(order_col)))
+    minute = rows.withColumn("__minute", F.floor(_micros(order_col) / F.lit(60_000_000)))
     per_minute = minute.groupBy("__minute").agg(F.max(value_col).alias("__minute_max"))
     earlier = per_minute.withColumn(
         "__earlier",
@@ -245,7 +256,7 @@ class HourlyAnalysisCounts:
         classified = classify_lateness(rows, earlier).persist(StorageLevel.MEMORY_AND_DISK)
         self.late.write(classified.filter("late").select("song_id", "analyzed_at", "loaded_at"), version)
         kept = classified.filter(~F.col("late")).groupBy(
-            F.date_trunc("hour", F.col("analyzed_at")).cast("timestamp_ntz").alias("window_start"), "song_id"
+            _floor_to("analyzed_at", _HOUR_US).alias("window_start"), "song_id"
         ).agg(F.count(F.lit(1)).alias("rows"))
         before = self.counts.read(previous) if previous is not None else None
         merged = kept if before is None else before.unionByName(kept)
