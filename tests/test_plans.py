@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from conftest import assert_same_rows, rows_of
 
 from cadence.plans import queries
 
@@ -47,3 +48,21 @@ def test_rankings_never_sort_everything(spark, data_root):
     for name in ("hottest_songs", "top_artists_by_song_count", "loudest_artists", "top_dance_energy_songs"):
         plan = _plan(getattr(queries, name)(spark, f"{data_root}/sf0.001"))
         assert "TakeOrderedAndProject" in plan
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["top_artists_by_song_count", "median_length_songs", "artist_median_duration", "top_songs_per_artist",
+     "average_song", "hit_profile_by_threshold", "train_test_split", "term_duration_profile"],
+)
+def test_results_survive_repartitioning(spark, data_root, name):
+    data_dir = f"{data_root}/odd"
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "3")
+        few = rows_of(getattr(queries, name)(spark, data_dir))
+        spark.conf.set("spark.sql.shuffle.partitions", "17")
+        many = rows_of(getattr(queries, name)(spark, data_dir))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert_same_rows(few, many)
