@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cadence.operators.joins import catalog_songs, fade_columns, matched_songs
-from cadence.operators.ranking import collapse_ties, top_k
+from cadence.operators.ranking import top_k
 from cadence.operators.selection import rows_in_position_band
 
 
@@ -35,9 +35,9 @@ def top_artists_by_song_count(m: DataFrame, k: int = 10, ties: str = "keep") ->
     ``ties='collapse'`` first keeps one artist per distinct count, the greatest id.
     """
     counts = artist_song_counts(m)
-    if ties == "collapse":
-        counts = collapse_ties(counts, "songs", "artist_id")
-    return top_k(counts, "songs", "artist_id", k).select("rank", "artist_id", "artist_name", "songs")
+    return top_k(counts, "songs", "artist_id", k, ties=ties).select(
+        "rank", "artist_id", "artist_name", "songs"
+    )
 
 
 def loudest_artists(m: DataFrame, a: DataFrame, k: int = 10, missing: str = "zero") -> DataFrame:

@@ -18,6 +18,7 @@ from cadence.functions import (
     trimmed_or_null,
     unwrap_bytes_literal,
 )
+from cadence.operators.latest import latest_analysis, latest_metadata
 from cadence.schemas import (
     ANALYSIS_COLUMNS,
     ANALYSIS_DOUBLE_COLUMNS,
@@ -27,17 +28,19 @@ from cadence.schemas import (
 )
 
 
-def clean_analysis(raw: DataFrame) -> DataFrame:
+def clean_analysis(raw: DataFrame, dedupe: bool = False) -> DataFrame:
     """Analysis rows with a non-blank song id; NaN and +-infinity become NULL.
 
     song_id, the int columns, the segment text and both timestamps are unchanged;
-    zeros stay zero. Repeated rows stay (the result is not keyed).
+    zeros stay zero. Repeated rows stay (the result is not keyed) unless ``dedupe``
+    keeps only each song's latest record.
     """
     cols = [
         finite_or_null(name).alias(name) if name in ANALYSIS_DOUBLE_COLUMNS else F.col(name)
         for name, _ in ANALYSIS_COLUMNS
     ]
-    return raw.filter(~is_blank("song_id")).select(cols)
+    clean = raw.filter(~is_blank("song_id")).select(cols)
+    return latest_analysis(clean) if dedupe else clean
 
 
 def analysis_quarantine(raw: DataFrame) -> DataFrame:
@@ -45,12 +48,13 @@ def analysis_quarantine(raw: DataFrame) -> DataFrame:
     return raw.filter(is_blank("song_id"))
 
 
-def clean_metadata(raw: DataFrame) -> DataFrame:
+def clean_metadata(raw: DataFrame, dedupe: bool = False) -> DataFrame:
     """Metadata with names and titles unwrapped and the two lists split into arrays.
 
     One row per input row: ids and location turn blank into NULL; ``b'...'`` and
     ``b"..."`` names and titles lose their wrapping (escape text stays as written);
     similar_artists and artist_terms split on single spaces with empty tokens dropped.
+    ``dedupe`` keeps only the latest record of each song (rows without a song id go).
     """
     exprs = {
         "song_id": blank_to_null("song_id"),
@@ -61,9 +65,10 @@ def clean_metadata(raw: DataFrame) -> DataFrame:
         "similar_artists": space_tokens("similar_artists"),
         "artist_terms": space_tokens("artist_terms"),
     }
-    return raw.select(
+    clean = raw.select(
         [exprs.get(name, F.col(name)).alias(name) for name, _ in METADATA_RAW_COLUMNS]
     )
+    return latest_metadata(clean) if dedupe else clean
 
 
 def _staged_features(raw: DataFrame, keep: list[str]) -> DataFrame:

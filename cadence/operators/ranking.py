@@ -24,8 +24,16 @@ def top_k(
     k: int = 10,
     ascending: bool = False,
     rank_col: str = "rank",
+    ties: str = "keep",
 ) -> DataFrame:
-    """The first ``min(k, rows)`` rows by ``score`` (ties: ``id_col`` descending), with a 0-based rank."""
+    """The first ``min(k, rows)`` rows by ``score`` (ties: ``id_col`` descending), with a 0-based rank.
+
+    ``ties='collapse'`` first keeps one row per distinct score, the one with the greatest id.
+    """
+    if ties == "collapse":
+        df = collapse_ties(df, score, id_col)
+    elif ties != "keep":
+        raise ValueError("ties must be 'keep' or 'collapse'")
     order = _order(score, id_col, ascending)
     top = df.orderBy(*order).limit(k)
     return top.withColumn(rank_col, (F.row_number().over(Window.orderBy(*order)) - 1).cast("int"))

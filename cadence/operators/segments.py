@@ -235,10 +235,11 @@ def average_song(valid: DataFrame, length: int | None = None, windows: str = "ti
     )
 
 
-def resample_segments(valid: DataFrame, length: int | None = None) -> DataFrame:
-    """Per song and occupied slot: weight (segments in it) and the 28 channel sums, in channel order.
+def resample_segments(valid: DataFrame, length: int | None = None, windows: str = "tiled") -> DataFrame:
+    """Per song and occupied slot: weight (segment memberships) and the 28 channel sums, in channel order.
 
-    Summing weight and sums over songs per slot and dividing gives ``average_song``.
+    Summing weight and sums over songs per slot and dividing gives ``average_song``
+    with the same ``windows`` rule.
     """
     length = target_length(valid) if length is None else length
     if length is None or length <= 0:
@@ -246,7 +247,7 @@ def resample_segments(valid: DataFrame, length: int | None = None) -> DataFrame:
             [], "song_id string, slot int, weight int, sums array<double>"
         )
     return (
-        slot_memberships(valid, length, "tiled")
+        slot_memberships(valid, length, windows)
         .groupBy("song_id", "slot")
         .agg(F.count(F.lit(1)).cast("int").alias("weight"), *[F.sum(c).alias(c) for c in CHANNELS])
         .select("song_id", "slot", "weight", F.array(*CHANNELS).alias("sums"))

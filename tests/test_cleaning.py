@@ -81,3 +81,18 @@ def test_features_parse_and_quarantine(spark):
     assert clean_features(raw).count() == 2
     assert features_quarantine(raw).count() == 4
     assert all(not math.isnan(v) for r in got.values() for v in r[1:])
+
+
+def test_dedupe_keeps_latest_record(spark, data_root):
+    from conftest import assert_same_rows, rows_of
+
+    from cadence.operators.latest import latest_analysis
+    from cadence.plans.inputs import raw_analysis, raw_metadata
+
+    raw = raw_analysis(spark, f"{data_root}/odd")
+    deduped = clean_analysis(raw, dedupe=True)
+    assert deduped.count() == deduped.select("song_id").distinct().count()
+    assert_same_rows(rows_of(deduped), rows_of(latest_analysis(clean_analysis(raw))))
+    meta = clean_metadata(raw_metadata(spark, f"{data_root}/odd"), dedupe=True)
+    assert meta.filter("song_id IS NULL").count() == 0
+    assert meta.count() == meta.select("song_id").distinct().count()

@@ -179,3 +179,16 @@ def test_summary_and_distribution(spark, data_root):
     assert sum(r.n * r.songs for r in dist) == counts.segments
     assert sum(r.songs for r in dist) == counts.songs
     assert counts.length == counts.segments // counts.songs
+
+
+def test_overlap_resample_sums_to_overlap_average(spark, odd_latest):
+    valid = segments.valid_segments(segments.parse_segments(odd_latest))
+    parts = segments.resample_segments(valid, windows="overlap").collect()
+    average = {r.slot: r for r in segments.average_song(valid, windows="overlap").collect()}
+    totals = {}
+    for p in parts:
+        w, s = totals.get(p.slot, (0, [0.0] * 28))
+        totals[p.slot] = (w + p.weight, [a + b for a, b in zip(s, p.sums)])
+    for slot, (w, s) in totals.items():
+        assert average[slot].segments == w
+        assert [x / w for x in s] == pytest.approx([average[slot][c] for c in segments.CHANNELS])
