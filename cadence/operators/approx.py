@@ -1,8 +1,8 @@
 """Approximate catalogue statistics with stated error bounds.
 
-Distinct counts use HyperLogLog++ sketches and quantiles the Greenwald-Khanna
-summary behind ``percentile_approx``; both are mergeable partial aggregates, so
-each partition ships one small sketch to the final reduce.
+Distinct counts use HyperLogLog sketches (``hll_sketch_agg``) and quantiles the
+Greenwald-Khanna summary behind ``percentile_approx``; both are mergeable partial
+aggregates, so each partition ships one small sketch to the final reduce.
 """
 
 from __future__ import annotations
@@ -13,18 +13,19 @@ from pyspark.sql import functions as F
 DEFAULT_QUANTILES = [0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99]
 
 
-def approx_distinct_artists(clean_m: DataFrame, rsd: float = 0.005) -> DataFrame:
+def approx_distinct_artists(clean_m: DataFrame, lg_k: int = 16) -> DataFrame:
     """Estimated distinct artist ids, and distinct ids named in similar-artist lists.
 
-    ``rsd`` is the sketch's relative standard deviation; 0.005 keeps a 2% bound at
-    four standard deviations.
+    The sketches have 2^``lg_k`` buckets; at 16 the relative standard error is about
+    0.4%, so a 2% bound holds at five standard errors (small counts are exact, the
+    sketch keeping a plain list of hashes until it fills).
     """
     owners = clean_m.select(F.lit("artists").alias("kind"), F.col("artist_id").alias("id"))
     named = clean_m.select(F.lit("mentioned").alias("kind"), F.explode("similar_artists").alias("id"))
     estimates = (
         owners.unionByName(named)
         .groupBy("kind")
-        .agg(F.approx_count_distinct("id", rsd).cast("double").alias("estimate"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("id", lg_k)).cast("double").alias("estimate"))
     )
     return estimates.agg(
         F.coalesce(F.max(F.when(F.col("kind") == "artists", F.col("estimate"))), F.lit(0.0)).alias(
