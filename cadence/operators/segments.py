@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cadence.sources.storage import materialise
+
 
 VECTOR_LISTS = {
     "segments_start": "start",
@@ -220,7 +222,11 @@ def average_song(valid: DataFrame, length: int | None = None, windows: str = "ti
     and NULL channels.
     """
     spark = valid.sparkSession
-    length = target_length(valid) if length is None else length
+    if length is None:
+        # Two passes over the parsed songs (the length, then the pooling): parse once and
+        # keep the result in the shared checkpoint folder rather than parsing twice.
+        valid = materialise(valid)
+        length = target_length(valid)
     schema = "slot int, segments bigint, " + ", ".join(f"{c} double" for c in CHANNELS)
     if length is None or length <= 0:
         return spark.createDataFrame([], schema)

@@ -8,12 +8,11 @@ plan stays one round long and a lost executor recomputes at most one round.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cadence.operators.ranking import top_k
-from cadence.sources.storage import ensure_checkpoint_dir
+from cadence.sources.storage import ensure_checkpoint_dir, materialise
 
 def _has_list():
     return F.coalesce(F.size("similar_artists") > 0, F.lit(False))
@@ -108,18 +107,6 @@ def mentioned_only_artists(m: DataFrame) -> DataFrame:
     )
 
 
-def _materialise(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and checkpoint it, so the next round's plan starts from files.
-
-    Each round reads the previous state twice (join and comparison); without cutting
-    lineage every round the plan would double in size per round.
-    """
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    saved = kept.checkpoint(eager=True)
-    kept.unpersist()
-    return saved
-
-
 def artist_similarity_pagerank(
     edges: DataFrame,
     damping: float = 0.85,
@@ -150,8 +137,8 @@ def artist_similarity_pagerank(
     flow_rows = links.join(out_degree, "src").select("src", "dst", (damping / F.col("__out")).alias("__w"))
     # Partitioned by source once, so each round shuffles only the per-node values.
     parts = spark.sparkContext.defaultParallelism
-    graph = _materialise(flow_rows.unionByName(self_rows).repartition(parts, "src"))
-    values = _materialise(nodes.select("id", F.lit(0.0).alias("x")))
+    graph = materialise(flow_rows.unionByName(self_rows).repartition(parts, "src"))
+    values = materialise(nodes.select("id", F.lit(0.0).alias("x")))
     n = values.count()
     if n == 0:
         return spark.createDataFrame([], "artist_id string, pagerank double")
@@ -168,12 +155,12 @@ def artist_similarity_pagerank(
             .select("id", "__old", (F.lit(base) + F.col("__in")).alias("x"))
         )
         if round_no % check_every == 0:
-            values = _materialise(values)
+            values = materialise(values)
             change = values.agg(F.max(F.abs(F.col("x") - F.col("__old")) / F.col("x"))).first()[0]
             if change is not None and change < tolerance:
                 break
         values = values.select("id", "x")
-    values = _materialise(values.select("id", "x"))
+    values = materialise(values.select("id", "x"))
     total = values.agg(F.sum("x")).first()[0]
     return values.select(F.col("id").alias("artist_id"), (F.col("x") / F.lit(total)).alias("pagerank"))
 
@@ -194,13 +181,13 @@ def similar_artist_components(
     links = _links(edges)
     nodes = _nodes(edges)
     parts = spark.sparkContext.defaultParallelism
-    neighbours = _materialise(
+    neighbours = materialise(
         links.unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
         .unionByName(nodes.select(F.col("id").alias("src"), F.col("id").alias("dst")))
         .distinct()
         .repartition(parts, "src")
     )
-    labels = _materialise(nodes.select("id", F.col("id").alias("label")))
+    labels = materialise(nodes.select("id", F.col("id").alias("label")))
     for round_no in range(1, max_rounds + 1):
         labels = (
             neighbours.join(labels.select(F.col("id").alias("src"), "label"), "src")
@@ -211,11 +198,11 @@ def similar_artist_components(
             )
         )
         if round_no % check_every == 0:
-            labels = _materialise(labels)
+            labels = materialise(labels)
             if labels.filter(F.col("label") != F.col("__before")).limit(1).count() == 0:
                 break
         labels = labels.select("id", "label")
-    labels = _materialise(labels.select("id", "label"))
+    labels = materialise(labels.select("id", "label"))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
     return labels.join(sizes, "label").select(
         F.col("id").alias("artist_id"), F.col("label").alias("component_id"), "component_size"

@@ -12,6 +12,7 @@ import re
 import tempfile
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,6 +46,16 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/cadence/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def materialise(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and checkpoint it to the shared folder; the result's plan
+    starts from those files, so later reuse neither recomputes nor grows the lineage."""
+    ensure_checkpoint_dir(df.sparkSession)
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    saved = kept.checkpoint(eager=True)
+    kept.unpersist()
+    return saved
+
+
 def write_and_reload(df: DataFrame, path: str) -> DataFrame:
     """Materialise ``df`` as Parquet at ``path`` and return the table read back.
 
