@@ -8,6 +8,7 @@ plan stays one round long and a lost executor recomputes at most one round.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -135,9 +136,13 @@ def artist_similarity_pagerank(
     nodes = _nodes(edges)
     self_rows = nodes.select(F.col("id").alias("src"), F.col("id").alias("dst"), F.lit(0.0).alias("__w"))
     flow_rows = links.join(out_degree, "src").select("src", "dst", (damping / F.col("__out")).alias("__w"))
-    # Partitioned by source once, so each round shuffles only the per-node values.
-    parts = spark.sparkContext.defaultParallelism
-    graph = materialise(flow_rows.unionByName(self_rows).repartition(parts, "src"))
+    # Hash-partitioned by source once and kept cached (a lost block is rebuilt from the
+    # short edge lineage); joined by hash, never broadcast, so each round moves only the
+    # per-node values while the edge table stays in place.
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    graph = flow_rows.unionByName(self_rows).repartition(parts, "src").persist(StorageLevel.MEMORY_AND_DISK)
+    graph.count()
+    graph = graph.hint("shuffle_hash")
     values = materialise(nodes.select("id", F.lit(0.0).alias("x")))
     n = values.count()
     if n == 0:
