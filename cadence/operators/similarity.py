@@ -185,13 +185,16 @@ def similar_artist_components(
     ensure_checkpoint_dir(spark)
     links = _links(edges)
     nodes = _nodes(edges)
-    parts = spark.sparkContext.defaultParallelism
-    neighbours = materialise(
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    neighbours = (
         links.unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
         .unionByName(nodes.select(F.col("id").alias("src"), F.col("id").alias("dst")))
         .distinct()
         .repartition(parts, "src")
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
+    neighbours.count()
+    neighbours = neighbours.hint("shuffle_hash")
     labels = materialise(nodes.select("id", F.col("id").alias("label")))
     for round_no in range(1, max_rounds + 1):
         labels = (
