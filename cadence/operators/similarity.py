@@ -1,9 +1,10 @@
 """The artist similarity graph built from the similar-artist lists (task 8 and graph views).
 
 Edges come from ``explode`` over each song row's list; nothing is collected per
-artist. Iterative algorithms (PageRank, connected components) keep the per-node
-state in a DataFrame and checkpoint it to the shared folder every round, so the
-plan stays one round long and a lost executor recomputes at most one round.
+artist. Iterative algorithms (PageRank, connected components) keep the static
+edge table cached and hash-partitioned by source, and the per-node state in a
+DataFrame that is checkpointed to the shared folder every few rounds, so plans
+stay short and a lost executor recomputes at most a few rounds.
 """
 
 from __future__ import annotations
