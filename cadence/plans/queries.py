@@ -27,7 +27,7 @@ from cadence.plans.inputs import (
     raw_features,
     raw_metadata,
 )
-from cadence.sources.storage import SnapshotTable, run_dir
+from cadence.sources.storage import SnapshotTable, run_dir, write_and_reload
 
 HIT_THRESHOLD = 0.95
 PROFILE_THRESHOLDS = [0.5, 0.6, 0.7, 0.8, 0.9, 0.95]
@@ -442,16 +442,22 @@ def train_artist_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train on the 60% part and score the 40% part; the scores are written to a run
+    folder and returned from there, so the cached inputs can be released."""
     # The labelled rows feed the class count, every training iteration and the scoring;
     # keep them in executor memory (spilling to disk) instead of recomputing the joins.
     rows = classify.train_test_split(_training_rows(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
     classes = classify.class_count(rows).first()["classes"]
     if classes == 0:
+        rows.unpersist()
         return spark.createDataFrame([], "song_id string, label double, prediction double")
     train = rows.filter(F.col("split") == "train").select("label", "features")
     model = classify.train_artist_classifier(train, classes)
     test = rows.filter(F.col("split") == "test").select("song_id", "label", "features")
-    return classify.predict_artists(model, test).select("song_id", "label", "prediction")
+    scored = classify.predict_artists(model, test).select("song_id", "label", "prediction")
+    saved = write_and_reload(scored, f"{run_dir(spark, 'artist_predictions')}/predictions")
+    rows.unpersist()
+    return saved
 
 
 def predict_artists(spark: SparkSession, data_dir: str) -> DataFrame:
