@@ -156,6 +156,7 @@ def train_from_libsvm(
     train = split.filter(F.col("split") == "train").drop("split")
     test = split.filter(F.col("split") == "test").drop("split")
     if classes == 0:
+        split.unpersist()
         return TrainingRun(0, 0, 0, None, None)
     model = classify.train_artist_classifier(train, classes, hidden)
     model.write().save(model_path)
@@ -165,6 +166,7 @@ def train_from_libsvm(
         F.sum((F.col("prediction") == F.col("label")).cast("bigint")).alias("correct"),
     ).first()
     train_rows = train.count()
+    split.unpersist()
     test_rows = totals["rows"]
     accuracy = (totals["correct"] or 0) / test_rows if test_rows else None
     return TrainingRun(classes, train_rows, test_rows, accuracy, model_path)
