@@ -812,3 +812,20 @@ members AS (SELECT {_CHANNEL_VALUES} FROM (SELECT *, unnest(range(n)) AS j FROM
     f"avg({c}) AS mean_value FROM members"
     for c in _CHANNEL_NAMES
 )
+
+
+SIMILAR_ARTIST_COMPONENTS_SQL = f"""WITH RECURSIVE {LATEST_METADATA_CTE}, {_EDGES_CTE},
+links AS (
+  SELECT artist_id AS src, similar_id AS dst FROM edges WHERE artist_id <> similar_id
+  UNION
+  SELECT similar_id, artist_id FROM edges WHERE artist_id <> similar_id
+),
+nodes AS (SELECT artist_id AS id FROM edges UNION SELECT similar_id FROM edges),
+reach(id, other) AS (
+  SELECT id, id FROM nodes
+  UNION
+  SELECT reach.id, links.dst FROM reach JOIN links ON reach.other = links.src
+),
+labels AS (SELECT id, min(other) AS component_id FROM reach GROUP BY id)
+SELECT id AS artist_id, component_id, count(*) OVER (PARTITION BY component_id) AS component_size
+FROM labels"""
