@@ -105,3 +105,14 @@ def test_song_catalog_covers_both_sides(spark, data_root):
     for r in rows:
         assert r.has_metadata or r.has_analysis
         assert (r.segments_valid is None) == (not r.has_analysis)
+
+
+def test_report_file_holds_every_line_in_order(spark, data_root):
+    out = _fresh() + "/run"
+    run = jobs.run_catalog_job(*catalogue(spark, f"{data_root}/odd"), out)
+    written = [r.value for r in spark.read.text(f"{out}/report").collect()]
+    expected = [r.line for r in run.report.orderBy("section", "line_no").collect()]
+    assert written == expected
+    assert written[0] == "Task 1. Artists with the most songs"
+    assert any(line.startswith("Most generic: ") for line in written)
+    assert not any("null" in line.lower() for line in written)
