@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadence.llm import packing, quality, records, sharding, simhash, sketches, token_counts, toxicity
+from cadence.llm import packing, quality, records, repeats, sharding, simhash, sketches, token_counts, toxicity
 from cadence.llm.tokens import default_tokenizer
 from cadence.sources.storage import run_dir
 from cadence.sources.tables import table_path
@@ -73,3 +73,13 @@ def edited_document_likeness(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents whose SimHash fingerprints are linked at up to three bits."""
     return simhash.near_copies(read_documents(spark, data_dir), words=3, bits=3)
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document once all repeated strings of 400 bytes are removed."""
+    cut = repeats.remove_repeats(read_documents(spark, data_dir), length=400)
+    removed = F.expr("aggregate(zip_with(starts, ends, (s, e) -> e - s), 0L, (a, n) -> a + n)")
+    return cut.select(
+        "doc_id", "n_bytes", removed.alias("n_removed"), F.size("starts").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"), "starts", "ends",
+    )

@@ -17,6 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cadence.llm.groups import whole_groups
 from cadence.operators.components import connected_components
 from cadence.sources.storage import run_dir, write_and_reload
 
@@ -112,23 +113,11 @@ def close_links(prints: DataFrame, bits: int = 3) -> DataFrame:
     """
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kept = None
-        for batch in batches:
-            rows = {n: batch.column(n).to_numpy() for n in ("mask", "key", "node", "fingerprint")}
-            if kept is not None:
-                rows = {n: np.concatenate([kept[n], rows[n]]) for n in rows}
-            if not len(rows["key"]):
-                continue
-            new = np.r_[True, (rows["key"][1:] != rows["key"][:-1]) | (rows["mask"][1:] != rows["mask"][:-1])]
-            last = int(np.flatnonzero(new)[-1])  # the last bucket may go on in the next batch
-            kept = {n: v[last:] for n, v in rows.items()}
-            yield links({n: v[:last] for n, v in rows.items()}, np.cumsum(new[:last]))
-        if kept is not None:
-            yield links(kept, np.zeros(len(kept["key"]), np.int64))
-
-    def links(rows: dict[str, np.ndarray], bucket: np.ndarray) -> pa.RecordBatch:
-        a, b = join_buckets(rows["node"], rows["fingerprint"].view(np.uint64), bucket, bits)
-        return pa.record_batch([pa.array(a), pa.array(b)], ["a", "b"])
+        for rows in whole_groups(batches, ["mask", "key"]):
+            mask, key, node, value = (rows.column(n).to_numpy() for n in ("mask", "key", "node", "fingerprint"))
+            bucket = np.cumsum(np.r_[0, (key[1:] != key[:-1]) | (mask[1:] != mask[:-1])])
+            a, b = join_buckets(node, value.view(np.uint64), bucket, bits)
+            yield pa.record_batch([pa.array(a), pa.array(b)], ["a", "b"])
 
     def within(bucketed: DataFrame) -> DataFrame:
         together = bucketed.repartition("mask", "key").sortWithinPartitions("mask", "key")
