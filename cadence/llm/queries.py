@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadence.llm import packing, quality, records, repeats, sharding, simhash, sketches, token_counts, toxicity
+from cadence.llm import decontamination, packing, quality, records, repeats, sharding, simhash, sketches, token_counts, toxicity
 from cadence.llm.tokens import default_tokenizer
 from cadence.sources.storage import run_dir
 from cadence.sources.tables import table_path
@@ -83,3 +83,9 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "n_bytes", removed.alias("n_removed"), F.size("starts").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"), "starts", "ends",
     )
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold benchmark items, with how much of each item they hold."""
+    benchmark = spark.read.parquet(table_path(data_dir, "benchmark"))
+    return decontamination.find_leaks(read_documents(spark, data_dir), benchmark)

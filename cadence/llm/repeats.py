@@ -18,24 +18,16 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cadence.llm.groups import whole_groups
+from cadence.llm.rolling import run_hashes
 from cadence.sources.storage import run_dir, write_and_reload
 
 #: Bytes of text hashed at once.
 SEGMENT = 1 << 20
 #: Different surroundings of one anchor that are sorted together; above it each string is counted.
 SORTED_TOGETHER = 50_000
-FACTOR, INVERSE = 0x9E3779B97F4A7C15, pow(0x9E3779B97F4A7C15, -1, 1 << 64)
-
-
-def _powers(base: int, n: int) -> np.ndarray:
-    powers = np.full(n, base, np.uint64)
-    powers[0] = 1
-    return np.multiply.accumulate(powers)
-
-
-POWERS, INVERSES = _powers(FACTOR, SEGMENT + (1 << 16)), _powers(INVERSE, SEGMENT + (1 << 16))
 
 
 def _sliding(values: np.ndarray, width: int, least) -> np.ndarray:
@@ -58,11 +50,7 @@ def anchors(data: bytes, length: int, windows: int) -> tuple[np.ndarray, np.ndar
     size, places, hashes = length - windows + 1, [], []
     for first in range(0, max(0, len(data) - length + 1), SEGMENT):
         part = np.frombuffer(data, np.uint8, min(SEGMENT + length - 1, len(data) - first), first)
-        sums = np.zeros(len(part) + 1, np.uint64)
-        np.cumsum((part.astype(np.uint64) + 1) * POWERS[: len(part)], out=sums[1:])
-        h = (sums[size:] - sums[:-size]) * INVERSES[: len(part) - size + 1]
-        h = (h ^ (h >> np.uint64(31))) * np.uint64(0xD6E8FEB86659FD93)
-        h ^= h >> np.uint64(32)
+        h = run_hashes(part, size)
         least = _sliding(h, windows, np.minimum)
         # A run is an anchor if it is the least of any string that holds it.
         around = np.concatenate([np.zeros(windows - 1, np.uint64), least, np.zeros(windows - 1, np.uint64)])
@@ -235,39 +223,42 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
     return equal.unionByName(_sorted_repeats(few, length, windows)).unionByName(_counted_repeats(many, length, windows))
 
 
-def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 400, carry: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """Cut from ``docs`` (doc_id, text) each byte of any ``length``-byte string that starts twice or more.
 
     Texts are UTF-8, NULL is empty, strings never cross documents, and all are judged on the
-    input, so that every occurrence goes, not all but one. Returns for each row doc_id,
-    n_bytes, starts and ends (of the removed runs, ascending) and kept (the bytes left).
+    input, so that every occurrence goes, not all but one. Returns for each row the columns
+    ``carry``, n_bytes, starts and ends (of the removed runs, ascending) and kept (the bytes left).
     Shorter texts stay whole, rows that repeat a long text lose all of it, and an empty
     table gives no rows.
     """
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    texts = texts.withColumn("key", F.xxhash64("doc_id", "text"))
+    text = F.coalesce("text", F.lit(""))
+    texts = docs.select(F.struct(*carry).alias("row"), text.alias("text"), F.xxhash64("doc_id", text).alias("key"))
     spans = repeated_spans(texts, length).groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for doc_id, text, spans in zip(*(batch.column(c) for c in ("doc_id", "text", "spans"))):
-                data, runs, kept, at = text.as_py().encode(), [], [], 0
-                for start, end in sorted((s["start"], min(s["end"], len(data))) for s in spans.as_py() or []):
-                    if runs and start <= runs[-1][1]:
-                        runs[-1][1] = max(runs[-1][1], end)
-                    else:
-                        runs.append([start, end])
-                for start, end in runs:
-                    kept.append(data[at:start])
-                    at = end
-                rows.append((doc_id.as_py(), len(data), [r[0] for r in runs], [r[1] for r in runs], b"".join([*kept, data[at:]])))
-            kinds = (pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary())
+            rows = [_cut(t.as_py().encode(), s.as_py() or []) for t, s in zip(batch.column("text"), batch.column("spans"))]
+            kinds = (pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary())
             yield pa.record_batch(
-                [pa.array(column, kind) for column, kind in zip(zip(*rows) if rows else [[]] * 5, kinds)],
-                ["doc_id", "n_bytes", "starts", "ends", "kept"],
+                [batch.column("row"), *(pa.array(column, kind) for column, kind in zip(zip(*rows) if rows else [[]] * 4, kinds))],
+                ["row", "n_bytes", "starts", "ends", "kept"],
             )
 
-    return texts.withColumn("doc_id", F.col("doc_id").cast("long")).join(spans, "key", "left").select(
-        "doc_id", "text", "spans"
-    ).mapInArrow(cut, "doc_id long, n_bytes long, starts array<long>, ends array<long>, kept binary")
+    runs = T.ArrayType(T.LongType())
+    schema = T.StructType([texts.schema["row"]]).add("n_bytes", T.LongType()).add("starts", runs).add("ends", runs)
+    schema = schema.add("kept", T.BinaryType())
+    whole = texts.join(spans, "key", "left").select("row", "text", "spans").mapInArrow(cut, schema)
+    return whole.select("row.*", "n_bytes", "starts", "ends", "kept")
+
+
+def _cut(data: bytes, spans: list[dict]) -> tuple[int, list[int], list[int], bytes]:
+    """(size, starts, ends, bytes left) of ``data`` without its overlapping ``spans``."""
+    starts, ends = [], []
+    for start, end in sorted((s["start"], min(s["end"], len(data))) for s in spans):
+        if ends and start <= ends[-1]:
+            ends[-1] = max(ends[-1], end)
+        else:
+            starts.append(start)
+            ends.append(end)
+    return len(data), starts, ends, b"".join(data[a:b] for a, b in zip([0, *ends], [*starts, len(data)]))

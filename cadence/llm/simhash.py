@@ -156,3 +156,13 @@ def near_copies(docs: DataFrame, words: int = 3, bits: int = 3) -> DataFrame:
     return signed.join(named, "fingerprint").select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
     )
+
+
+def one_of_each_group(docs: DataFrame, words: int = 3, bits: int = 3) -> DataFrame:
+    """``docs`` with only the smallest doc_id of each group of near copies, once.
+
+    Rows without a doc_id cannot be told apart and all stay.
+    """
+    first = near_copies(docs, words, bits).filter("doc_id = component_id").select("doc_id").distinct()
+    named = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return named.unionByName(docs.filter("doc_id is null"))

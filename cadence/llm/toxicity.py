@@ -172,21 +172,29 @@ def choose_stems(telling: pd.DataFrame, weights: dict[str, float], families: int
     return chosen
 
 
+def toxicity_of(grammar: ToxicGrammar):
+    """A column function: the (score, clauses) of each text by ``grammar``."""
+
+    @F.pandas_udf("score double, clauses long")
+    def score(texts: pd.Series) -> pd.DataFrame:
+        scores, clauses = grammar.scores(pa.array(texts, pa.string()))
+        return pd.DataFrame({"score": scores, "clauses": clauses})
+
+    return score
+
+
 def score_toxicity(docs: DataFrame, grammar: ToxicGrammar, threshold: float = 0.7) -> DataFrame:
     """Score every row of ``docs`` (doc_id, text): (doc_id, score, predicted, clauses).
 
     ``score`` is the probability of toxicity, ``predicted`` whether it reaches ``threshold``
     and ``clauses`` how many clauses matched. A NULL or empty text matches nothing.
     """
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            scores, clauses = grammar.scores(batch.column("text"))
-            yield pa.record_batch(
-                [batch.column("doc_id"), pa.array(scores), pa.array((scores >= threshold).astype("int32")), pa.array(clauses)],
-                ["doc_id", "score", "predicted", "clauses"],
-            )
-
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        score, "doc_id long, score double, predicted int, clauses long"
+    scored = docs.select("doc_id", toxicity_of(grammar)("text").alias("found"))
+    return scored.select(
+        "doc_id", "found.score", (F.col("found.score") >= threshold).cast("int").alias("predicted"), "found.clauses"
     )
+
+
+def without_toxic(docs: DataFrame, grammar: ToxicGrammar, threshold: float = 0.7) -> DataFrame:
+    """The rows of ``docs`` that score below ``threshold``, unchanged."""
+    return docs.filter(toxicity_of(grammar)("text")["score"] < threshold)
