@@ -8,7 +8,7 @@ by tagging each song with every threshold it clears.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadence.operators.ranking import top_k
@@ -98,13 +98,9 @@ def hit_profile_by_threshold(
         .groupBy("threshold", "term")
         .agg(F.count(F.lit(1)).alias("occurrences"))
     )
-    # One bounded top-k per threshold (TakeOrderedAndProject), never a window over the vocabulary.
-    ranked = None
-    for t in values:
-        best = top_k(terms.filter(F.col("threshold") == t), "occurrences", "term", k).withColumn(
-            "threshold", F.lit(t)
-        )
-        ranked = best if ranked is None else ranked.unionByName(best)
+    # Spark keeps the first k rows of each threshold in every task before it shuffles them.
+    best = Window.partitionBy("threshold").orderBy(F.col("occurrences").desc(), F.col("term").desc())
+    ranked = terms.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k)
     top_terms = (
         ranked.groupBy("threshold")
         .agg(F.sort_array(F.collect_list(F.struct("rank", "term"))).alias("__ranked"))
@@ -165,9 +161,9 @@ def term_mean_hotness(m: DataFrame, a: DataFrame) -> DataFrame:
 
 
 def artist_hit_share(m: DataFrame, a: DataFrame, threshold: float = 0.95) -> DataFrame:
-    """Per artist: analysed songs with a known hotness, how many are hits (hotness above
-    ``threshold``) and the hit share. One partial/final aggregate by artist."""
-    rated = a.filter(F.col("hotness").isNotNull()).select("song_id", "hotness")
+    """Per artist: analysed songs with a known hotness (0 means unknown), how many are hits
+    (hotness above ``threshold``) and the hit share. One partial/final aggregate by artist."""
+    rated = a.filter(F.col("hotness").isNotNull() & (F.col("hotness") != 0)).select("song_id", "hotness")
     songs = m.filter(F.col("artist_id").isNotNull()).select("song_id", "artist_id", "artist_name").join(
         rated, "song_id"
     )

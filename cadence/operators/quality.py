@@ -97,17 +97,20 @@ def _duplicates(raw: DataFrame, source: str) -> DataFrame:
     repeated = (
         keyed.groupBy("song_id").agg(F.count(F.lit(1)).alias("__rows")).filter(F.col("__rows") > 1)
     )
-    # Only the rows of repeated songs are compared column by column; grouping on the
-    # whole row treats NULL as equal to NULL and NaN as equal to NaN.
-    rows = keyed.join(repeated.select("song_id"), "song_id", "left_semi")
-    versions = rows.groupBy("song_id", F.struct(*raw.columns).alias("__row")).agg(
-        F.count(F.lit(1)).alias("__copies")
-    )
-    per_song = versions.groupBy("song_id").agg(
-        F.sum("__copies").alias("rows"),
-        F.count(F.lit(1)).alias("versions"),
-        F.min("__row.loaded_at").alias("first_loaded_at"),
-        F.max("__row.loaded_at").alias("last_loaded_at"),
+    # A fingerprint stands for the whole row, so long texts are not shuffled. JSON keeps NULL,
+    # written as such, apart from empty text and the word.
+    texts = F.struct(*[F.col(c).cast("string").alias(c) for c in raw.columns])
+    whole = F.sha2(F.to_json(texts, {"ignoreNullFields": "false"}), 256)
+    per_song = (
+        keyed.select("song_id", "loaded_at", whole.alias("__row"))
+        .join(repeated.select("song_id"), "song_id", "left_semi")
+        .groupBy("song_id")
+        .agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.count_distinct("__row").alias("versions"),
+            F.min("loaded_at").alias("first_loaded_at"),
+            F.max("loaded_at").alias("last_loaded_at"),
+        )
     )
     return per_song.select(
         F.lit(source).alias("source"),

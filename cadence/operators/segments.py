@@ -49,7 +49,7 @@ def _tokens(c: str) -> Column:
 # One decimal token (sign, digits, optional fraction, optional exponent), possessive so a
 # failing match never backtracks, and a whole list of such tokens separated by spaces.
 _TOKEN = r"[+-]?+(?:[0-9]++(?:\.[0-9]*+)?+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+"
-LIST_PATTERN = rf"^ *+(?:{_TOKEN}(?: ++{_TOKEN})*+)? *+$"
+LIST_PATTERN = rf"^ *+(?:{_TOKEN}(?: ++{_TOKEN})*+)? *+\z"
 _INF_LIT = float("inf")
 
 
@@ -139,19 +139,15 @@ def invalid_segment_songs(a: DataFrame) -> DataFrame:
     """
     missing = F.lit(False)
     bad = F.lit(False)
+    mismatch = F.lit(False)
+    n = F.size(_tokens("segments_start"))
     for c in LIST_COLUMNS:
         missing = missing | F.col(c).isNull()
         bad = bad | ~_usable(c)
-    parsed = parse_segments(a).select("song_id", "valid")
-    reasons = a.select(
-        "song_id",
-        F.when(missing, "missing")
-        .when(bad, "bad_number")
-        .when(F.size(_tokens("segments_start")) == 0, "empty")
-        .otherwise("length_mismatch")
-        .alias("reason"),
-    )
-    return parsed.filter(~F.col("valid")).join(reasons, "song_id").select("song_id", "reason")
+        tokens = F.size(_tokens(c))
+        mismatch = mismatch | ((F.floor(tokens / 12) if c in MATRIX_LISTS else tokens) != n)
+    reason = F.when(missing, "missing").when(bad, "bad_number").when(n == 0, "empty").when(mismatch, "length_mismatch")
+    return a.select("song_id", reason.alias("reason")).filter("reason is not null")
 
 
 def mean_segment_count(valid: DataFrame) -> DataFrame:

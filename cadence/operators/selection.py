@@ -4,11 +4,10 @@ A window ``row_number()`` over a whole column plans as a single partition. Inste
 
 1. count rows per (group, bucket) where bucket = floor(value) — a partial aggregate;
 2. a running sum over that small histogram gives each bucket's first position;
-3. only buckets overlapping the wanted band are kept, and rows are numbered inside
-   (group, bucket) alone.
+3. in the buckets that overlap the wanted band the same is done for each exact value;
+4. only rows with a wanted value are numbered, inside (group, value) alone.
 
-The expensive numbering therefore touches a handful of buckets, each sorted in its
-own task, and the histogram is bounded by the number of distinct whole values.
+The numbering therefore touches only rows that tie with a wanted one.
 """
 
 from __future__ import annotations
@@ -17,6 +16,20 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def _overlapping(rows: DataFrame, groups: list[str], by: str, bands: DataFrame) -> DataFrame:
+    """Values of ``by`` whose rows overlap the band ``[__lo, __hi]`` of their group, with the
+    position ``__offset`` of their first row; positions start at the band's ``__offset``."""
+    counts = rows.groupBy(*groups, by).agg(F.count(F.lit(1)).alias("__n"))
+    before = Window.partitionBy(*groups).orderBy(by).rowsBetween(Window.unboundedPreceding, -1)
+    first = F.col("__offset") + F.coalesce(F.col("__before"), F.lit(0))
+    return (
+        counts.withColumn("__before", F.sum("__n").over(before))
+        .join(bands, groups)
+        .withColumn("__offset", first)
+        .filter((F.col("__offset") <= F.col("__hi")) & (F.col("__offset") + F.col("__n") - 1 >= F.col("__lo")))
+    )
+
+
 def rows_in_position_band(
     df: DataFrame,
     value: str,
@@ -36,22 +49,17 @@ def rows_in_position_band(
         bands = bands.withColumn("__all", F.lit(0))
         groups = ["__all"]
     bucketed = df.withColumn("__bucket", F.floor(F.col(value)))
-    hist = bucketed.groupBy(*groups, "__bucket").agg(F.count(F.lit(1)).alias("__n"))
-    running = Window.partitionBy(*groups).orderBy("__bucket").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    starts = hist.withColumn("__start", F.sum("__n").over(running) - F.col("__n"))
-    wanted = starts.join(bands, groups).filter(
-        (F.col("__start") <= F.col("__hi")) & (F.col("__start") + F.col("__n") - 1 >= F.col("__lo"))
-    )
-    candidates = bucketed.join(
-        wanted.select(*groups, "__bucket", "__start", "__lo", "__hi"), groups + ["__bucket"]
-    )
-    inside = Window.partitionBy(*groups, "__bucket").orderBy(
-        F.col(value).asc(), F.col(tiebreak).desc()
+    wanted = _overlapping(bucketed, groups, "__bucket", bands.withColumn("__offset", F.lit(0)))
+    inside = bucketed.join(wanted.select(*groups, "__bucket", "__offset", "__lo", "__hi"), groups + ["__bucket"])
+    exact = inside.withColumn("__value", F.col(value))
+    bands_inside = wanted.select(*groups, "__bucket", "__offset", "__lo", "__hi")
+    wanted = _overlapping(exact, groups + ["__bucket"], "__value", bands_inside)
+    candidates = exact.drop("__offset", "__lo", "__hi").join(
+        wanted.select(*groups, "__bucket", "__value", "__offset", "__lo", "__hi"), groups + ["__bucket", "__value"]
     )
+    ties = Window.partitionBy(*groups, "__bucket", "__value").orderBy(F.col(tiebreak).desc())
     positioned = candidates.withColumn(
-        position_col, F.col("__start") + F.row_number().over(inside) - 1
+        position_col, F.col("__offset") + F.row_number().over(ties) - 1
     ).filter(F.col(position_col).between(F.col("__lo"), F.col("__hi")))
     keep = [c for c in df.columns if c != "__all"]
     return positioned.select(*keep, F.col(position_col).cast("bigint").alias(position_col))

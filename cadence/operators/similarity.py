@@ -9,10 +9,13 @@ stay short and a lost executor recomputes at most a few rounds.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cadence.operators.components import connected_components
 from cadence.operators.ranking import top_k
 from cadence.sources.storage import ensure_checkpoint_dir, materialise
 
@@ -96,24 +99,16 @@ def mutual_similar_artists(edges: DataFrame) -> DataFrame:
 def mentioned_only_artists(m: DataFrame) -> DataFrame:
     """Ids named as similar that own no row of M, with mention and mentioning-artist counts."""
     owners = m.filter(F.col("artist_id").isNotNull()).select("artist_id").distinct()
-    named = m.filter(F.col("artist_id").isNotNull() & _has_list()).select(
-        F.col("artist_id").alias("mentioner"), F.explode("similar_artists").alias("artist_id")
-    )
-    return (
-        named.join(owners, "artist_id", "left_anti")
-        .groupBy("artist_id")
-        .agg(
-            F.count(F.lit(1)).alias("mentions"),
-            F.countDistinct("mentioner").alias("mentioning_artists"),
-        )
+    named = similar_artist_edges(m).groupBy(F.col("similar_id").alias("artist_id")).agg(
+        F.sum("weight").alias("mentions"), F.count(F.lit(1)).alias("mentioning_artists")
     )
+    return named.join(owners, "artist_id", "left_anti")
 
 
 def artist_similarity_pagerank(
     edges: DataFrame,
     damping: float = 0.85,
     tolerance: float = 1e-6,
-    max_rounds: int = 400,
     check_every: int = 5,
 ) -> DataFrame:
     """PageRank over distinct non-self similarity links; dangling mass spread evenly.
@@ -143,16 +138,17 @@ def artist_similarity_pagerank(
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     graph = flow_rows.unionByName(self_rows).repartition(parts, "src").persist(StorageLevel.MEMORY_AND_DISK)
     graph.count()
-    graph = graph.hint("shuffle_hash")
     values = materialise(nodes.select("id", F.lit(0.0).alias("x")))
     n = values.count()
     if n == 0:
+        graph.unpersist()
         return spark.createDataFrame([], "artist_id string, pagerank double")
     base = (1.0 - damping) / n
     values = values.withColumn("x", F.lit(base))
-    for round_no in range(1, max_rounds + 1):
+    for round_no in count(1):
+        # The node values are the side that is hashed: a row for each node, not for each link.
         values = (
-            graph.join(values.select(F.col("id").alias("src"), "x"), "src")
+            graph.join(values.select(F.col("id").alias("src"), "x").hint("shuffle_hash"), "src")
             .groupBy(F.col("dst").alias("id"))
             .agg(
                 F.sum(F.col("x") * F.col("__w")).alias("__in"),
@@ -166,56 +162,24 @@ def artist_similarity_pagerank(
             if change is not None and change < tolerance:
                 break
         values = values.select("id", "x")
+    graph.unpersist()
     values = materialise(values.select("id", "x"))
     total = values.agg(F.sum("x")).first()[0]
     return values.select(F.col("id").alias("artist_id"), (F.col("x") / F.lit(total)).alias("pagerank"))
 
 
-def similar_artist_components(
-    edges: DataFrame, max_rounds: int = 1000, check_every: int = 4
-) -> DataFrame:
+def similar_artist_components(edges: DataFrame) -> DataFrame:
     """Connected components of the undirected similarity graph, labelled by their least id.
 
-    Each round gives every node the least label among itself and its neighbours:
-    one join of the static neighbour table (self rows included) with the current
-    labels and one aggregate. Rounds are chained lazily and checkpointed every
-    ``check_every`` rounds, when the number of labels changed in the last round is
-    read; labelling stops once a round changes nothing.
+    Artists without a link to another one are components of their own.
     """
-    spark = edges.sparkSession
-    ensure_checkpoint_dir(spark)
-    links = _links(edges)
-    nodes = _nodes(edges)
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    neighbours = (
-        links.unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-        .unionByName(nodes.select(F.col("id").alias("src"), F.col("id").alias("dst")))
-        .distinct()
-        .repartition(parts, "src")
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
-    neighbours.count()
-    neighbours = neighbours.hint("shuffle_hash")
-    labels = materialise(nodes.select("id", F.col("id").alias("label")))
-    for round_no in range(1, max_rounds + 1):
-        labels = (
-            neighbours.join(labels.select(F.col("id").alias("src"), "label"), "src")
-            .groupBy(F.col("dst").alias("id"))
-            .agg(
-                F.min("label").alias("label"),
-                F.max(F.when(F.col("src") == F.col("dst"), F.col("label"))).alias("__before"),
-            )
-        )
-        if round_no % check_every == 0:
-            labels = materialise(labels)
-            if labels.filter(F.col("label") != F.col("__before")).limit(1).count() == 0:
-                break
-        labels = labels.select("id", "label")
-    labels = materialise(labels.select("id", "label"))
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, "label").select(
-        F.col("id").alias("artist_id"), F.col("label").alias("component_id"), "component_size"
+    linked = connected_components(_links(edges))
+    labels = _nodes(edges).join(linked, "id", "left").select(
+        F.col("id").alias("artist_id"), F.coalesce("component", "id").alias("component_id")
     )
+    labels = materialise(labels)
+    sizes = labels.groupBy("component_id").agg(F.count(F.lit(1)).alias("component_size"))
+    return labels.join(sizes, "component_id").select("artist_id", "component_id", "component_size")
 
 
 def artist_two_hop_reach(edges: DataFrame) -> DataFrame:

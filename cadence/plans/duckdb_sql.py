@@ -786,7 +786,7 @@ SELECT M.artist_id, min(M.artist_name) AS artist_name, count(*) AS analysed,
   count(*) FILTER (WHERE A.hotness > 0.95) AS hits,
   count(*) FILTER (WHERE A.hotness > 0.95) / count(*) AS hit_share
 FROM M JOIN A ON M.song_id = A.song_id
-WHERE M.artist_id IS NOT NULL AND A.hotness IS NOT NULL
+WHERE M.artist_id IS NOT NULL AND A.hotness <> 0
 GROUP BY M.artist_id"""
 
 TERM_DURATION_PROFILE_SQL = f"""{CATALOGUE_CTES},

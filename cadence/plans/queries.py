@@ -9,9 +9,8 @@ written table read back.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+from pyspark.ml.classification import MultilayerPerceptronClassificationModel
 from pyspark.sql import DataFrame, SparkSession
-
 from pyspark.sql import functions as F
 
 from cadence.operators import approx, artists, classify, hits, joins, quality, segments, similarity, songs
@@ -430,44 +429,36 @@ def export_training_set_libsvm(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.export_training_set(_training_rows(spark, data_dir), out)
 
 
+def _trained(spark: SparkSession, data_dir: str) -> tuple[DataFrame, jobs.TrainingRun]:
+    """The labelled rows, and the run that exported them, read them back and trained on them."""
+    out = run_dir(spark, "artist_classifier")
+    rows = write_and_reload(_training_rows(spark, data_dir), f"{out}/rows")
+    jobs.export_training_set(rows, f"{out}/export")
+    return rows, jobs.train_from_libsvm(spark, f"{out}/export/libsvm", f"{out}/model")
+
+
 def train_artist_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export, reload, split, train and score: one row of class count, part sizes and accuracy."""
-    out = run_dir(spark, "artist_classifier")
-    jobs.export_training_set(_training_rows(spark, data_dir), f"{out}/export")
-    run = jobs.train_from_libsvm(spark, f"{out}/export/libsvm", f"{out}/model")
+    _, run = _trained(spark, data_dir)
     return spark.createDataFrame(
         [(run.classes, run.train_rows, run.test_rows, run.accuracy)],
         "classes bigint, train_rows bigint, test_rows bigint, accuracy double",
     )
 
 
-def _predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train on the 60% part and score the 40% part; the scores are written to a run
-    folder and returned from there, so the cached inputs can be released."""
-    # The labelled rows feed the class count, every training iteration and the scoring;
-    # keep them in executor memory (spilling to disk) instead of recomputing the joins.
-    rows = classify.train_test_split(_training_rows(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
-    classes = classify.class_count(rows).first()["classes"]
-    if classes == 0:
-        rows.unpersist()
-        return spark.createDataFrame([], "song_id string, label double, prediction double")
-    train = rows.filter(F.col("split") == "train").select("label", "features")
-    model = classify.train_artist_classifier(train, classes)
-    test = rows.filter(F.col("split") == "test").select("song_id", "label", "features")
-    scored = classify.predict_artists(model, test).select("song_id", "label", "prediction")
-    saved = write_and_reload(scored, f"{run_dir(spark, 'artist_predictions')}/predictions")
-    rows.unpersist()
-    return saved
-
-
 def predict_artists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predicted artist label of every test song."""
-    return _predictions(spark, data_dir)
+    """Predicted artist label of every test song, by the saved model."""
+    rows, run = _trained(spark, data_dir)
+    test = classify.train_test_split(rows).filter(F.col("split") == "test").select("song_id", "label", "features")
+    if run.model_path is None:
+        return test.select("song_id", "label", F.lit(None).cast("double").alias("prediction"))
+    model = MultilayerPerceptronClassificationModel.load(run.model_path)
+    return classify.predict_artists(model, test).select("song_id", "label", "prediction")
 
 
 def classification_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-label and overall accuracy on the test part."""
-    return classify.classification_accuracy(_predictions(spark, data_dir))
+    return classify.classification_accuracy(predict_artists(spark, data_dir))
 
 
 # The catalogue job -------------------------------------------------------------------------

@@ -181,25 +181,20 @@ def _floor_to(c: str, unit_us: int) -> Column:
     return F.timestamp_add("MICROSECOND", floored, F.expr(_EPOCH))
 
 
-def greatest_before(rows: DataFrame, order_col: str, value_col: str) -> DataFrame:
-    """Adds ``__before``: the greatest ``value_col`` among rows with a strictly smaller ``order_col``.
+def greatest_before(per_time: DataFrame, floor: int | None) -> DataFrame:
+    """Adds ``before`` to rows (loaded_us, high), one per load time: the greatest ``high`` of
+    strictly smaller load times, ``floor`` included.
 
-    Two levels keep every window small: a running maximum over per-minute maxima
-    (one row per minute of ``order_col``), and inside each minute a range window
-    over the rows of that minute only.
+    A running maximum over minutes comes first, then one over the load times of each minute,
+    so no window grows with the number of records that land together.
     """
-    minute = rows.withColumn("__minute", F.floor(_micros(order_col) / F.lit(60_000_000)))
-    per_minute = minute.groupBy("__minute").agg(F.max(value_col).alias("__minute_max"))
-    earlier = per_minute.withColumn(
-        "__earlier",
-        F.max("__minute_max").over(Window.orderBy("__minute").rowsBetween(Window.unboundedPreceding, -1)),
-    ).select("__minute", "__earlier")
-    within = Window.partitionBy("__minute").orderBy(_micros(order_col)).rangeBetween(Window.unboundedPreceding, -1)
-    return (
-        minute.withColumn("__within", F.max(value_col).over(within))
-        .join(earlier, "__minute")
-        .withColumn("__before", F.greatest("__within", "__earlier"))
-        .drop("__minute", "__within", "__earlier")
+    minute = per_time.withColumn("minute", F.floor(F.col("loaded_us") / 60_000_000))
+    earlier = Window.orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
+    minutes = minute.groupBy("minute").agg(F.max("high").alias("top"))
+    minutes = minutes.select("minute", F.max("top").over(earlier).alias("earlier"))
+    within = Window.partitionBy("minute").orderBy("loaded_us").rowsBetween(Window.unboundedPreceding, -1)
+    return minute.withColumn("within", F.max("high").over(within)).join(minutes, "minute").select(
+        "loaded_us", "high", F.greatest("within", "earlier", F.lit(floor).cast("bigint")).alias("before")
     )
 
 
@@ -210,7 +205,8 @@ HOURLY_STATE_SCHEMA = T.StructType(
         T.StructField("rows", T.LongType()),
     ]
 )
-HIGH_MARK_SCHEMA = T.StructType([T.StructField("analyzed_us", T.LongType())])
+#: The last load time seen, and the greatest analysis time at it and before it.
+HIGH_MARK_SCHEMA = T.StructType([T.StructField(name, T.LongType()) for name in ("loaded_us", "high", "before")])
 LATE_SCHEMA = T.StructType(
     [
         T.StructField("song_id", T.StringType()),
@@ -223,24 +219,17 @@ LATE_SCHEMA = T.StructType(
 _HOUR_US = 3_600_000_000
 
 
-def classify_lateness(rows: DataFrame, earlier_high_us: int | None, allowed_hours: float = 2.0) -> DataFrame:
-    """Adds ``late``: analyzed_at more than ``allowed_hours`` before the greatest analyzed_at
-    of earlier-loaded rows (within ``rows`` and, if given, the previous high mark in
-    microseconds). Times are compared as microsecond counts, free of time zones."""
-    with_us = rows.withColumn("__analyzed_us", _micros("analyzed_at"))
-    marked = greatest_before(with_us, "loaded_at", "__analyzed_us")
-    high = F.col("__before")
-    if earlier_high_us is not None:
-        high = F.greatest(high, F.lit(earlier_high_us).cast("bigint"))
-    allowed = int(allowed_hours * _HOUR_US)
-    late = F.coalesce(F.col("__analyzed_us") < high - F.lit(allowed), F.lit(False))
-    return marked.withColumn("late", late).drop("__before")
-
-
 class HourlyAnalysisCounts:
-    """foreachBatch handler: drop late analysis rows, count kept rows per analysis hour."""
+    """foreachBatch handler: drop late analysis rows, count kept rows per analysis hour.
 
-    def __init__(self, spark: SparkSession, root: str):
+    A row is late if it was analysed more than ``allowed_hours`` before the greatest analysis
+    time of all rows loaded strictly earlier. The high mark keeps that value both at and
+    before the last load time, so a load time may be split over batches. The counts are
+    written last: a batch without them is done again, and finds its other writes in place.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, allowed_hours: float = 2.0):
+        self.allowed_us = int(allowed_hours * _HOUR_US)
         self.counts = SnapshotTable(spark, f"{root}/hour_song_rows", HOURLY_STATE_SCHEMA)
         self.high_mark = SnapshotTable(spark, f"{root}/high_mark", HIGH_MARK_SCHEMA)
         self.late = SnapshotTable(spark, f"{root}/late_rows", LATE_SCHEMA)
@@ -250,22 +239,28 @@ class HourlyAnalysisCounts:
         previous = self.counts.latest_version()
         if previous is not None and previous >= version:
             return
-        rows = batch.filter(~is_blank("song_id")).select("song_id", "analyzed_at", "loaded_at")
+        rows = batch.filter(~is_blank("song_id")).select(
+            "song_id", "analyzed_at", "loaded_at",
+            _micros("analyzed_at").alias("analyzed_us"), _micros("loaded_at").alias("loaded_us"),
+        ).persist(StorageLevel.MEMORY_AND_DISK)
         mark = self.high_mark.read(previous) if previous is not None else None
-        earlier = mark.first()["analyzed_us"] if mark is not None else None
-        classified = classify_lateness(rows, earlier).persist(StorageLevel.MEMORY_AND_DISK)
-        self.late.write(classified.filter("late").select("song_id", "analyzed_at", "loaded_at"), version)
-        kept = classified.filter(~F.col("late")).groupBy(
+        last = mark.first() if mark is not None else None
+        per_time = rows.groupBy("loaded_us").agg(F.max("analyzed_us").alias("high"))
+        if last is not None:
+            per_time = per_time.unionByName(mark.select("loaded_us", "high"))
+            per_time = per_time.groupBy("loaded_us").agg(F.max("high").alias("high"))
+        marked = greatest_before(per_time, last["before"] if last is not None else None)
+        late = F.coalesce(F.col("analyzed_us") < F.col("before") - self.allowed_us, F.lit(False))
+        judged = rows.join(marked.select("loaded_us", "before"), "loaded_us").withColumn("late", late)
+        self.late.write(judged.filter("late"), version)
+        self.high_mark.write(marked.orderBy(F.col("loaded_us").desc()).limit(1), version)
+        kept = judged.filter("not late").groupBy(
             _floor_to("analyzed_at", _HOUR_US).alias("window_start"), "song_id"
         ).agg(F.count(F.lit(1)).alias("rows"))
         before = self.counts.read(previous) if previous is not None else None
         merged = kept if before is None else before.unionByName(kept)
         self.counts.write(merged.groupBy("window_start", "song_id").agg(F.sum("rows").alias("rows")), version)
-        batch_high = classified.agg(F.max("__analyzed_us")).first()[0]
-        marks = [t for t in (earlier, batch_high) if t is not None]
-        high = max(marks) if marks else None
-        self.high_mark.write(classified.sparkSession.createDataFrame([(high,)], HIGH_MARK_SCHEMA), version)
-        classified.unpersist()
+        rows.unpersist()
 
     def result(self) -> DataFrame:
         return hourly_view(self.counts.read_or_empty())

@@ -27,11 +27,12 @@ def landing_stream(
     schema,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Streaming DataFrame over the Parquet files in ``folder`` whose names match ``pattern``."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    """Streaming DataFrame over the Parquet tables in ``folder`` whose names match ``pattern``;
+    a table is one file or a folder of part files."""
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{pattern}")
 
 
 def analysis_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:

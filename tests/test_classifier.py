@@ -90,3 +90,19 @@ def test_train_query_shape(spark, data_root, folder):
     total = queries.training_set(spark, f"{data_root}/{folder}").count()
     assert row.train_rows + row.test_rows == total
     assert row.accuracy is None if row.test_rows == 0 else 0.0 <= row.accuracy <= 1.0
+
+
+def test_one_model_whatever_the_partitions(spark, data_root):
+    data_dir, before = f"{data_root}/sf0.01", spark.conf.get("spark.sql.shuffle.partitions")
+    trained = queries.train_artist_classifier(spark, data_dir).first().accuracy
+    spark.conf.set("spark.sql.shuffle.partitions", "13")
+    try:
+        report = {r.label: r for r in queries.classification_accuracy(spark, data_dir).collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert report[None].accuracy == trained
+
+
+def test_accuracy_of_no_rows_is_one_total(spark):
+    none = spark.createDataFrame([], "song_id string, label double, prediction double")
+    assert [tuple(r) for r in classify.classification_accuracy(none).collect()] == [(None, 0, 0, None)]

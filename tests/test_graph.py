@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from cadence.operators import similarity
+from cadence.operators.components import connected_components
 from cadence.plans.inputs import latest_metadata_table
 
 
@@ -97,3 +98,16 @@ def test_components_match_brute_force_on_catalogue(spark, data_root):
     }
     want = _brute_components([p for p in pairs if p[0] != p[1]], {x for p in pairs for x in p})
     assert got == want
+
+
+def test_long_chain_is_one_component(spark):
+    ids = [f"{(i * 7919) % 5003:05d}" for i in range(5003)]
+    links = spark.createDataFrame(list(zip(ids, ids[1:])), "a string, b string")
+    got = connected_components(links).collect()
+    assert len(got) == 5003 and {r.component for r in got} == {"00000"}
+
+
+def test_hub_and_missing_ends(spark):
+    rows = [("m", f"x{i:04d}") for i in range(2000)] + [("p", "q"), ("q", "p"), ("r", "r"), (None, "q")]
+    got = {r.id: r.component for r in connected_components(spark.createDataFrame(rows, "a string, b string")).collect()}
+    assert got == {"m": "m", **{f"x{i:04d}": "m" for i in range(2000)}, "p": "p", "q": "p"}

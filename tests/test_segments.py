@@ -192,3 +192,9 @@ def test_overlap_resample_sums_to_overlap_average(spark, odd_latest):
     for slot, (w, s) in totals.items():
         assert average[slot].segments == w
         assert [x / w for x in s] == pytest.approx([average[slot][c] for c in segments.CHANNELS])
+
+
+def test_a_list_that_ends_in_a_line_break_is_not_numbers(spark):
+    row = {c: "1 2" for c in segments.VECTOR_LISTS} | {c: " ".join(["1"] * 24) for c in segments.MATRIX_LISTS}
+    rows = [{"song_id": "good", **row}, {"song_id": "bad", **row, "segments_start": "1 2\n"}]
+    assert {r.song_id: r.valid for r in segments.parse_segments(spark.createDataFrame(rows)).collect()} == {"good": True, "bad": False}

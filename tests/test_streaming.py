@@ -151,3 +151,41 @@ def test_streaming_answers_equal_batch_answers(spark, landing):
     query.awaitTermination()
     expected = rows_of(catalog_answers(*catalogue(spark, landing["source"])))
     assert_same_rows(rows_of(sink.answers.read()), expected)
+
+
+def test_a_table_may_be_a_folder_of_part_files(spark, data_root):
+    table = spark.read.schema(ANALYSIS_SCHEMA).parquet(f"{data_root}/odd/song_analysis.parquet")
+    root = tempfile.mkdtemp(prefix="cadence-folders-")
+    table.repartition(3).write.parquet(f"{root}/landing/song_analysis.parquet")
+    query, sink = aggregates.start_hourly_analysis_counts(spark, f"{root}/landing", f"{root}/state", f"{root}/progress")
+    query.awaitTermination()
+    expected = duckdb_rows(duckdb_sql.STREAMING_HOURLY_ANALYSIS_COUNTS_SQL, f"{data_root}/odd")
+    assert_same_rows(rows_of(sink.result()), expected)
+
+
+def test_hourly_counts_with_a_split_load_time_and_a_stop_between_writes(spark, monkeypatch):
+    # Two rows landed at 12:00: the second was analysed four hours before the first.
+    rows = [("a", "08:00", "09:00"), ("b", "12:00", "12:00"), ("c", "08:10", "12:00"), ("d", "08:20", "13:00")]
+    batches = [
+        spark.createDataFrame(part, "song_id string, a string, l string").selectExpr(
+            "song_id", "cast('2024-05-01 ' || a as timestamp_ntz) analyzed_at", "cast('2024-05-01 ' || l as timestamp_ntz) loaded_at"
+        )
+        for part in (rows[:2], rows[2:])
+    ]
+    root = tempfile.mkdtemp(prefix="cadence-hours-")
+    sink = aggregates.HourlyAnalysisCounts(spark, root)
+    sink(batches[0], 0)
+    write = SnapshotTable.write
+    for stopped_at in (sink.late, sink.high_mark, sink.counts):
+        def stop(self, df, version, stopped_at=stopped_at):
+            if self is stopped_at:
+                raise InterruptedError
+            return write(self, df, version)
+
+        monkeypatch.setattr(SnapshotTable, "write", stop)
+        with pytest.raises(InterruptedError):
+            sink(batches[1], 1)
+    monkeypatch.setattr(SnapshotTable, "write", write)
+    sink(batches[1], 1)
+    assert [(r.window_start.hour, r.rows) for r in sink.result().orderBy("window_start").collect()] == [(8, 2), (12, 1)]
+    assert [r.song_id for r in sink.late.read_all().collect()] == ["d"]
