@@ -124,12 +124,12 @@ def learn_grammar(
     # Never more than ``sample`` rows of two numbers.
     read = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").persist()
 
-    def toxic_stems(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for text in batch["text"]:
-                yield pd.DataFrame({"stem": sorted(_stems_of(text)) or [""], "family": _family(text)})
+    def toxic_stems(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for text in (t.as_py() for batch in batches for t in batch.column("text")):
+            stems = sorted(_stems_of(text)) or [""]
+            yield pa.record_batch([pa.array(stems), pa.array([_family(text)] * len(stems), pa.int64())], ["stem", "family"])
 
-    toxic = read.filter("label = 1").select("text").mapInPandas(toxic_stems, "stem string, family long").distinct()
+    toxic = read.filter("label = 1").select("text").mapInArrow(toxic_stems, "stem string, family long").distinct()
     counts = {r["label"]: r["count"] for r in read.groupBy("label").count().collect()}
     clean_n, families = counts.get(0, 0), toxic.select("family").distinct().count()
     log_odds = float(np.log((counts.get(1, 0) + 0.5) / (clean_n + 0.5)))
@@ -137,11 +137,12 @@ def learn_grammar(
     # At most as many stems as fit in the toxic sample ``least_share`` times.
     seen = {r["stem"]: r["n"] for r in frequent.filter(F.col("n") >= max(3, least_share * families)).collect()}
 
-    def clean_stems(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def clean_stems(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pd.DataFrame({"stem": [s for text in batch["text"] for s in _stems_of(text) if s in seen]})
+            stems = [s for text in batch.column("text") for s in _stems_of(text.as_py()) if s in seen]
+            yield pa.record_batch([pa.array(stems, pa.string())], ["stem"])
 
-    clean = read.filter("label = 0").select("text").mapInPandas(clean_stems, "stem string").groupBy("stem").count()
+    clean = read.filter("label = 0").select("text").mapInArrow(clean_stems, "stem string").groupBy("stem").count()
     in_clean = {r["stem"]: r["count"] for r in clean.collect()}
     weights = {
         stem: float(np.log((n + 0.5) / (families + 1) * (clean_n + 1) / (in_clean.get(stem, 0) + 0.5)))
