@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cadence.operators import artists, hits, similarity, songs
+from cadence.operators.segments import CHANNELS
 
 ANSWER_COLUMNS = ["task", "rank", "item_id", "item_name", "value"]
 PROFILE_MEASURES = [
@@ -35,6 +36,12 @@ TASK_HEADINGS = {
     "shortest": "Task 5. Shortest songs",
     "median": "Task 5. Songs of median length",
     "dance_energy": "Task 6. Most energetic and danceable songs",
+    "average_song:start": "Task 7. Segment starts of the average song (seconds)",
+    "average_song:pitch": "Task 7. Pitches of the average song, C to B",
+    "average_song:timbre": "Task 7. Timbres of the average song",
+    "average_song:loudness_max": "Task 7. Loudness maxima of the average song (dB)",
+    "average_song:loudness_max_time": "Task 7. Times of the loudness maxima of the average song (seconds)",
+    "average_song:loudness_start": "Task 7. Start loudness of the average song (dB)",
     "generic_unique": "Task 8. Most generic and most unique artist",
     "hit_terms": "Task 9. Commonest artist terms of the hottest songs",
     "hit_profile": "Task 9. Profile of a hit song",
@@ -88,6 +95,29 @@ def catalog_answers(m: DataFrame, a: DataFrame, threshold: float = 0.95) -> Data
     return result
 
 
+def average_song_answers(average: DataFrame) -> DataFrame:
+    """The average song as answers: one row for each slot and channel, slots first."""
+    channels = F.array(*[F.struct(F.lit(i).alias("place"), F.lit(c).alias("channel"), F.col(c).alias("value"))
+                         for i, c in enumerate(CHANNELS)])
+    rows = average.select("slot", F.explode(channels).alias("at")).select(
+        (F.col("slot") * len(CHANNELS) + F.col("at.place")).alias("rank"), "at.channel", "at.value"
+    )
+    return _answers("average_song", rows, "rank", "channel", None, "value")
+
+
+def _average_song_lines(answers: DataFrame) -> DataFrame:
+    """A line for each slot in each section of the average song, its channels in order."""
+    kind = F.regexp_replace("item_id", r"_[0-9]+$", "")
+    text = F.coalesce(_two(F.col("value")), F.lit("none"))
+    return (
+        answers.filter("task = 'average_song'")
+        .groupBy(F.concat(F.lit("average_song:"), kind).alias("task"), F.floor(F.col("rank") / len(CHANNELS)).alias("slot"))
+        .agg(F.sort_array(F.collect_list(F.struct("rank", text.alias("text")))).alias("values"))
+        .select("task", (F.col("slot") + 1).alias("line_no"),
+                F.concat((F.col("slot") + 1).cast("string"), F.lit(". "), F.array_join("values.text", " ")).alias("line"))
+    )
+
+
 def _two(c: Column) -> Column:
     return F.format_number(c, 2)
 
@@ -123,11 +153,12 @@ def _describe(task: Column) -> Column:
 def report_lines(answers: DataFrame) -> DataFrame:
     """The answers as report lines ``(section, line_no, line)``: a heading then one sentence per answer.
 
-    The report holds at most a few dozen lines (every section is a bounded top-k list).
+    Every section is a bounded top-k list, or has a line for each slot of the average song.
     """
     order = {task: i for i, task in enumerate(TASK_HEADINGS)}
     section = F.create_map(*[x for t, i in order.items() for x in (F.lit(t), F.lit(i))])
-    body = answers.select(
+    averages = _average_song_lines(answers).select(section[F.col("task")].alias("section"), "line_no", "line")
+    body = answers.filter("task != 'average_song'").select(
         section[F.col("task")].alias("section"),
         (F.col("rank") + 1).alias("line_no"),
         _describe(F.col("task")).alias("line"),
@@ -137,7 +168,8 @@ def report_lines(answers: DataFrame) -> DataFrame:
         [(i, 0, heading) for i, heading in enumerate(TASK_HEADINGS.values())],
         "section int, line_no bigint, line string",
     )
-    return headings.unionByName(body.select("section", F.col("line_no").cast("bigint"), "line"))
+    lines = body.unionByName(averages).select("section", F.col("line_no").cast("bigint"), "line")
+    return headings.unionByName(lines)
 
 
 def write_report(lines: DataFrame, path: str) -> None:

@@ -23,8 +23,9 @@ from cadence.operators.cleaning import (
 )
 from cadence.operators.joins import fade_columns
 from cadence.operators.latest import ANALYSIS_ORDER, METADATA_ORDER, merge_latest
-from cadence.plans.catalog import catalog_answers, report_lines, write_report
-from cadence.schemas import ANALYSIS_SCHEMA, METADATA_SCHEMA
+from cadence.plans.catalog import average_song_answers, catalog_answers, report_lines, write_report
+from cadence.schemas import ANALYSIS_SCHEMA, FEATURES_RAW_COLUMNS, METADATA_SCHEMA
+from cadence.sources.csv import read_analysis_csv, read_metadata_csv, read_named_csv
 from cadence.sources.libsvm import read_libsvm, write_libsvm
 from cadence.sources.storage import SnapshotTable, write_and_reload
 
@@ -113,20 +114,44 @@ class CatalogRun:
     report: DataFrame
 
 
-def run_catalog_job(m: DataFrame, a: DataFrame, run_folder: str) -> CatalogRun:
+def run_catalog_job(m: DataFrame, a: DataFrame, run_folder: str, with_average_song: bool = False) -> CatalogRun:
     """Reduce once, answer every task, write the answer table and the text report.
 
+    ``with_average_song`` adds task 7, for which ``a`` must hold the segment lists.
+
     M and A are materialised in ``run_folder`` first, so the eleven answers read two
     small reduced tables instead of re-reading and re-reducing the raw input.
     """
     m_saved = write_and_reload(m, f"{run_folder}/latest_metadata")
     a_saved = write_and_reload(a, f"{run_folder}/latest_analysis")
-    answers = write_and_reload(catalog_answers(m_saved, a_saved), f"{run_folder}/answers")
+    answers = catalog_answers(m_saved, a_saved)
+    if with_average_song:
+        average = segments.average_song(segments.valid_segments(segments.parse_segments(a_saved)))
+        answers = answers.unionByName(average_song_answers(average))
+    answers = write_and_reload(answers, f"{run_folder}/answers")
     lines = report_lines(answers)
     write_report(lines, f"{run_folder}/report")
     return CatalogRun(answers=answers, report=lines)
 
 
+def answer_from_csv(spark: SparkSession, metadata_path: str, analysis_path: str, run_folder: str) -> CatalogRun:
+    """Answer tasks 1-9 from the positional CSV exports in two folders, subfolders included."""
+    m = clean_metadata(read_metadata_csv(spark, metadata_path), dedupe=True)
+    a = clean_analysis(read_analysis_csv(spark, analysis_path), dedupe=True)
+    return run_catalog_job(m, a, run_folder, with_average_song=True)
+
+
+def training_file_from_csv(spark: SparkSession, songs_path: str, artists_path: str, path: str) -> DataFrame:
+    """Write the classifier's LibSVM file from CSV exports with a header; return the rows read back.
+
+    Songs need their id and features, artists artist_id, artist_name and song_id; rows that
+    lack one of them are dropped.
+    """
+    features = clean_features(read_named_csv(spark, songs_path, [name for name, _ in FEATURES_RAW_COLUMNS]))
+    artists = read_named_csv(spark, artists_path, ["artist_id", "artist_name", "song_id"]).na.drop()
+    return export_training_set(classify.training_set(features, artists), path)
+
+
 def export_training_set(labelled: DataFrame, path: str) -> DataFrame:
     """Write (label, features) as LibSVM text and the class count beside it; return the rows read back."""
     spark = labelled.sparkSession

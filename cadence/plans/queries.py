@@ -471,8 +471,9 @@ def catalog_answers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def catalog_report_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The English text report of the catalogue answers, as (section, line_no, line)."""
-    run = jobs.run_catalog_job(*catalogue(spark, data_dir), run_dir(spark, "catalog"))
+    """The English text report of all tasks, the average song included, as (section, line_no, line)."""
+    a = latest_analysis_table(spark, data_dir, with_segments=True)
+    run = jobs.run_catalog_job(latest_metadata_table(spark, data_dir), a, run_dir(spark, "catalog"), with_average_song=True)
     return run.report
 
 

@@ -63,6 +63,7 @@ def _positional(spark: SparkSession, path: str, fields: int) -> DataFrame:
         spark.read.schema(schema)
         .option("escape", '"')
         .option("mode", "PERMISSIVE")
+        .option("multiLine", "true")
         .option("recursiveFileLookup", "true")
         .csv(path)
     )
@@ -112,6 +113,7 @@ def read_named_csv(spark: SparkSession, path: str, columns: list[str]) -> DataFr
     df = (
         spark.read.option("header", "true")
         .option("escape", '"')
+        .option("multiLine", "true")
         .option("pathGlobFilter", "*.csv")
         .option("inferSchema", "false")
         .csv(path)
@@ -130,13 +132,16 @@ def write_metadata_csv(df: DataFrame, path: str) -> None:
 
 
 def _write_positional(df: DataFrame, path: str, positions: dict[int, str], fields: int) -> None:
+    """One CSV line for each row, below a header line that names the used positions."""
     cols = [
         F.col(positions[i]).cast("string").alias(f"_{i}") if i in positions else F.lit(None).cast("string").alias(f"_{i}")
         for i in range(fields)
     ]
     (
         df.select(cols)
-        .write.option("escape", '"')
+        .toDF(*[positions.get(i, f"unused_{i}") for i in range(fields)])
+        .write.option("header", "true")
+        .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
         .mode("errorifexists")
