@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cadence.sources.storage import run_dir, write_and_reload
+
 #: Neighbouring ids that are put in order together.
 BLOCK = 2048
 
@@ -53,11 +55,11 @@ def containment(a: Column, b: Column) -> Column:
     return F.size(F.array_intersect(a, b)) / F.size(a)
 
 
-def with_next(docs: DataFrame, columns: list[str]) -> DataFrame:
-    """Add ``next_<column>`` of the row with the next greater doc_id (after the last: the first).
+def in_blocks(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` (doc_id, text) dealt to blocks of neighbouring ids, for ``following``.
 
-    Ids are ordered within blocks; the first row of each block is also sent to the block
-    before, where it follows the last row. Rows that share an id follow their texts.
+    The first row of each block is also sent to the block before, where it follows the last
+    row; that of the first block goes to the last one.
     """
     keyed = docs.withColumn("__key", F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63))))
     keyed = keyed.withColumn("__block", F.floor(F.col("__key") / BLOCK))
@@ -65,9 +67,18 @@ def with_next(docs: DataFrame, columns: list[str]) -> DataFrame:
     before = F.coalesce(
         F.lag("__block").over(Window.partitionBy().orderBy("__block")), F.max("__block").over(Window.partitionBy())
     )
-    firsts = blocks.select("__key", before.alias("__before"))
+    # Once written, its size is known: while it is small, no text is moved to find the first rows.
+    firsts = write_and_reload(blocks.select("__key", before.alias("__before")), f"{run_dir(docs.sparkSession, 'blocks')}/firsts")
     repeated = keyed.join(firsts, "__key").withColumn("__block", F.col("__before")).drop("__before")
     rows = keyed.withColumn("__end", F.lit(0)).unionByName(repeated.withColumn("__end", F.lit(1)))
+    return rows.repartition("__block")
+
+
+def following(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """Add ``next_<column>`` of the row with the next greater doc_id (after the last: the first).
+
+    ``rows`` come from ``in_blocks``; those that share an id follow their texts.
+    """
     order = Window.partitionBy("__block").orderBy("__end", "__key", "text")
     rows = rows.select("*", *[F.lead(c).over(order).alias(f"next_{c}") for c in columns])
     return rows.filter("__end = 0").drop("__key", "__block", "__end")
@@ -82,7 +93,7 @@ def edited_likeness(docs: DataFrame) -> DataFrame:
     text's runs that the edited one has (kept_share). NULL texts count as empty.
     """
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    texts = with_next(texts.withColumn("sketch", sketch(F.col("text"))), ["text", "sketch"])
+    texts = following(in_blocks(texts).withColumn("sketch", sketch(F.col("text"))), ["text", "sketch"])
     n = F.length("text")
     quarter = F.floor(n / 4).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), n - quarter), F.substring("next_text", F.lit(1), quarter))
