@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadence.llm.tokens import TextEncoder, slices
+from cadence.sources.storage import run_dir, write_and_reload
 
 #: Neighbouring lengths summed together before the sums over all lengths.
 BLOCK = 1024
@@ -41,8 +42,10 @@ def context_limits(histogram: DataFrame) -> DataFrame:
     ``kept_tokens`` if every document is cut there, and ``quantile``, the share of documents
     that fit. A limit between two lengths keeps what the lower one keeps plus the
     difference times its ``longer_documents``. Lengths are summed by blocks first, so no
-    task holds more than the blocks of the longest document.
+    task holds more than the blocks of the longest document. The histogram is written to the
+    run folder first, as it is read twice.
     """
+    histogram = write_and_reload(histogram, f"{run_dir(histogram.sparkSession, 'token-counts')}/histogram")
     block = F.floor(F.col("n_tokens") / BLOCK)
     tokens = F.col("n_tokens") * F.col("documents")
     blocks = histogram.groupBy(block.alias("block")).agg(
