@@ -12,6 +12,7 @@ from cadence.functions.text import (
     is_blank,
     is_bytes_literal,
     is_decimal,
+    readable_text,
     space_tokens,
     strip_control,
     trimmed_or_null,
@@ -28,6 +29,7 @@ __all__ = [
     "is_finite",
     "parse_finite_double",
     "parse_whole_int",
+    "readable_text",
     "space_tokens",
     "strip_control",
     "trimmed_or_null",

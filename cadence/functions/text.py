@@ -15,6 +15,9 @@ _EDGE_CONTROL = r"^[\x00-\x20]+|[\x00-\x20]+$"
 # A finite decimal number: optional sign, digits, optional fraction, optional exponent.
 DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
+# Inside a bytes literal: one escape, a run of plain text, or a backslash that escapes nothing.
+_ESCAPED_PIECE = r"""\\x[0-9a-fA-F]{2}|\\[\\'"nrt]|[^\\]+|\\"""
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -60,6 +63,29 @@ def unwrap_bytes_literal(c: Column | str) -> Column:
     return F.when(is_blank(unwrapped), F.lit(None).cast("string")).otherwise(unwrapped)
 
 
+def readable_text(c: Column | str) -> Column:
+    """The text that a bytes literal stands for, decoded as UTF-8; invalid bytes become U+FFFD.
+
+    ``\\xNN`` is one byte, ``\\\\ \\' \\" \\n \\r \\t`` are the usual characters, all else stands for
+    itself. Other values are unchanged; a blank result becomes NULL.
+    """
+    col = _col(c)
+    inner = F.substring(col, F.lit(3), F.length(col) - F.lit(3))
+
+    def as_hex(piece: Column) -> Column:
+        code = F.substring(piece, 2, 1)
+        escaped = F.when(code == "n", "0A").when(code == "r", "0D").when(code == "t", "09").otherwise(F.hex(code))
+        return (
+            F.when(~piece.startswith("\\") | (F.length(piece) == 1), F.hex(piece))
+            .when(code == "x", F.substring(piece, 3, 2))
+            .otherwise(escaped)
+        )
+
+    pieces = F.regexp_extract_all(inner, F.lit(_ESCAPED_PIECE), F.lit(0))
+    decoded = F.make_valid_utf8(F.unhex(F.array_join(F.transform(pieces, as_hex), "")).cast("string"))
+    return blank_to_null(F.when(is_bytes_literal(col), decoded).otherwise(col))
+
+
 def space_tokens(c: Column | str) -> Column:
     """Split on U+0020 and drop empty tokens; order, repeats and case are kept, NULL stays NULL."""
     return F.array_remove(F.split(_col(c), " "), "")

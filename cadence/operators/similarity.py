@@ -12,7 +12,7 @@ from __future__ import annotations
 from itertools import count
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadence.operators.components import connected_components
@@ -213,3 +213,34 @@ def artist_two_hop_reach(edges: DataFrame) -> DataFrame:
             F.coalesce("two_hop", F.lit(0).cast("bigint")).alias("two_hop"),
         )
     )
+
+
+def recommended_artists(m: DataFrame, k: int = 10) -> DataFrame:
+    """Per artist up to ``k`` artists that its similar artists name and it does not name itself.
+
+    Best first: most naming similar artists (``shared``), then greatest id. Only artists with
+    songs are recommended. Direct links are summed with the two-hop paths, so leaving out
+    artists already named takes no further join.
+    """
+    links = _links(similar_artist_edges(m))
+    owners = m.filter(F.col("artist_id").isNotNull()).select(F.col("artist_id").alias("dst")).distinct()
+    known = links.join(owners, "dst", "left_semi")
+    onward = known.select(F.col("src").alias("via"), F.col("dst").alias("recommended_id"))
+    paths = (
+        links.select(F.col("src").alias("artist_id"), F.col("dst").alias("via"))
+        .join(onward, "via")
+        .filter(F.col("artist_id") != F.col("recommended_id"))
+        .select("artist_id", "recommended_id", F.lit(1).alias("path"), F.lit(0).alias("direct"))
+    )
+    direct = known.select(
+        F.col("src").alias("artist_id"), F.col("dst").alias("recommended_id"), F.lit(0).alias("path"), F.lit(1).alias("direct")
+    )
+    candidates = (
+        paths.unionByName(direct)
+        .groupBy("artist_id", "recommended_id")
+        .agg(F.sum("path").alias("shared"), F.max("direct").alias("direct"))
+        .filter(F.col("direct") == 0)
+    )
+    best = Window.partitionBy("artist_id").orderBy(F.desc("shared"), F.desc("recommended_id"))
+    ranked = candidates.withColumn("rank", F.row_number().over(best) - 1).filter(F.col("rank") < k)
+    return ranked.select("artist_id", "rank", "recommended_id", "shared")

@@ -13,7 +13,20 @@ from pyspark.ml.classification import MultilayerPerceptronClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadence.operators import approx, artists, classify, hits, joins, quality, segments, similarity, songs
+from cadence.operators import (
+    approx,
+    artists,
+    classify,
+    hits,
+    joins,
+    names,
+    neighbours,
+    quality,
+    regression,
+    segments,
+    similarity,
+    songs,
+)
 from cadence.plans import jobs
 from cadence.plans.inputs import (
     catalogue,
@@ -254,6 +267,42 @@ def artist_two_hop_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def recommended_artists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten further artists for the listeners of each artist."""
+    return similarity.recommended_artists(latest_metadata_table(spark, data_dir))
+
+
+# Readable names, history, search and recordings ----------------------------------------------
+
+
+def readable_song_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each song's artist name and title as text that people can read."""
+    return names.readable_song_names(raw_metadata(spark, data_dir))
+
+
+def song_metadata_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every past state of each song's artist and title, with validity times."""
+    history = names.song_metadata_history(raw_metadata(spark, data_dir))
+    return write_and_reload(history, f"{run_dir(spark, 'song-history')}/history")
+
+
+def song_search_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the word index of titles and artist names, in word order so that a search reads few files."""
+    index = names.song_search_index(readable_song_names(spark, data_dir))
+    ordered = index.repartitionByRange("word", "song_id").sortWithinPartitions("word", "song_id")
+    return write_and_reload(ordered, f"{run_dir(spark, 'song-search')}/index")
+
+
+def duplicate_recordings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recordings that are catalogued under several song ids."""
+    return names.duplicate_recordings(readable_song_names(spark, data_dir), latest_analysis_table(spark, data_dir))
+
+
+def hotness_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How tempo, loudness, length and the other features move a song's hotness."""
+    return regression.hotness_regression(latest_analysis_table(spark, data_dir))
+
+
 # Segment data and the average song (task 7) -------------------------------------------------
 
 
@@ -300,6 +349,12 @@ def song_segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.song_segment_summary(_valid_segments(spark, data_dir))
 
 
+def similar_songs_by_timbre(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten songs that sound most like each song, by average timbre."""
+    near = neighbours.nearest_neighbours(song_segment_summary(spark, data_dir), "song_id", "mean_timbre")
+    return near.select(F.col("id").alias("song_id"), "rank", F.col("neighbour").alias("similar_song_id"), "distance")
+
+
 def segment_channel_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per segment channel: minimum, maximum and mean over all valid segments."""
     return segments.segment_channel_ranges(_valid_segments(spark, data_dir))
