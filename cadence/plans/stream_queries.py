@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cadence.schemas import ANALYSIS_SCHEMA, METADATA_SCHEMA
 from cadence.sources.storage import SnapshotTable, run_dir
-from cadence.streaming import aggregates, ingest
+from cadence.streaming import aggregates, ingest, overdue
 
 
 def stream_ingest_song_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,3 +72,11 @@ def streaming_catalog_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     query, sink = aggregates.start_catalog_answers(spark, data_dir, root, f"{root}/checkpoint")
     query.awaitTermination()
     return sink.answers.read_or_empty()
+
+
+def streaming_overdue_analyses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One warning per song without an analysis 30 days after its metadata first arrived."""
+    root = run_dir(spark, "streaming_overdue_analyses")
+    query, sink = overdue.start_overdue_analyses(spark, data_dir, root, f"{root}/checkpoint")
+    query.awaitTermination()
+    return sink.warnings.read_all()

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+from datetime import timedelta
 
 import pyarrow.parquet as pq
 import pytest
@@ -15,7 +16,7 @@ from cadence.plans.catalog import catalog_answers
 from cadence.plans.inputs import catalogue, latest_analysis_table, latest_metadata_table
 from cadence.schemas import ANALYSIS_SCHEMA, METADATA_SCHEMA
 from cadence.sources.storage import SnapshotTable
-from cadence.streaming import aggregates, ingest
+from cadence.streaming import aggregates, ingest, overdue
 
 
 def _chunks(path: str, parts: int):
@@ -189,3 +190,29 @@ def test_hourly_counts_with_a_split_load_time_and_a_stop_between_writes(spark, m
     sink(batches[1], 1)
     assert [(r.window_start.hour, r.rows) for r in sink.result().orderBy("window_start").collect()] == [(8, 2), (12, 1)]
     assert [r.song_id for r in sink.late.read_all().collect()] == ["d"]
+
+
+@pytest.mark.parametrize("ahead", ["analysis", "metadata"])
+def test_overdue_warnings_do_not_depend_on_the_streams(spark, landing, ahead):
+    """One stream runs ahead of the other, the job stops in between and runs one batch again."""
+    seen, analysed = {}, {}
+    for times, chunks in ((seen, landing["metadata"]), (analysed, landing["analysis"])):
+        for row in (r for c in chunks for r in c.select(["song_id", "loaded_at"]).to_pylist()):
+            if row["song_id"] and row["song_id"].strip():
+                times.setdefault(row["song_id"], row["loaded_at"])
+    now = max(r["loaded_at"] for c in landing["analysis"] for r in c.to_pylist() if r["song_id"] and r["song_id"].strip())
+    month = timedelta(days=30)
+    want = {(s, t, t + month) for s, t in seen.items() if t + month < now and not (s in analysed and analysed[s] <= t + month)}
+    root, folder = tempfile.mkdtemp(prefix="cadence-stream-"), landing["folder"]
+    behind = "metadata" if ahead == "analysis" else "analysis"
+    _land(folder, f"song_{ahead}", landing[ahead], 0, len(landing[ahead]))
+    _land(folder, f"song_{behind}", landing[behind], 0, 2)
+    for last in (2, len(landing[behind])):
+        _land(folder, f"song_{behind}", landing[behind], 2, last)
+        query, sink = overdue.start_overdue_analyses(spark, folder, root, f"{root}/checkpoint", max_files_per_trigger=1)
+        query.awaitTermination()
+    found = [tuple(r) for r in sink.warnings.read_all().collect()]
+    assert want and set(found) == want and len(found) == len(want)
+    empty = spark.createDataFrame([], "song_id string, loaded_at timestamp_ntz, analysed boolean")
+    sink(empty, sink.seen.latest_version() - 1)
+    assert sink.warnings.read_all().count() == len(want)
