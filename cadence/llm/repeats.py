@@ -10,7 +10,7 @@ and the bytes before them tell how far each repeat extends to the left.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -63,16 +63,18 @@ def anchors(data: bytes, length: int, windows: int) -> tuple[np.ndarray, np.ndar
     return place, np.concatenate(hashes)[index]
 
 
-def repeated_around(rows: pd.DataFrame, size: int, length: int) -> pd.DataFrame:
+def repeated_around(rows: pd.DataFrame, size: int, length: int, rank: np.ndarray | None = None) -> pd.DataFrame:
     """Repeats through the anchors of ``rows`` (anchor, before, after), whole anchors only.
 
     ``before`` holds the bytes before the anchor, nearest first, ``after`` those behind its
     ``size`` bytes. Returns (row, left, right): from ``left`` bytes before the anchor's place to
-    ``right`` after it a string of at least ``length`` bytes also occurs at another row.
+    ``right`` after it a string of at least ``length`` bytes also occurs at another row; with
+    ``rank``, at a row of lower rank.
     """
     order = sorted(range(len(rows)), key=list(zip(rows["anchor"], rows["after"])).__getitem__)
     anchor = rows["anchor"].to_numpy()[order]
     before, after = rows["before"].to_numpy()[order], rows["after"].to_numpy()[order]
+    rank = None if rank is None else rank[order]
     common = _common(after) + size
     common[anchor[1:] != anchor[:-1]] = 0
     found = []
@@ -82,7 +84,7 @@ def repeated_around(rows: pd.DataFrame, size: int, length: int) -> pd.DataFrame:
         first = row - 1
         while stack and stack[-1][0] > prefix:
             shared, first = stack.pop()
-            found += _extended_left(before, first, row, shared, length)
+            found += _extended_left(before, first, row, shared, length, rank)
         if prefix and (not stack or stack[-1][0] < prefix):
             stack.append((prefix, first))
     spans = pd.DataFrame(found, columns=["row", "left", "right"]).astype("int64")
@@ -99,18 +101,38 @@ def _common(strings) -> np.ndarray:
     return np.minimum(differs.argmax(axis=1), np.minimum(sizes[1:], sizes[:-1]))
 
 
-def _extended_left(before, first: int, end: int, shared: int, length: int) -> list[tuple[int, int, int]]:
+def _extended_left(before, first: int, end: int, shared: int, length: int, rank=None) -> list[tuple[int, int, int]]:
     """For an interval whose rows share ``shared`` bytes: how far each one's left side is repeated too.
 
     Sorted by their left sides, a row agrees longest with a neighbour; where all neighbours
-    have another byte before it, the repeat ends.
+    have another byte before it, the repeat ends. With ``rank`` only rows of lower rank count.
     """
     members = sorted(range(first, end), key=before.__getitem__)
     agree = _common([before[m] for m in members])
-    left = np.maximum(np.r_[0, agree], np.r_[agree, 0])
+    if rank is None:
+        left = np.maximum(np.r_[0, agree], np.r_[agree, 0])
+    else:
+        ranks, agree = rank[members].tolist(), agree.tolist()
+        back = _agreement_before(ranks[::-1], agree[::-1])[::-1]
+        left = np.maximum(_agreement_before(ranks, agree), back)
     return [(m, n, shared) for m, n in zip(members, left.tolist()) if n + shared >= length]
 
 
+def _agreement_before(ranks: list[int], agree: list[int]) -> list[int]:
+    """How far each row agrees with the nearest row before it of lower rank; -``SEGMENT`` without one.
+
+    ``agree`` holds the agreement of each row with the next.
+    """
+    found, stack = [], []
+    for rank, common in zip(ranks, [0, *agree]):
+        # The stack holds (rank, agreement with the row under it on the stack), ranks ascending.
+        while stack and stack[-1][0] > rank:
+            common = min(common, stack.pop()[1])
+        found.append(common if stack else -SEGMENT)
+        stack.append((rank, common))
+    return found
+
+
 def _places(texts: DataFrame, length: int, windows: int) -> DataFrame:
     """(anchor, context, key, place) of every anchor; ``context`` hashes all strings that can hold it."""
 
@@ -131,7 +153,7 @@ def _places(texts: DataFrame, length: int, windows: int) -> DataFrame:
 
 
 def _surroundings(texts: DataFrame, wanted: DataFrame, length: int, windows: int) -> DataFrame:
-    """Add ``before`` (nearest byte first) and ``after`` to ``wanted`` (anchor, key, place): the
+    """Add ``before`` (nearest byte first) and ``after`` to ``wanted`` (anchor, doc, key, place): the
     bytes beside each anchor that a string through it can reach."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -142,37 +164,43 @@ def _surroundings(texts: DataFrame, wanted: DataFrame, length: int, windows: int
                 at = batch.column("at")[row].as_py()
                 places = [a["place"] for a in at]
                 yield pa.record_batch(
-                    [pa.array([a["anchor"] for a in at]), pa.array([batch.column("key")[row].as_py()] * len(at)), pa.array(places),
+                    [pa.array([a["anchor"] for a in at]), pa.array([a["doc"] for a in at], pa.int64()),
+                     pa.array([batch.column("key")[row].as_py()] * len(at)), pa.array(places),
                      pa.array([data[max(0, p - windows + 1):p][::-1] for p in places], pa.binary()),
                      pa.array([data[p + size:p + length] for p in places], pa.binary())],
-                    ["anchor", "key", "place", "before", "after"],
+                    ["anchor", "doc", "key", "place", "before", "after"],
                 )
 
-    by_text = wanted.groupBy("key").agg(F.collect_list(F.struct("anchor", "place")).alias("at"))
+    by_text = wanted.groupBy("key").agg(F.collect_list(F.struct("anchor", "doc", "place")).alias("at"))
     return texts.select("key", "text").join(by_text, "key").mapInArrow(
-        cut, "anchor long, key long, place long, before binary, after binary"
+        cut, "anchor long, doc long, key long, place long, before binary, after binary"
     )
 
 
-def _sorted_repeats(around: DataFrame, length: int, windows: int) -> DataFrame:
-    """Spans (key, start, end) of the repeats that the suffix array of each anchor shows."""
+def _sorted_repeats(around: DataFrame, length: int, windows: int, ranked: bool) -> DataFrame:
+    """Spans (key, start, end, later) of the repeats that the suffix array of each anchor shows."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         size = length - windows + 1
         for table in whole_groups(batches, ["anchor"]):
             rows = table.to_pandas().drop_duplicates(["anchor", "key", "place"], ignore_index=True)
-            found = repeated_around(rows, size, length)
-            at = rows.iloc[found["row"]].reset_index(drop=True)
-            yield pa.record_batch(
-                [pa.array(at["key"]), pa.array(at["place"] - found["left"]), pa.array(at["place"] + found["right"])],
-                ["key", "start", "end"],
-            )
+            ranks = [None]
+            if ranked:
+                ranks.append(np.argsort(np.lexsort((rows["place"], rows["key"], rows["doc"]))))
+            for rank in ranks:
+                found = repeated_around(rows, size, length, rank)
+                at = rows.iloc[found["row"]].reset_index(drop=True)
+                yield pa.record_batch(
+                    [pa.array(at["key"]), pa.array(at["place"] - found["left"]), pa.array(at["place"] + found["right"]),
+                     pa.array(np.full(len(at), rank is not None))],
+                    ["key", "start", "end", "later"],
+                )
 
     together = around.repartition("anchor").sortWithinPartitions("anchor")
-    return together.mapInArrow(scan, "key long, start long, end long")
+    return together.mapInArrow(scan, "key long, start long, end long, later boolean")
 
 
-def _counted_repeats(around: DataFrame, length: int, windows: int) -> DataFrame:
+def _counted_repeats(around: DataFrame, length: int, windows: int, ranked: bool) -> DataFrame:
     """The same spans for anchors in too many surroundings to sort in one task: every string
     through them is hashed and counted."""
 
@@ -187,29 +215,50 @@ def _counted_repeats(around: DataFrame, length: int, windows: int) -> DataFrame:
                 ]
                 key, start, string = (np.array(c, np.uint64 if i == 2 else np.int64) for i, c in enumerate(zip(*found)))
                 yield pa.record_batch(
-                    [pa.array(np.full(len(key), row["anchor"], np.int64)), pa.array(key), pa.array(start), pa.array(string.view(np.int64))],
-                    ["anchor", "key", "start", "string"],
+                    [pa.array(np.full(len(key), row["anchor"], np.int64)), pa.array([row["doc"]] * len(key), pa.int64()),
+                     pa.array(key), pa.array(start), pa.array(string.view(np.int64))],
+                    ["anchor", "doc", "key", "start", "string"],
                 )
 
-    every = around.mapInArrow(strings, "anchor long, key long, start long, string long").distinct()
-    often = every.groupBy("anchor", "string").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
-    return every.join(often, ["anchor", "string"]).select("key", "start", (F.col("start") + length).alias("end"))
+    every = around.mapInArrow(strings, "anchor long, doc long, key long, start long, string long").distinct()
+    own = F.struct("doc", "key", "start")
+    first = [F.min(own).alias("first")] if ranked else []
+    often = every.groupBy("anchor", "string").agg(F.count(F.lit(1)).alias("n"), *first).filter("n > 1")
+    later = ~own.eqNullSafe(F.col("first")) if ranked else F.lit(False)
+    return every.join(often, ["anchor", "string"]).select(
+        "key", "start", (F.col("start") + length).alias("end"), later.alias("later")
+    )
 
 
-def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
-    """Spans (key, start, end), overlapping, of all ``length``-byte strings of ``texts`` (key, text) that start twice."""
+def repeated_spans(texts: DataFrame, length: int, ranked: bool = False) -> DataFrame:
+    """Spans (key, start, end, later), overlapping, of all ``length``-byte strings of ``texts`` (key, text) that start twice.
+
+    If ``ranked``, ``texts`` also has ``doc``, and spans with ``later`` are added: they hold all
+    strings that also start at a lower (doc, key, place).
+    """
     windows = min(256, length // 2)
     folder = run_dir(texts.sparkSession, "repeats")
     places = write_and_reload(_places(texts, length, windows), f"{folder}/places")
     often = places.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
-    places = write_and_reload(places.join(often, "anchor", "left_semi"), f"{folder}/repeated")
-    contexts = places.groupBy("anchor", "context").agg(
-        F.count(F.lit(1)).alias("n"), F.first("key").alias("key"), F.first("place").alias("place")
-    )
+    places = places.join(often, "anchor", "left_semi")
+    if ranked:
+        places = places.join(texts.select("key", "doc"), "key")
+    places = write_and_reload(places, f"{folder}/repeated")
+    by_context = places.groupBy("anchor", "context")
+    if ranked:
+        contexts = by_context.agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("doc", "key", "place")).alias("first"))
+        contexts = contexts.select("anchor", "context", "n", "first.*")
+    else:
+        contexts = by_context.agg(
+            F.count(F.lit(1)).alias("n"), F.lit(None).cast("long").alias("doc"), F.first("key").alias("key"), F.first("place").alias("place")
+        )
     contexts = write_and_reload(contexts, f"{folder}/contexts")
     # All strings around an anchor whose whole surroundings occur again are repeated.
-    equal = places.join(contexts.filter("n > 1").select("anchor", "context"), ["anchor", "context"]).select(
-        "key", F.greatest(F.col("place") - (windows - 1), F.lit(0)).alias("start"), (F.col("place") + length).alias("end")
+    again = contexts.filter("n > 1").select("anchor", "context", F.struct("key", "place").alias("first"))
+    later = F.struct("key", "place") != F.col("first") if ranked else F.lit(False)
+    equal = places.join(again, ["anchor", "context"]).select(
+        "key", F.greatest(F.col("place") - (windows - 1), F.lit(0)).alias("start"), (F.col("place") + length).alias("end"),
+        later.alias("later"),
     )
     varied = contexts.groupBy("anchor").agg(F.count(F.lit(1)).alias("m")).filter("m > 1")
     varied = write_and_reload(varied, f"{folder}/varied")
@@ -218,12 +267,16 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
     )
     crowded = varied.filter(F.col("m") > SORTED_TOGETHER).select("anchor")
     if not crowded.head(1):
-        return equal.unionByName(_sorted_repeats(around, length, windows))
+        return equal.unionByName(_sorted_repeats(around, length, windows, ranked))
     few, many = around.join(crowded, "anchor", "left_anti"), around.join(crowded, "anchor", "left_semi")
-    return equal.unionByName(_sorted_repeats(few, length, windows)).unionByName(_counted_repeats(many, length, windows))
+    return equal.unionByName(_sorted_repeats(few, length, windows, ranked)).unionByName(
+        _counted_repeats(many, length, windows, ranked)
+    )
 
 
-def remove_repeats(docs: DataFrame, length: int = 400, carry: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, length: int = 400, carry: tuple[str, ...] = ("doc_id",), keep_first: bool = False
+) -> DataFrame:
     """Cut from ``docs`` (doc_id, text) each byte of any ``length``-byte string that starts twice or more.
 
     Texts are UTF-8, NULL is empty, strings never cross documents, and all are judged on the
@@ -231,14 +284,29 @@ def remove_repeats(docs: DataFrame, length: int = 400, carry: tuple[str, ...] =
     ``carry``, n_bytes, starts and ends (of the removed runs, ascending) and kept (the bytes left).
     Shorter texts stay whole, rows that repeat a long text lose all of it, and an empty
     table gives no rows.
+
+    With ``keep_first`` every repeated string stays whole where it occurs first, by the smallest
+    doc_id (a whole number; NULL comes last), then by its start. Only bytes that lie in later
+    occurrences and in no first one go.
     """
     text = F.coalesce("text", F.lit(""))
     texts = docs.select(F.struct(*carry).alias("row"), text.alias("text"), F.xxhash64("doc_id", text).alias("key"))
-    spans = repeated_spans(texts, length).groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    if keep_first:
+        # Rows that are equal in all columns need keys of their own, which hold only once written.
+        doc = F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1))
+        texts = docs.select(
+            F.struct(*carry).alias("row"), text.alias("text"), doc.alias("doc"), F.monotonically_increasing_id().alias("key")
+        )
+        texts = write_and_reload(texts, f"{run_dir(docs.sparkSession, 'repeats')}/texts")
+    span = F.struct("start", "end", "later") if keep_first else F.struct("start", "end")
+    spans = repeated_spans(texts, length, keep_first).groupBy("key").agg(F.collect_set(span).alias("spans"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [_cut(t.as_py().encode(), s.as_py() or []) for t, s in zip(batch.column("text"), batch.column("spans"))]
+            rows = []
+            for text, found in zip(batch.column("text"), batch.column("spans")):
+                data, found = text.as_py().encode(), found.as_py() or []
+                rows.append(_cut(data, _later_only(found, len(data), length) if keep_first else found))
             kinds = (pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary())
             yield pa.record_batch(
                 [batch.column("row"), *(pa.array(column, kind) for column, kind in zip(zip(*rows) if rows else [[]] * 4, kinds))],
@@ -262,3 +330,45 @@ def _cut(data: bytes, spans: list[dict]) -> tuple[int, list[int], list[int], byt
             starts.append(start)
             ends.append(end)
     return len(data), starts, ends, b"".join(data[a:b] for a, b in zip([0, *ends], [*starts, len(data)]))
+
+
+def _later_only(spans: list[dict], size: int, length: int) -> list[dict]:
+    """What ``spans`` (start, end, later) of a text of ``size`` bytes leave to remove if first occurrences stay."""
+
+    def starts(chosen: list[dict]) -> list[tuple[int, int]]:
+        return _merged((s["start"], min(s["end"], size) - length + 1) for s in chosen)
+
+    def covered(ranges: list[tuple[int, int]]) -> list[tuple[int, int]]:
+        return _merged((a, b + length - 1) for a, b in ranges)
+
+    later = starts([s for s in spans if s["later"]])
+    first = _without(starts(spans), later)
+    return [{"start": a, "end": b} for a, b in _without(covered(later), covered(first))]
+
+
+def _merged(ranges: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The union of half-open ``ranges``, ascending and apart."""
+    out: list[tuple[int, int]] = []
+    for start, end in sorted(ranges):
+        if out and start <= out[-1][1]:
+            out[-1] = (out[-1][0], max(out[-1][1], end))
+        else:
+            out.append((start, end))
+    return out
+
+
+def _without(ranges: list[tuple[int, int]], others: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """What is in ``ranges`` but not in ``others``, both ascending and apart."""
+    out, i = [], 0
+    for start, end in ranges:
+        while i < len(others) and others[i][1] <= start:
+            i += 1
+        j = i
+        while j < len(others) and others[j][0] < end:
+            if others[j][0] > start:
+                out.append((start, others[j][0]))
+            start = others[j][1]
+            j += 1
+        if start < end:
+            out.append((start, end))
+    return out

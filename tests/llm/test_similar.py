@@ -77,6 +77,38 @@ def test_repeated_strings_go(spark, no_docs, monkeypatch, together):
     assert repeats.remove_repeats(no_docs, 40).count() == 0
 
 
+def plain_removal_of_later(rows: list[tuple[int | None, bytes]], length: int) -> tuple[list[bytes], set[bytes]]:
+    """What is left if each repeated string stays where it occurs first, and these strings."""
+    places: dict[bytes, list[tuple[int, int]]] = {}
+    for i in sorted(range(len(rows)), key=lambda i: (rows[i][0] is None, rows[i][0] or 0)):
+        for j in range(len(rows[i][1]) - length + 1):
+            places.setdefault(rows[i][1][j:j + length], []).append((i, j))
+    repeated = {string: at for string, at in places.items() if len(at) > 1}
+    gone = {(i, b) for _, *later in repeated.values() for i, j in later for b in range(j, j + length)}
+    gone -= {(i, b) for (i, j), *_ in repeated.values() for b in range(j, j + length)}
+    return [bytes(c for b, c in enumerate(t) if (i, b) not in gone) for i, (_, t) in enumerate(rows)], set(repeated)
+
+
+@pytest.mark.parametrize("together", [50_000, 2])
+def test_the_first_of_repeated_strings_stays(spark, no_docs, monkeypatch, together):
+    monkeypatch.setattr(repeats, "SORTED_TOGETHER", together)
+    rng = random.Random(9)
+    base = ["".join(rng.choice("abé \n") for _ in range(200)) for _ in range(4)]
+    texts = [None, "", "ab" * 100, "a" * 150, base[0], base[0]]
+    for _ in range(80):
+        cuts = [(rng.choice(base), rng.randrange(150)) for _ in range(rng.randrange(4))]
+        texts.append("-".join(b[a:a + rng.randrange(10, 200)] for b, a in cuts))
+    ids = rng.sample(range(1000), len(texts))
+    alone = "".join(rng.choice("xyz") for _ in range(90))
+    rows = [*zip(ids, texts), (None, alone), (None, alone)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    got = repeats.remove_repeats(frame, 40, keep_first=True).collect()
+    want, repeated = plain_removal_of_later([(i, (t or "").encode()) for i, t in rows], 40)
+    assert sorted((str(r.doc_id), bytes(r.kept)) for r in got) == sorted((str(i), k) for (i, _), k in zip(rows, want))
+    assert repeated and all(any(string in r.kept for r in got) for string in repeated)
+    assert repeats.remove_repeats(no_docs, 40, keep_first=True).count() == 0
+
+
 def test_edited_texts(docs, no_docs):
     named = docs.filter("doc_id is not null").dropDuplicates(["doc_id"])
     texts = [r.text or "" for r in named.orderBy("doc_id").collect()]
