@@ -37,12 +37,11 @@ def _byte_letters() -> dict[int, str]:
 
 
 class TextEncoder:
-    """Ids of texts by the tokenizer file at ``path``, without special tokens."""
+    """Ids of texts by the tokenizer file at ``path``; no special tokens are added to those in the text."""
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
         self.letters = _byte_letters()
         self.newline = self.tokenizer.encode("\n", add_special_tokens=False).ids
         self.known: dict[str, bytes] = {}

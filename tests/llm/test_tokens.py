@@ -7,18 +7,18 @@ import zlib
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from cadence.llm import packing, records, sharding, token_counts
-from cadence.llm.tokens import default_tokenizer
+from cadence.llm.tokens import TextEncoder, default_tokenizer
 
 
 @pytest.fixture(scope="module")
 def encoded(docs):
     """(doc_id, ids) of each row."""
     tokenizer = Tokenizer.from_file(default_tokenizer())
-    tokenizer.encode_special_tokens = True
     return [(r.doc_id, tokenizer.encode(r.text or "", add_special_tokens=False).ids) for r in docs.collect()]
 
 
@@ -26,6 +26,14 @@ def checksum(ids) -> int:
     return zlib.crc32(np.array(ids, "<u4").tobytes())
 
 
+def test_special_tokens_in_texts_are_single_ids():
+    texts = ["end <|endoftext|> next", "a<|endoftext|>b c", "x <|endoftext|>, y\n<|endoftext|>\nz w", "<|endoftext|>"]
+    tokenizer = Tokenizer.from_file(default_tokenizer())
+    want = [tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+    ids, sizes = TextEncoder(default_tokenizer()).encode(pa.array(texts))
+    assert ids.tolist() == sum(want, []) and sizes.tolist() == [len(w) for w in want] and len(want[0]) == 4
+
+
 def test_counts_for_every_limit(docs, no_docs, encoded):
     lengths = [len(ids) for _, ids in encoded]
     for r in token_counts.context_limits(token_counts.length_histogram(docs, default_tokenizer())).collect():
