@@ -287,7 +287,7 @@ def remove_repeats(
 
     With ``keep_first`` every repeated string stays whole where it occurs first, by the smallest
     doc_id (a whole number; NULL comes last), then by its start. Only bytes that lie in later
-    occurrences and in no first one go.
+    occurrences and in no first one go, and a character of which only a part would go stays.
     """
     text = F.coalesce("text", F.lit(""))
     texts = docs.select(F.struct(*carry).alias("row"), text.alias("text"), F.xxhash64("doc_id", text).alias("key"))
@@ -306,7 +306,7 @@ def remove_repeats(
             rows = []
             for text, found in zip(batch.column("text"), batch.column("spans")):
                 data, found = text.as_py().encode(), found.as_py() or []
-                rows.append(_cut(data, _later_only(found, len(data), length) if keep_first else found))
+                rows.append(_cut(data, _whole_characters(data, _later_only(found, len(data), length)) if keep_first else found))
             kinds = (pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary())
             yield pa.record_batch(
                 [batch.column("row"), *(pa.array(column, kind) for column, kind in zip(zip(*rows) if rows else [[]] * 4, kinds))],
@@ -346,6 +346,23 @@ def _later_only(spans: list[dict], size: int, length: int) -> list[dict]:
     return [{"start": a, "end": b} for a, b in _without(covered(later), covered(first))]
 
 
+def _whole_characters(data: bytes, spans: list[dict]) -> list[dict]:
+    """``spans`` of the UTF-8 text ``data``, narrowed to the characters that lie in them whole."""
+
+    def inside(at: int) -> bool:
+        return at < len(data) and data[at] & 0xC0 == 0x80
+
+    out = []
+    for start, end in ((s["start"], s["end"]) for s in spans):
+        while inside(start):
+            start += 1
+        while inside(end):
+            end -= 1
+        if start < end:
+            out.append({"start": start, "end": end})
+    return out
+
+
 def _merged(ranges: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
     """The union of half-open ``ranges``, ascending and apart."""
     out: list[tuple[int, int]] = []

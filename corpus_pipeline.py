@@ -31,14 +31,11 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Texts with each repeated string of 400 bytes only where it occurs first; documents of which nothing is left go.
-
-    A character that a cut divides is removed whole, as are replacement characters (U+FFFD).
-    """
+    """Texts with each repeated string of 400 bytes only where it occurs first; documents of which nothing is left go."""
     others = [c for c in docs.columns if c not in ("text", "n_chars")]
     cut = remove_repeats(docs.withColumn("had_text", F.col("text").isNotNull()), 400, (*others, "had_text"), keep_first=True)
     cut = cut.filter((F.col("n_bytes") == 0) | (F.octet_length("kept") > 0))
-    text = F.when(F.col("had_text"), F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\ufffd")))
+    text = F.when(F.col("had_text"), F.col("kept").cast("string"))
     return cut.withColumn("text", text).withColumn("n_chars", F.length("text")).select(docs.columns)
 
 

@@ -86,7 +86,12 @@ def plain_removal_of_later(rows: list[tuple[int | None, bytes]], length: int) ->
     repeated = {string: at for string, at in places.items() if len(at) > 1}
     gone = {(i, b) for _, *later in repeated.values() for i, j in later for b in range(j, j + length)}
     gone -= {(i, b) for (i, j), *_ in repeated.values() for b in range(j, j + length)}
-    return [bytes(c for b, c in enumerate(t) if (i, b) not in gone) for i, (_, t) in enumerate(rows)], set(repeated)
+    kept = []
+    for i, (_, text) in enumerate(rows):
+        ends = np.cumsum([0] + [len(c.encode()) for c in text.decode()]).tolist()
+        whole = [text[a:b] for a, b in zip(ends, ends[1:]) if any((i, byte) not in gone for byte in range(a, b))]
+        kept.append(b"".join(whole))
+    return kept, set(repeated)
 
 
 @pytest.mark.parametrize("together", [50_000, 2])
