@@ -41,8 +41,11 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Without the documents that hold benchmark items."""
-    leaks = find_leaks(docs, spark.read.parquet(table_path(data_dir, "benchmark")))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    # Whether a document leaks depends on its text alone, and its doc_id may be NULL or shared.
+    texts = docs.select(F.xxhash64("text").alias("doc_id"), "text")
+    leaks = find_leaks(texts, spark.read.parquet(table_path(data_dir, "benchmark")))
+    leaks = leaks.select(F.col("doc_id").alias("leaked")).distinct()
+    return docs.join(leaks, F.xxhash64(docs["text"]) == F.col("leaked"), "left_anti")
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import tempfile
 
 import corpus_pipeline
 
@@ -17,3 +18,14 @@ def test_texts_lose_only_later_repeats(spark):
     docs = spark.createDataFrame([(i, t, len(t or "")) for i, t in enumerate(texts)], "doc_id long, text string, n_chars int")
     got = {r.doc_id: r.text for r in corpus_pipeline.cut_repeats(spark, docs, "").collect()}
     assert got == {0: texts[0], 1: f"{own[1]}è", 2: texts[2], 3: None, 4: ""}
+
+
+def test_leaks_go_whatever_their_id(spark):
+    rng = random.Random(7)
+    item, clean = sentence(rng, 40), sentence(rng, 60)
+    folder = tempfile.mkdtemp(prefix="cadence-pipeline-")
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    rows = [(None, f"{clean} {item}"), (None, clean), (5, item), (5, clean), (6, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = [(r.doc_id, r.text) for r in corpus_pipeline.drop_leaks(spark, docs, folder).collect()]
+    assert sorted(got, key=str) == sorted([(None, clean), (5, clean), (6, None)], key=str)
