@@ -19,12 +19,22 @@ from pyspark.sql import functions as F
 from cadence.sources.storage import run_dir, write_and_reload
 
 BLOCK_ROWS = 2048
-#: Rows that the trees are learnt from, orders to compare rows in, and levels of a tree.
+#: The least rows that the trees are learnt from, orders to compare rows in, and levels of a tree.
 SAMPLE_ROWS = 50_000
 TREES = 4
 LEVELS = 10
 
 
+def forest_size(rows: int) -> tuple[int, int, int]:
+    """(trees, levels, sampled rows) for a table of ``rows`` rows.
+
+    A leaf holds about a quarter of a block at most, so that a block is made of whole alike
+    leaves. Each doubling beyond half a million rows adds a tree, as more levels part more neighbours.
+    """
+    levels = max(LEVELS, (4 * rows // BLOCK_ROWS).bit_length())
+    return TREES + max(0, (rows // 500_000).bit_length()), levels, max(SAMPLE_ROWS, 8 << levels)
+
+
 def learn_tree(sample: np.ndarray, levels: int, rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
     """Directions and thresholds of a complete tree; each node halves its part of the sample
     across the line between two of its vectors."""
@@ -82,10 +92,10 @@ def nearest_neighbours(df: DataFrame, id_col: str, vector_col: str, k: int = 10)
     if rows <= BLOCK_ROWS:
         trees = [None]
     else:
-        share = min(1.0, SAMPLE_ROWS / rows)
-        sample = points.sample(share, seed=7).limit(2 * SAMPLE_ROWS).select("vector").toArrow()
+        count, levels, sampled = forest_size(rows)
+        sample = points.sample(min(1.0, sampled / rows), seed=7).limit(2 * sampled).select("vector").toArrow()
         rng = np.random.default_rng(7)
-        trees = [learn_tree(_matrix(sample.column(0)), LEVELS, rng) for _ in range(TREES)]
+        trees = [learn_tree(_matrix(sample.column(0)), levels, rng) for _ in range(count)]
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def answers(block: pa.Table) -> pa.RecordBatch:

@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from cadence.operators.neighbours import BLOCK_ROWS, nearest_neighbours
+from cadence.operators.neighbours import BLOCK_ROWS, forest_size, nearest_neighbours
 from cadence.operators.regression import hotness_regression
 from cadence.plans import queries as q
 from cadence.plans.inputs import latest_analysis_table, latest_metadata_table
@@ -62,6 +62,13 @@ def test_nearest_rows_over_many_blocks(spark):
     assert (found <= 1.2 * want + 1e-6).mean() >= 0.95
 
 
+@pytest.mark.parametrize("rows", [10_000, 1_000_000, 4_000_000, 50_000_000])
+def test_leaves_stay_smaller_than_blocks(rows):
+    trees, levels, sampled = forest_size(rows)
+    assert rows / 2**levels <= BLOCK_ROWS / 4 and sampled >= 8 * 2**levels
+    assert trees >= forest_size(rows // 2)[0]
+
+
 @pytest.mark.parametrize("rows", [0, 1, 2])
 def test_few_rows_have_few_neighbours(spark, rows):
     df = spark.createDataFrame([(i, [0.0, 1.0]) for i in range(rows)], "n long, v array<double>")
