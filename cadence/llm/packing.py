@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cadence.llm.tokens import TextEncoder, slices
+from cadence.llm.tokens import slices, text_encoder
 from cadence.sources.storage import run_dir, write_and_reload
 
 #: Pieces of one length that are numbered together.
@@ -159,7 +159,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, separator: int)
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder(tokenizer)
+        encoder = text_encoder(tokenizer)
         for batch in batches:
             for rows in slices(batch):
                 ids, n = encoder.encode(rows.column("text"))

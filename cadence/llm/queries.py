@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadence.llm import decontamination, packing, quality, records, repeats, sharding, simhash, sketches, token_counts, toxicity
+from cadence.llm import alignment, decontamination, packing, pieces, quality, records, repeats, sharding, simhash, sketches
+from cadence.llm import token_counts, toxicity, whitening
 from cadence.llm.tokens import default_tokenizer
 from cadence.sources.storage import run_dir
 from cadence.sources.tables import table_path
@@ -89,3 +90,32 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that hold benchmark items, with how much of each item they hold."""
     benchmark = spark.read.parquet(table_path(data_dir, "benchmark"))
     return decontamination.find_leaks(read_documents(spark, data_dir), benchmark)
+
+
+def piece_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode the corpus in pieces and decode it again; ``n_bytes`` is how far the pieces reach into the text."""
+    model = pieces.default_piece_model()
+    encoded = pieces.encode_pieces(read_documents(spark, data_dir), model)
+    encoded = encoded.select("doc_id", "ids", F.element_at("ends", -1).cast("long").alias("n_bytes"))
+    return pieces.decode_pieces(encoded, model).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"), "n_bytes",
+    )
+
+
+def embedding_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first four whitened components of every embedding, fitted on the distinct vectors.
+
+    A deviation too large for a long integer is NULL.
+    """
+    found = whitening.whiten_vectors(spark.read.parquet(table_path(data_dir, "embeddings")), components=4)
+    return found.withColumn("deviation", F.expr("try_cast(deviation as long)"))
+
+
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the byte-level and the SentencePiece tokens of every document meet."""
+    aligned = alignment.align_tokens(read_documents(spark, data_dir), default_tokenizer(), pieces.default_piece_model())
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    rated = alignment.rate_links(aligned.withColumn("groups_sha256", digest).drop("groups"))
+    return rated.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256", "n_shared")

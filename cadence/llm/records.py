@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cadence.llm.tokens import TextEncoder, slices
+from cadence.llm.tokens import slices, text_encoder
 from cadence.sources.storage import write_and_reload
 
 ROW = 64
@@ -116,7 +116,7 @@ def write_records(docs: DataFrame, folder: str, tokenizer: str, end_id: int) ->
     """
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder(tokenizer)
+        encoder = text_encoder(tokenizer)
         id_type = np.dtype("<u2" if max(encoder.tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else "<u4")
         part = TaskContext.get().partitionId()
         store, root = FileSystem.from_uri(folder)

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cadence.llm.tokens import TextEncoder, slices
+from cadence.llm.tokens import slices, text_encoder
 from cadence.sources.storage import run_dir, write_and_reload
 
 #: Neighbouring lengths summed together before the sums over all lengths.
@@ -24,7 +24,7 @@ def length_histogram(docs: DataFrame, tokenizer: str) -> DataFrame:
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder(tokenizer)
+        encoder = text_encoder(tokenizer)
         for batch in batches:
             for part in slices(batch):
                 lengths, documents = np.unique(encoder.encode(part.column("text"))[1], return_counts=True)

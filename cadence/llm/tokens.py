@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -37,11 +38,15 @@ def _byte_letters() -> dict[int, str]:
 
 
 class TextEncoder:
-    """Ids of texts by the tokenizer file at ``path``; no special tokens are added to those in the text."""
+    """Ids of texts by the tokenizer file at ``path``; no special tokens are added to those in the text.
 
-    def __init__(self, path: str):
+    With ``plain``, the strings of special tokens in a text are encoded like any other text.
+    """
+
+    def __init__(self, path: str, plain: bool = False):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer.encode_special_tokens = plain
         self.letters = _byte_letters()
         self.newline = self.tokenizer.encode("\n", add_special_tokens=False).ids
         self.known: dict[str, bytes] = {}
@@ -120,6 +125,12 @@ class TextEncoder:
         return out, sizes
 
 
+@lru_cache(maxsize=2)
+def text_encoder(path: str, plain: bool = False) -> TextEncoder:
+    """The encoder of this Python process for ``path``: later tasks find the words of earlier ones."""
+    return TextEncoder(path, plain)
+
+
 def slices(batch: pa.RecordBatch, column: str = "text") -> Iterator[pa.RecordBatch]:
     """The rows of ``batch`` in runs of about SLICE_BYTES of text, at least one row each."""
     size = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False))
