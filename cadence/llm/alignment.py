@@ -24,8 +24,11 @@ from cadence.llm.pieces import piece_encoder
 from cadence.llm.tokens import slices, text_encoder
 from cadence.sources.storage import run_dir, write_and_reload
 
-#: Products expanded at once by a task.
-EXPANDED = 1 << 20
+#: Bytes of text aligned at once.
+PART = 1 << 19
+#: Products expanded at once, and bytes of text (a group at least) whose matrices are multiplied together.
+EXPANDED = 1 << 18
+WINDOW = 1 << 15
 
 
 class Csr(NamedTuple):
@@ -45,7 +48,7 @@ def incidence(columns: np.ndarray, starts: np.ndarray, width: int) -> Csr:
 def transposed(m: Csr) -> Csr:
     rows = np.repeat(np.arange(len(m.starts) - 1), np.diff(m.starts))
     order = np.argsort(m.columns, kind="stable")
-    starts = np.searchsorted(m.columns[order], np.arange(m.width + 1))
+    starts = np.r_[0, np.cumsum(np.bincount(m.columns, minlength=m.width))]
     return Csr(starts, rows[order], m.values[order], len(m.starts) - 1)
 
 
@@ -75,13 +78,20 @@ def row_products(a: Csr, b: Csr) -> Iterator[tuple[np.ndarray, np.ndarray, np.nd
         first = last
 
 
-def overlaps(a_ends: np.ndarray, b_ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(a tokens, b tokens, shared bytes) of all tokens that overlap; both sides tile the same bytes."""
-    n_bytes = int(a_ends[-1]) if len(a_ends) else 0
-    a = incidence(np.arange(n_bytes), np.r_[0, a_ends], n_bytes)
-    b = incidence(np.arange(n_bytes), np.r_[0, b_ends], n_bytes)
-    found = list(row_products(a, transposed(b)))
-    return tuple(np.concatenate(c) for c in zip(*found)) if found else (a_ends[:0],) * 3
+def overlaps(a_ends: np.ndarray, b_ends: np.ndarray, group_ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All pairs (a token, b token) that share bytes; both sides tile the same bytes.
+
+    No pair crosses the end of a group, so the matrices are cut at some of ``group_ends``.
+    """
+    cuts = group_ends[np.flatnonzero(np.diff(group_ends // WINDOW, append=-1))]
+    found, start, a_first, b_first = [(a_ends[:0], a_ends[:0])], 0, 0, 0
+    for end, a_last, b_last in zip(cuts.tolist(), np.searchsorted(a_ends, cuts, "right"), np.searchsorted(b_ends, cuts, "right")):
+        n_bytes = np.arange(end - start)
+        a = incidence(n_bytes, np.r_[0, a_ends[a_first:a_last] - start], len(n_bytes))
+        b = incidence(n_bytes, np.r_[0, b_ends[b_first:b_last] - start], len(n_bytes))
+        found += [(rows + a_first, columns + b_first) for rows, columns, _ in row_products(a, transposed(b))]
+        start, a_first, b_first = end, a_last, b_last
+    return tuple(np.concatenate(side) for side in zip(*found))
 
 
 def group_links(a_groups: np.ndarray, b_groups: np.ndarray, groups: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -137,18 +147,19 @@ def _kept(side: Side, texts: np.ndarray) -> Side:
 
 
 class Aligned(NamedTuple):
-    """Texts with their tokens on both sides; ``links`` and ``groups`` count over all texts."""
+    """Some texts with their tokens on both sides, the group of each token, and the groups' ends in bytes."""
 
     a: Side
     b: Side
-    links: tuple[np.ndarray, np.ndarray]
     a_groups: np.ndarray
     b_groups: np.ndarray
+    a_ends: np.ndarray
+    b_ends: np.ndarray
     group_ends: np.ndarray
 
 
 def align(texts: pa.Array, byte_tokenizer: str, piece_model: str) -> Aligned:
-    """Encode ``texts`` on both sides, a blank before each, and link their tokens.
+    """Encode ``texts`` on both sides, a blank before each, and find where tokens of both end.
 
     Texts whose tokens on either side do not spell the text have no tokens.
     """
@@ -166,9 +177,9 @@ def align(texts: pa.Array, byte_tokenizer: str, piece_model: str) -> Aligned:
         whole[i] = len(text) > 1 and all(data[ends[i]:ends[i + 1]] == text for data, ends in written)
     a, b = (_kept(side, whole) for side in sides)
     a_ends, b_ends = np.cumsum(a.size), np.cumsum(b.size)
-    group_ends = a_ends[np.isin(a_ends, b_ends, assume_unique=True)]
-    a_tokens, b_tokens, _ = overlaps(a_ends, b_ends)
-    return Aligned(a, b, (a_tokens, b_tokens), np.searchsorted(group_ends, a_ends), np.searchsorted(group_ends, b_ends), group_ends)
+    group_ends = np.intersect1d(a_ends, b_ends, assume_unique=True)
+    groups = (np.searchsorted(group_ends, ends) for ends in (a_ends, b_ends))
+    return Aligned(a, b, *groups, a_ends, b_ends, group_ends)
 
 
 def _last_of_group(groups: np.ndarray) -> np.ndarray:
@@ -188,6 +199,21 @@ def _group_texts(found: Aligned) -> list[bytes]:
     return [bytes(data[start:max(start, end - 1)]) for start, end in zip(ends, ends[1:])]
 
 
+def _measured(found: Aligned) -> tuple[pa.RecordBatch, np.ndarray]:
+    """Counts and groups of each text, and all its links (a id << 32 | b id), text by text."""
+    n = len(found.a.n)
+    a_text, b_text = np.repeat(np.arange(n), found.a.n), np.repeat(np.arange(n), found.b.n)
+    a_tokens, b_tokens = overlaps(found.a_ends, found.b_ends, found.group_ends)
+    shared = np.zeros(n, np.int64)
+    for a, _, _ in group_links(found.a_groups, found.b_groups, len(found.group_ends)):
+        shared += np.bincount(a_text[a], minlength=n)
+    counts = (found.a.n, found.b.n, np.bincount(b_text[_last_of_group(found.b_groups)], minlength=n),
+              np.bincount(a_text[a_tokens], minlength=n), shared)
+    texts = pa.array(_group_texts(found), pa.binary()).cast(pa.string())
+    measures = pa.record_batch([*map(pa.array, counts), texts], ["n_a", "n_b", "n_groups", "n_links", "n_shared", "groups"])
+    return measures, found.a.ids[a_tokens] << 32 | found.b.ids[b_tokens]
+
+
 def align_tokens(docs: DataFrame, byte_tokenizer: str, piece_model: str) -> DataFrame:
     """Align the tokens of both tokenizers in each text of ``docs`` (doc_id, text).
 
@@ -207,28 +233,23 @@ def align_tokens(docs: DataFrame, byte_tokenizer: str, piece_model: str) -> Data
         block = TaskContext.get().partitionId() << 32
         for batch in batches:
             for rows in slices(batch):
-                found = align(rows.column("text"), byte_tokenizer, piece_model)
+                parts = [_measured(align(part.column("text"), byte_tokenizer, piece_model)) for part in slices(rows, n_bytes=PART)]
+                measures = pa.Table.from_batches([m for m, _ in parts]).combine_chunks().to_batches()[0]
+                coded = pa.array(np.concatenate([links for _, links in parts])).dictionary_encode()
+                del parts
                 n = rows.num_rows
-                a_text, b_text = np.repeat(np.arange(n), found.a.n), np.repeat(np.arange(n), found.b.n)
-                a_tokens, b_tokens = found.links
-                block_links, place = np.unique(found.a.ids[a_tokens] << 32 | found.b.ids[b_tokens], return_inverse=True)
-                text = a_text[a_tokens]
+                block_links, order = np.unique(coded.dictionary.to_numpy(), return_index=True)
+                place = np.argsort(order)[coded.indices.to_numpy()]
+                text = np.repeat(np.arange(n), measures.column("n_links").to_numpy())
                 links, times = np.unique(text * len(block_links) + place, return_counts=True)
                 row = links // max(1, len(block_links))
-                ends = np.searchsorted(row, np.arange(n + 1))
-                shared = np.zeros(n, np.int64)
-                for a, _, _ in group_links(found.a_groups, found.b_groups, len(found.group_ends)):
-                    shared += np.bincount(a_text[a], minlength=n)
-                groups = np.bincount(b_text[_last_of_group(found.b_groups)], minlength=n)
-                whole_block = [[values] + [None] * (n - 1) for values in (block_links, np.bincount(place, minlength=len(block_links)))]
-                lists = [pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(v.astype(np.int32)))
-                         for v in (links - row * len(block_links), times)]
+                ends = pa.array(np.searchsorted(row, np.arange(n + 1)), pa.int32())
+                of_block = [[values] + [None] * (n - 1) for values in (block_links, np.bincount(place, minlength=len(block_links)))]
                 yield pa.record_batch(
-                    [rows.column("doc_id"), pa.array(found.a.n), pa.array(found.b.n), pa.array(groups),
-                     pa.array(np.bincount(text, minlength=n)), pa.array(shared), pa.array(_group_texts(found), pa.binary()).cast(pa.string()),
-                     pa.array(np.full(n, block)), *lists, *(pa.array(column, pa.list_(pa.int64())) for column in whole_block)],
-                    ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_shared", "groups", "block", "links", "times",
-                     "block_links", "block_times"],
+                    [rows.column("doc_id"), *measures.columns, pa.array(np.full(n, block)),
+                     *(pa.ListArray.from_arrays(ends, pa.array(v.astype(np.int32))) for v in (links - row * len(block_links), times)),
+                     *(pa.array(column, pa.list_(pa.int64())) for column in of_block)],
+                    ["doc_id", *measures.schema.names, "block", "links", "times", "block_links", "block_times"],
                 )
                 block += 1
 

@@ -131,12 +131,12 @@ def text_encoder(path: str, plain: bool = False) -> TextEncoder:
     return TextEncoder(path, plain)
 
 
-def slices(batch: pa.RecordBatch, column: str = "text") -> Iterator[pa.RecordBatch]:
-    """The rows of ``batch`` in runs of about SLICE_BYTES of text, at least one row each."""
+def slices(batch: pa.RecordBatch, column: str = "text", n_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batch`` in runs of about ``n_bytes`` of text, at least one row each."""
     size = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False))
     first = 0
     while first < batch.num_rows:
         before = size[first - 1] if first else 0
-        last = max(first + 1, int(np.searchsorted(size, before + SLICE_BYTES, "right")))
+        last = max(first + 1, int(np.searchsorted(size, before + n_bytes, "right")))
         yield batch.slice(first, last - first)
         first = last
