@@ -63,32 +63,44 @@ def anchors(data: bytes, length: int, windows: int) -> tuple[np.ndarray, np.ndar
     return place, np.concatenate(hashes)[index]
 
 
-def repeated_around(rows: pd.DataFrame, size: int, length: int, rank: np.ndarray | None = None) -> pd.DataFrame:
+def repeated_around(rows: pd.DataFrame, length: int, windows: int, rank: np.ndarray | None = None) -> list[pd.DataFrame]:
     """Repeats through the anchors of ``rows`` (anchor, before, after), whole anchors only.
 
-    ``before`` holds the bytes before the anchor, nearest first, ``after`` those behind its
-    ``size`` bytes. Returns (row, left, right): from ``left`` bytes before the anchor's place to
-    ``right`` after it a string of at least ``length`` bytes also occurs at another row; with
-    ``rank``, at a row of lower rank.
+    ``before`` holds the bytes before the anchor, nearest first, ``after`` those behind it.
+    Returns runs (row, first, last): the strings of ``length`` bytes that start from ``first``
+    to ``last`` bytes before the anchor also occur at another row. With ``rank``, a second
+    table has those that also occur at a row of lower rank. Each row takes a fixed number of
+    bytes, however many intervals it is in.
     """
     order = sorted(range(len(rows)), key=list(zip(rows["anchor"], rows["after"])).__getitem__)
     anchor = rows["anchor"].to_numpy()[order]
     before, after = rows["before"].to_numpy()[order], rows["after"].to_numpy()[order]
     rank = None if rank is None else rank[order]
-    common = _common(after) + size
+    common = _common(after) + length - windows + 1
     common[anchor[1:] != anchor[:-1]] = 0
-    found = []
+    # Where runs of repeated starts begin and end; a string starts up to ``windows - 1`` bytes before its anchor.
+    marks = [np.zeros((len(rows), windows + 1), np.int16) for _ in range(1 if rank is None else 2)]
     # The stack holds the open intervals (common prefix, first row); a shorter prefix closes them.
     stack: list[tuple[int, int]] = []
     for row, prefix in enumerate([*common.tolist(), 0], start=1):
         first = row - 1
         while stack and stack[-1][0] > prefix:
             shared, first = stack.pop()
-            found += _extended_left(before, first, row, shared, length, rank)
+            members, lefts = _extended_left(before, first, row, rank)
+            for mark, left in zip(marks, lefts):
+                wide = left + shared >= length
+                mark[members[wide], windows - 1 - left[wide]] += 1
+                mark[members[wide], windows + shared - length] -= 1
         if prefix and (not stack or stack[-1][0] < prefix):
             stack.append((prefix, first))
-    spans = pd.DataFrame(found, columns=["row", "left", "right"]).astype("int64")
-    return spans.assign(row=np.asarray(order, np.int64)[spans["row"]])
+    found = []
+    for mark in marks:
+        inside = np.pad(np.cumsum(mark, axis=1, dtype=np.int16, out=mark)[:, :windows] > 0, ((0, 0), (1, 1)))
+        row, edge = np.nonzero(inside[:, 1:] != inside[:, :-1])
+        found.append(pd.DataFrame({
+            "row": np.asarray(order, np.int64)[row[::2]], "first": windows - 1 - edge[::2], "last": windows - edge[1::2],
+        }))
+    return found
 
 
 def _common(strings) -> np.ndarray:
@@ -101,21 +113,21 @@ def _common(strings) -> np.ndarray:
     return np.minimum(differs.argmax(axis=1), np.minimum(sizes[1:], sizes[:-1]))
 
 
-def _extended_left(before, first: int, end: int, shared: int, length: int, rank=None) -> list[tuple[int, int, int]]:
-    """For an interval whose rows share ``shared`` bytes: how far each one's left side is repeated too.
+def _extended_left(before, first: int, end: int, rank: np.ndarray | None) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The rows of an interval, and how many bytes of their left sides are repeated in it too.
 
     Sorted by their left sides, a row agrees longest with a neighbour; where all neighbours
-    have another byte before it, the repeat ends. With ``rank`` only rows of lower rank count.
+    have another byte before it, the repeat ends. With ``rank`` there is a second result, for
+    which only rows of lower rank count.
     """
-    members = sorted(range(first, end), key=before.__getitem__)
+    members = np.array(sorted(range(first, end), key=before.__getitem__))
     agree = _common([before[m] for m in members])
-    if rank is None:
-        left = np.maximum(np.r_[0, agree], np.r_[agree, 0])
-    else:
+    lefts = [np.maximum(np.r_[0, agree], np.r_[agree, 0])]
+    if rank is not None:
         ranks, agree = rank[members].tolist(), agree.tolist()
         back = _agreement_before(ranks[::-1], agree[::-1])[::-1]
-        left = np.maximum(_agreement_before(ranks, agree), back)
-    return [(m, n, shared) for m, n in zip(members, left.tolist()) if n + shared >= length]
+        lefts.append(np.maximum(_agreement_before(ranks, agree), back))
+    return members, lefts
 
 
 def _agreement_before(ranks: list[int], agree: list[int]) -> list[int]:
@@ -181,18 +193,14 @@ def _sorted_repeats(around: DataFrame, length: int, windows: int, ranked: bool)
     """Spans (key, start, end, later) of the repeats that the suffix array of each anchor shows."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        size = length - windows + 1
         for table in whole_groups(batches, ["anchor"]):
             rows = table.to_pandas().drop_duplicates(["anchor", "key", "place"], ignore_index=True)
-            ranks = [None]
-            if ranked:
-                ranks.append(np.argsort(np.lexsort((rows["place"], rows["key"], rows["doc"]))))
-            for rank in ranks:
-                found = repeated_around(rows, size, length, rank)
+            rank = np.argsort(np.lexsort((rows["place"], rows["key"], rows["doc"]))) if ranked else None
+            for later, found in enumerate(repeated_around(rows, length, windows, rank)):
                 at = rows.iloc[found["row"]].reset_index(drop=True)
                 yield pa.record_batch(
-                    [pa.array(at["key"]), pa.array(at["place"] - found["left"]), pa.array(at["place"] + found["right"]),
-                     pa.array(np.full(len(at), rank is not None))],
+                    [pa.array(at["key"]), pa.array(at["place"] - found["first"]), pa.array(at["place"] - found["last"] + length),
+                     pa.array(np.full(len(at), later == 1))],
                     ["key", "start", "end", "later"],
                 )
 
@@ -240,6 +248,8 @@ def repeated_spans(texts: DataFrame, length: int, ranked: bool = False) -> DataF
     folder = run_dir(texts.sparkSession, "repeats")
     places = write_and_reload(_places(texts, length, windows), f"{folder}/places")
     often = places.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+    # Read back, so that Spark can split an anchor with very many rows.
+    often = write_and_reload(often, f"{folder}/often")
     places = places.join(often, "anchor", "left_semi")
     if ranked:
         places = places.join(texts.select("key", "doc"), "key")
