@@ -28,18 +28,18 @@ from cadence.schemas import (
 )
 
 
-def clean_analysis(raw: DataFrame, dedupe: bool = False) -> DataFrame:
+def clean_analysis(raw: DataFrame, dedupe: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
     """Analysis rows with a non-blank song id; NaN and +-infinity become NULL.
 
     song_id, the int columns, the segment text and both timestamps are unchanged;
     zeros stay zero. Repeated rows stay (the result is not keyed) unless ``dedupe``
-    keeps only each song's latest record.
+    keeps only each song's latest record. Columns named in ``keep`` are carried through.
     """
     cols = [
         finite_or_null(name).alias(name) if name in ANALYSIS_DOUBLE_COLUMNS else F.col(name)
         for name, _ in ANALYSIS_COLUMNS
     ]
-    clean = raw.filter(~is_blank("song_id")).select(cols)
+    clean = raw.filter(~is_blank("song_id")).select(*cols, *keep)
     return latest_analysis(clean) if dedupe else clean
 
 

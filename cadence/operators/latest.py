@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from cadence.sources.storage import SnapshotTable
 
 ANALYSIS_ORDER = ["analyzed_at", "loaded_at"]
-METADATA_ORDER = ["loaded_at"]
+#: Names decide between rows loaded together, so that jobs which read nothing else keep the same row.
+METADATA_ORDER = ["loaded_at", "artist_id", "artist_name", "title"]
 
 
 def latest_per_key(df: DataFrame, key: str, order: list[str]) -> DataFrame:

@@ -10,27 +10,22 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadence.functions import blank_to_null, readable_text, unwrap_bytes_literal
-from cadence.operators.latest import METADATA_ORDER, latest_metadata, latest_per_key
+from cadence.operators.latest import latest_per_key
 
 #: A word: letters, combining marks and numbers of any script.
 WORD_PATTERN = r"[\p{L}\p{M}\p{N}]+"
 
 
-def _named_rows(raw: DataFrame) -> DataFrame:
-    """Delivered rows with readable ``artist_name`` and ``title``.
+#: The order of METADATA_ORDER, by the names as they are stored.
+STORED_ORDER = ["loaded_at", "artist_id", "stored_artist_name", "stored_title"]
 
-    The columns before them are those that decide between rows of one song with equal
-    ``loaded_at`` in the latest-metadata table, in its order, so that both keep the same row.
-    """
+
+def _named_rows(raw: DataFrame) -> DataFrame:
+    """Delivered rows with readable ``artist_name`` and ``title``, and both as the latest-metadata table stores them."""
     return raw.select(
         blank_to_null("song_id").alias("song_id"),
         blank_to_null("artist_id").alias("artist_id"),
         unwrap_bytes_literal("artist_name").alias("stored_artist_name"),
-        "artist_familiarity",
-        "artist_hotttnesss",
-        "artist_latitude",
-        "artist_longitude",
-        blank_to_null("artist_location").alias("artist_location"),
         unwrap_bytes_literal("title").alias("stored_title"),
         "loaded_at",
         readable_text("artist_name").alias("artist_name"),
@@ -40,7 +35,7 @@ def _named_rows(raw: DataFrame) -> DataFrame:
 
 def readable_song_names(raw: DataFrame) -> DataFrame:
     """Per song the artist id, artist name and title of its latest delivery, decoded."""
-    return latest_metadata(_named_rows(raw)).select("song_id", "artist_id", "artist_name", "title")
+    return latest_per_key(_named_rows(raw), "song_id", STORED_ORDER).select("song_id", "artist_id", "artist_name", "title")
 
 
 def song_metadata_history(raw: DataFrame) -> DataFrame:
@@ -51,8 +46,8 @@ def song_metadata_history(raw: DataFrame) -> DataFrame:
     delivered rows, not on their order or repeats.
     """
     rows = _named_rows(raw).filter(F.col("song_id").isNotNull())
-    delivery = F.struct("song_id", *METADATA_ORDER)
-    deliveries = latest_per_key(rows.withColumn("delivery", delivery), "delivery", METADATA_ORDER)
+    delivery = F.struct("song_id", "loaded_at")
+    deliveries = latest_per_key(rows.withColumn("delivery", delivery), "delivery", STORED_ORDER)
     state = F.struct("artist_id", "artist_name", "title")
     in_time = Window.partitionBy("song_id").orderBy("loaded_at")
     changed = deliveries.select(

@@ -44,7 +44,7 @@ CLEAN_ANALYSIS_CTE = f"""clean_analysis AS (
 )"""
 
 # Rows tied on the timestamps are exact repeats in practice; should they differ, the
-# row greatest in its remaining columns (in table order, NULL lowest) is kept.
+# row greatest in its remaining columns is kept: in table order, names first, NULL lowest.
 _ANALYSIS_TIES = ", ".join(
     f"{c} DESC NULLS LAST"
     for c in (
@@ -57,8 +57,8 @@ _ANALYSIS_TIES = ", ".join(
 _METADATA_TIES = ", ".join(
     f"{c} DESC NULLS LAST"
     for c in (
-        "artist_id artist_name artist_familiarity artist_hotttnesss artist_latitude "
-        "artist_longitude artist_location title similar_artists artist_terms"
+        "artist_id artist_name title artist_familiarity artist_hotttnesss artist_latitude "
+        "artist_longitude artist_location similar_artists artist_terms"
     ).split()
 )
 

@@ -10,6 +10,7 @@ a job that needs no segment lists never reads them.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cadence.operators.cleaning import clean_analysis, clean_features, clean_metadata
 from cadence.operators.latest import latest_analysis, latest_metadata
@@ -57,15 +58,18 @@ def latest_analysis_table(
 ) -> DataFrame:
     """A: the latest clean analysis record of each song.
 
-    The six segment lists are large text columns that only the segment jobs use;
-    unless asked for, they are left out before the reduction, so they are neither
-    read from Parquet nor carried through the shuffle. (The pick among records
-    tied on both timestamps may then differ only in those columns.)
+    The six segment lists are large text columns that only the segment jobs use. The
+    record of a song is chosen without them; where they are asked for, they are then
+    fetched by the place of the chosen rows, so they are shuffled once and never sorted.
+    (Records that differ in nothing but these lists are told apart by that place.)
     """
-    clean = clean_analysis_rows(spark, data_dir)
     if not with_segments:
-        clean = clean.select(SCALAR_ANALYSIS_COLUMNS)
-    return latest_analysis(clean)
+        return latest_analysis(clean_analysis_rows(spark, data_dir).select(SCALAR_ANALYSIS_COLUMNS))
+    place = {"__file": F.col("_metadata.file_path"), "__row": F.col("_metadata.row_index")}
+    clean = clean_analysis(raw_analysis(spark, data_dir).withColumns(place), keep=tuple(place))
+    chosen = latest_analysis(clean.select(*SCALAR_ANALYSIS_COLUMNS, *place))
+    lists = clean.select(*place, *SEGMENT_LIST_COLUMNS)
+    return lists.join(chosen.hint("shuffle_hash"), list(place)).select([name for name, _ in ANALYSIS_COLUMNS])
 
 
 # Artist attributes that no catalogue answer uses; left out of M unless asked for.
@@ -85,7 +89,7 @@ def latest_metadata_table(
 
     The artist attribute columns (familiarity, hotness, location, coordinates; the
     location can be very long) are not read unless asked for. (The pick among
-    records tied on loaded_at may then differ only in those columns.)
+    records tied on loaded_at and names may then differ only in those columns.)
     """
     clean = clean_metadata_rows(spark, data_dir)
     if not with_artist_attributes:
