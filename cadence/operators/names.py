@@ -124,3 +124,85 @@ def duplicate_recordings(names: DataFrame, a: DataFrame, tolerance: float = 2.0)
     return songs.join(linked, [*title, "cell"]).select(
         "song_id", "recording_id", "copies", "artist_id", "title", "duration"
     )
+
+
+def names_at(rows: DataFrame, history: DataFrame, at: str) -> DataFrame:
+    """Add to ``rows`` the version, artist_id, artist_name and title that their song had at the time ``at``.
+
+    They are NULL where the song had no version yet. Versions and rows are put in order within
+    each song and day, and what a song was called before a day is carried over by days, so a
+    song with very many rows is spread over as many tasks as it has days.
+    """
+    columns = ["version", "artist_id", "artist_name", "title"]
+    state, day = F.struct("version", "artist_id", "artist_name", "title"), F.to_date("__at").alias("__day")
+    versions = history.select("song_id", F.col("valid_from").alias("__at"), state.alias("__state"))
+    latest = F.max_by("__state", F.when(F.col("__state").isNotNull(), F.col("__at"))).alias("__latest")
+    events = rows.withColumn("__at", F.col(at)).unionByName(versions, allowMissingColumns=True).withColumn("__day", day)
+    days = events.groupBy("song_id", "__day").agg(latest)
+    before = Window.partitionBy("song_id").orderBy("__day").rowsBetween(Window.unboundedPreceding, -1)
+    carried = days.select("song_id", "__day", F.last("__latest", ignorenulls=True).over(before).alias("__before"))
+    # A version that begins at the time of a row counts for it.
+    in_day = Window.partitionBy("song_id", "__day").orderBy("__at", F.col("__state").isNull())
+    so_far = F.last("__state", ignorenulls=True).over(in_day.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    named = events.withColumn("__so_far", so_far).filter(F.col("__state").isNull()).join(carried, ["song_id", "__day"])
+    held = F.coalesce("__so_far", "__before")
+    return named.select(*rows.columns, *(held[c].alias(c) for c in columns))
+
+
+def _without_letters(name: str, most: F.Column) -> F.Column:
+    """Hashes of the text column ``name`` and of all that is left of it without up to ``most`` (0 to 2) letters."""
+
+    def cut(text: F.Column, i: F.Column) -> F.Column:
+        return F.concat(F.substr(text, F.lit(1), i - 1), F.substr(text, i + 1))
+
+    text, size = F.col(name), F.length(name)
+    one = F.transform(F.sequence(F.lit(1), size), lambda i: F.xxhash64(cut(text, i)))
+    # The second letter cut is one behind the first.
+    two = F.flatten(F.transform(
+        F.sequence(F.lit(1), size - 1),
+        lambda i: F.transform(F.sequence(i, size - 1), lambda j: F.xxhash64(cut(cut(text, i), j))),
+    ))
+    return F.array_distinct(F.concat(
+        F.array(F.xxhash64(text)), F.when(most > 0, one).otherwise(F.array().cast("array<long>")),
+        F.when(most > 1, two).otherwise(F.array().cast("array<long>")),
+    ))
+
+
+def misspelt_artist_names(names: DataFrame) -> DataFrame:
+    """Pairs of artist ids with names at most two edits, and a fifth of the shorter name, apart.
+
+    Names are compared in lower case without spaces. Two names that close have something in
+    common once up to two letters are left out of each, so only names that share such a rest are
+    compared. Each distinct name is compared once, however many artists and songs have it.
+    """
+    spelt = F.lower(F.replace("artist_name", F.lit(" "), F.lit("")))
+    artists = names.filter(F.col("artist_id").isNotNull() & F.col("artist_name").isNotNull())
+    artists = artists.groupBy("artist_id", spelt.alias("spelt")).agg(F.min("artist_name").alias("name"))
+
+    def allowed(length: F.Column) -> F.Column:
+        return F.least(F.lit(2), F.floor(length / 5)).cast("int")
+
+    rests = artists.select("spelt").distinct().select(
+        "spelt", F.explode(_without_letters("spelt", allowed(F.length("spelt")))).alias("rest")
+    )
+    a, b = rests.withColumnRenamed("spelt", "spelt_a"), rests.withColumnRenamed("spelt", "spelt_b")
+    near = a.join(b, "rest").filter(F.col("spelt_a") < F.col("spelt_b")).select("spelt_a", "spelt_b").distinct()
+    edits = F.levenshtein("spelt_a", "spelt_b", 2)
+    shorter = F.least(F.length("spelt_a"), F.length("spelt_b"))
+    near = near.withColumn("edits", edits).filter((F.col("edits") >= 0) & (F.col("edits") <= allowed(shorter)))
+    first = artists.select(F.col("artist_id").alias("id_1"), F.col("spelt").alias("spelt_a"), F.col("name").alias("name_1"))
+    second = artists.select(F.col("artist_id").alias("id_2"), F.col("spelt").alias("spelt_b"), F.col("name").alias("name_2"))
+    same = first.join(second, F.col("spelt_a") == F.col("spelt_b")).filter("id_1 < id_2").withColumn("edits", F.lit(0))
+    other = near.join(first, "spelt_a").join(second, "spelt_b").filter("id_1 != id_2")
+    columns = ["id_1", "id_2", "edits", "name_1", "name_2"]
+    pairs = same.select(columns).unionByName(other.select(columns))
+    swapped = F.col("id_1") > F.col("id_2")
+
+    def side(column: str, one: str, two: str) -> F.Column:
+        return F.when(swapped, F.col(f"{column}_{two}")).otherwise(F.col(f"{column}_{one}"))
+
+    best = pairs.select(
+        side("id", "1", "2").alias("artist_a"), side("id", "2", "1").alias("artist_b"),
+        F.struct("edits", side("name", "1", "2").alias("name_a"), side("name", "2", "1").alias("name_b")).alias("found"),
+    )
+    return best.groupBy("artist_a", "artist_b").agg(F.min("found").alias("found")).select("artist_a", "artist_b", "found.*")

@@ -23,6 +23,7 @@ from cadence.operators import (
     neighbours,
     quality,
     regression,
+    sections,
     segments,
     similarity,
     songs,
@@ -286,6 +287,17 @@ def song_metadata_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_and_reload(history, f"{run_dir(spark, 'song-history')}/history")
 
 
+def analysis_with_names_at_the_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every analysis record with the artist and title that its song had when it was analysed."""
+    rows = clean_analysis_rows(spark, data_dir).select("song_id", "analyzed_at", "loaded_at")
+    return names.names_at(rows, song_metadata_history(spark, data_dir), "analyzed_at")
+
+
+def misspelt_artist_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Artists that are probably catalogued under several ids, spelt differently."""
+    return names.misspelt_artist_names(names.readable_song_names(raw_metadata(spark, data_dir)))
+
+
 def song_search_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the word index of titles and artist names, in word order so that a search reads few files."""
     index = names.song_search_index(readable_song_names(spark, data_dir))
@@ -319,6 +331,11 @@ def parse_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.parse_segments(_with_segments(spark, data_dir))
 
 
+def song_sections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sections of every song, cut where its timbre changes."""
+    return sections.song_sections(_valid_segments(spark, data_dir))
+
+
 def invalid_segment_songs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Songs whose segment data is unusable, with the first reason."""
     return segments.invalid_segment_songs(_with_segments(spark, data_dir))

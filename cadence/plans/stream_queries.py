@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cadence.schemas import ANALYSIS_SCHEMA, METADATA_SCHEMA
 from cadence.sources.storage import SnapshotTable, run_dir
-from cadence.streaming import aggregates, ingest, overdue
+from cadence.streaming import aggregates, ingest, overdue, sessions
 
 
 def stream_ingest_song_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,3 +80,11 @@ def streaming_overdue_analyses(spark: SparkSession, data_dir: str) -> DataFrame:
     query, sink = overdue.start_overdue_analyses(spark, data_dir, root, f"{root}/checkpoint")
     query.awaitTermination()
     return sink.warnings.read_all()
+
+
+def streaming_load_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One notice per delivery of an artist's songs, once seven days have passed without another."""
+    root = run_dir(spark, "streaming_load_sessions")
+    query, sink = sessions.start_load_notices(spark, data_dir, root, f"{root}/checkpoint")
+    query.awaitTermination()
+    return sink.notices.read_all()

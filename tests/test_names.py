@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import ast
+import random
 from collections import Counter, defaultdict
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pytest
 import regex
@@ -12,7 +13,7 @@ import regex
 from cadence.functions import readable_text
 from cadence.operators import names
 from cadence.plans import queries as q
-from cadence.plans.inputs import latest_analysis_table, raw_metadata
+from cadence.plans.inputs import clean_analysis_rows, latest_analysis_table, raw_metadata
 
 
 def decoded(text):
@@ -135,3 +136,56 @@ def test_versions_of_one_made_up_song(spark, data_root):
     assert [(r.version, r.title, r.valid_from.day, r.valid_to and r.valid_to.day) for r in got] == [
         (0, None, 1, 3), (1, "x", 3, 5), (2, None, 5, None),
     ]
+
+
+def test_names_when_analysed(spark, data_root, deliveries):
+    want = Counter()
+    for r in clean_analysis_rows(spark, f"{data_root}/sf0.01").select("song_id", "analyzed_at", "loaded_at").collect():
+        rows = deliveries.get(r.song_id, [])
+        changes = [row for before, row in zip([None, *rows], rows) if before is None or before[1:] != row[1:]]
+        held = [(i, *row[1:]) for i, row in enumerate(changes) if row[0] <= r.analyzed_at]
+        want[(*r, *(held[-1] if held else [None] * 4))] += 1
+    assert Counter(map(tuple, q.analysis_with_names_at_the_time(spark, f"{data_root}/sf0.01").collect())) == want
+
+
+def test_names_of_a_song_with_many_versions_and_rows(spark):
+    day = datetime(2024, 3, 1)
+    versions = [("S", i, "A", f"n{i}", "t", day + i * timedelta(hours=7)) for i in range(40)]
+    history = spark.createDataFrame(versions, "song_id string, version int, artist_id string, artist_name string, title string, valid_from timestamp_ntz")
+    times = [day + i * timedelta(minutes=35) - timedelta(hours=9) for i in range(600)] * 2
+    rows = spark.createDataFrame([("S", t, "kept") for t in times], "song_id string, at timestamp_ntz, title_at string")
+    got = Counter((r.at, r.version, r.artist_name, r.title_at) for r in names.names_at(rows, history, "at").collect())
+    held = {t: max((v[1] for v in versions if v[5] <= t), default=None) for t in times}
+    assert got == Counter((t, held[t], None if held[t] is None else f"n{held[t]}", "kept") for t in times)
+
+
+def edits(a: str, b: str) -> int:
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        before, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            before, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, before + (x != y))
+    return row[-1]
+
+
+def test_misspelt_names(spark):
+    rng = random.Random(4)
+    base = ["ab", "Abcde", "the éclairs", "Nine Letters", "ten letters x", "a longer name of a band", ""]
+    rows = [("A0", "Abcde"), ("A0", "x"), ("A1", None), (None, "Abcde")]
+    for i in range(90):
+        name = list(rng.choice(base))
+        for _ in range(rng.randrange(4)):
+            at = rng.randrange(len(name) + 1)
+            name[at:at + rng.randrange(2)] = rng.choice(["", "é", "a", " "])
+        rows.append((f"A{rng.randrange(60)}", "".join(name).upper() if i % 5 == 0 else "".join(name)))
+    best = {}
+    key = [(a, n.lower().replace(" ", "")) for a, n in rows if a is not None and n is not None]
+    for a, x in key:
+        for b, y in key:
+            n = edits(x, y)
+            if a < b and n <= min(2, min(len(x), len(y)) // 5):
+                best[a, b] = min(n, best.get((a, b), 9))
+    got = names.misspelt_artist_names(spark.createDataFrame(rows, "artist_id string, artist_name string")).collect()
+    assert {(r.artist_a, r.artist_b): r.edits for r in got} == best and len(got) == len(best)
+    assert all(edits(*(n.lower().replace(" ", "") for n in (r.name_a, r.name_b))) == r.edits for r in got)
+    assert all((r.artist_a, r.name_a) in rows and (r.artist_b, r.name_b) in rows for r in got)

@@ -17,7 +17,7 @@ WRITING = {
 SEGMENT_QUERIES = {
     "parse_segments", "invalid_segment_songs", "mean_segment_count", "average_song",
     "average_song_overlap", "resample_segments", "song_segment_summary",
-    "segment_count_distribution", "segment_channel_ranges",
+    "segment_count_distribution", "segment_channel_ranges", "song_sections",
 }
 RAW_TABLE_QUERIES = {
     "analysis_quality_profile", "metadata_quality_profile", "duplicate_song_records",

@@ -16,7 +16,7 @@ from cadence.plans.catalog import catalog_answers
 from cadence.plans.inputs import catalogue, latest_analysis_table, latest_metadata_table
 from cadence.schemas import ANALYSIS_SCHEMA, METADATA_SCHEMA
 from cadence.sources.storage import SnapshotTable
-from cadence.streaming import aggregates, ingest, overdue
+from cadence.streaming import aggregates, ingest, overdue, sessions
 
 
 def _chunks(path: str, parts: int):
@@ -216,3 +216,31 @@ def test_overdue_warnings_do_not_depend_on_the_streams(spark, landing, ahead):
     empty = spark.createDataFrame([], "song_id string, loaded_at timestamp_ntz, analysed boolean")
     sink(empty, sink.seen.latest_version() - 1)
     assert sink.warnings.read_all().count() == len(want)
+
+
+def test_one_notice_for_each_delivery(spark, landing):
+    rows = sorted(
+        (r["loaded_at"], (r["artist_id"] or "").strip() and r["artist_id"], (r["song_id"] or "").strip() and r["song_id"])
+        for chunk in landing["metadata"] for r in chunk.select(["loaded_at", "artist_id", "song_id"]).to_pylist()
+    )
+    gap, last, open_, want = timedelta(days=7), rows[-1][0], {}, []
+    for at, artist, song in [*rows, *((last + 2 * gap, a, "") for a in {r[1] for r in rows})]:
+        if not artist:
+            continue
+        session = open_.get(artist)
+        if session and at - session[1] >= gap:
+            if last - session[1] >= gap:
+                want.append((artist, session[0], session[1], session[2], len(session[3])))
+            session = None
+        start, _, n, songs = session or (at, at, 0, set())
+        open_[artist] = (start, at, n + 1, songs | ({song} if song else set()))
+    folder, found = landing["folder"], []
+    for files, stops in ((1, (2, 5)), (None, (5,))):
+        root, first = tempfile.mkdtemp(prefix="cadence-notices-"), 0
+        for stop in stops:
+            _land(f"{folder}/{files}", "song_metadata", landing["metadata"], first, stop)
+            query, sink = sessions.start_load_notices(spark, f"{folder}/{files}", root, f"{root}/cp", files)
+            query.awaitTermination()
+            first = stop
+        found.append(sorted(map(tuple, sink.notices.read_all().collect())))
+    assert want and found == [sorted(want)] * 2
