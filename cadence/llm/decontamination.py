@@ -59,7 +59,10 @@ def tile(doc: np.ndarray, item: np.ndarray, least: int) -> list[tuple[int, int,
 
 
 class Benchmark:
-    """A block of benchmark items, indexed by the ``seed`` words that each run of them starts with."""
+    """A block of benchmark items, indexed by the ``seed`` words that each run of them starts with.
+
+    Items of 2 to ``seed - 1`` words are indexed as a whole.
+    """
 
     def __init__(self, item_ids: list[int], texts: list[str | None], seed: int):
         words = [[w for w in ws if w] for ws in words_of(pa.array(texts, pa.string())).to_pylist()]
@@ -67,11 +70,14 @@ class Benchmark:
         number = {w: i for i, w in enumerate(self.vocabulary.to_pylist())}
         self.item_ids, self.seed = item_ids, seed
         self.items = [np.array([number[w] for w in ws], np.int64) for ws in words]
-        hashes = [run_hashes(item, seed) for item in self.items]
-        owner = np.repeat(np.arange(len(hashes)), [len(h) for h in hashes])
-        every = np.concatenate([np.empty(0, np.uint64), *hashes])
-        order = np.argsort(every, kind="stable")
-        self.seeds, self.owners = every[order], owner[order]
+        self.seeds: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+        for n in range(2, seed + 1):
+            owners = [i for i, item in enumerate(self.items) if min(len(item), seed) == n]
+            if owners:
+                hashes = [run_hashes(self.items[i], n) for i in owners]
+                every, owner = np.concatenate(hashes), np.repeat(owners, list(map(len, hashes)))
+                order = np.argsort(every, kind="stable")
+                self.seeds[n] = every[order], owner[order]
 
     def search(self, texts: pa.Array, coverage: float) -> Iterator[tuple[int, int, float, int]]:
         """(row, item_id, covered share, tiles) for each item that ``texts`` cover enough."""
@@ -80,16 +86,16 @@ class Benchmark:
         full = pc.not_equal(flat, "").to_numpy(zero_copy_only=False)
         ids = pc.fill_null(pc.index_in(flat, self.vocabulary), -1).to_numpy(zero_copy_only=False).astype(np.int64)[full]
         bounds = np.r_[0, np.cumsum(full)][words.offsets.to_numpy() - words.offsets[0].as_py()]
-        hashes = run_hashes(ids, self.seed)
-        first, last = np.searchsorted(self.seeds, hashes, "left"), np.searchsorted(self.seeds, hashes, "right")
-        hit = np.flatnonzero(last > first)
-        row = np.searchsorted(bounds, hit, "right") - 1
-        inside = hit + self.seed <= bounds[row + 1]
-        pairs = {
-            (r, o) for h, r in zip(hit[inside].tolist(), row[inside].tolist()) for o in self.owners[first[h]:last[h]].tolist()
-        }
+        pairs = set()
+        for n, (seeds, owners) in self.seeds.items():
+            hashes = run_hashes(ids, n)
+            first, last = np.searchsorted(seeds, hashes, "left"), np.searchsorted(seeds, hashes, "right")
+            hit = np.flatnonzero(last > first)
+            row = np.searchsorted(bounds, hit, "right") - 1
+            inside = hit + n <= bounds[row + 1]
+            pairs |= {(r, o) for h, r in zip(hit[inside].tolist(), row[inside].tolist()) for o in owners[first[h]:last[h]].tolist()}
         for r, o in sorted(pairs):
-            tiles = tile(ids[bounds[r]:bounds[r + 1]], self.items[o], self.seed)
+            tiles = tile(ids[bounds[r]:bounds[r + 1]], self.items[o], min(self.seed, len(self.items[o])))
             covered = sum(n for n, _, _ in tiles) / len(self.items[o])
             if covered >= coverage:
                 yield r, self.item_ids[o], covered, len(tiles)
@@ -99,8 +105,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = 0.8, see
     """Benchmark items (item_id, text) of which ``docs`` (doc_id, text) hold at least the share ``coverage``.
 
     Returns (doc_id, item_id, coverage, tiles): the share of the item's words inside common
-    runs of at least ``seed`` words, and the number of runs. NULL and empty texts, and items
-    of fewer than ``seed`` words, match nothing; repeated rows are reported each. Every
+    runs of at least ``seed`` words, and the number of runs. Shorter items are found as a
+    whole; single words say nothing and match nothing, like NULL and empty texts. Repeated
+    rows are reported each. Every
     document is searched for every item; a benchmark of more than BLOCK_BYTES is dealt to
     blocks by hash, and the documents are read once for each block.
     """

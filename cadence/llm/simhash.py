@@ -159,10 +159,20 @@ def near_copies(docs: DataFrame, words: int = 3, bits: int = 3) -> DataFrame:
 
 
 def one_of_each_group(docs: DataFrame, words: int = 3, bits: int = 3) -> DataFrame:
-    """``docs`` with only the smallest doc_id of each group of near copies, once.
+    """``docs`` with one row of each group of near copies: that of the smallest doc_id, NULL last.
 
-    Rows without a doc_id cannot be told apart and all stay.
+    Rows are told apart by a number of their own, so different texts that share a doc_id, or
+    have none, all stay. Texts without words, NULL among them, are one group.
     """
-    first = near_copies(docs, words, bits).filter("doc_id = component_id").select("doc_id").distinct()
-    named = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return named.unionByName(docs.filter("doc_id is null"))
+    number = "row_number"
+    while number in docs.columns:
+        number += "_"
+    folder = run_dir(docs.sparkSession, "near-copies")
+    # The numbers hold only once they are written.
+    rows = write_and_reload(docs.withColumn(number, F.monotonically_increasing_id()), f"{folder}/rows")
+    groups = near_copies(rows.select(F.col(number).alias("doc_id"), "text"), words, bits)
+    named = rows.select(F.col(number).alias("row"), F.col("doc_id").alias("named"))
+    first = F.min(F.struct(F.col("named").isNull().alias("unnamed"), "named", "row")).alias("first")
+    chosen = groups.join(named, groups["doc_id"] == named["row"]).groupBy("component_id").agg(first)
+    chosen = chosen.select(F.col("first.row").alias("chosen"))
+    return rows.join(chosen, rows[number] == chosen["chosen"], "left_semi").drop(number)

@@ -146,6 +146,6 @@ def test_leaks_are_found_in_any_order(spark, no_docs):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
     found = decontamination.find_leaks(docs, benchmark)
-    assert sorted((r.doc_id, r.item_id, r.coverage, r.tiles) for r in found.collect()) == [(0, 0, 1.0, 1), (1, 1, 1.0, 2)]
+    assert sorted((r.doc_id, r.item_id, r.coverage, r.tiles) for r in found.collect()) == [(0, 0, 1.0, 1), (1, 1, 1.0, 2), (6, 7, 1.0, 1)]
     assert decontamination.find_leaks(no_docs, benchmark).count() == 0
     assert decontamination.find_leaks(docs, benchmark.limit(0)).count() == 0
