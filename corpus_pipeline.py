@@ -21,35 +21,39 @@ from cadence.sources.tables import table_path
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Without the documents that the toxicity grammar rejects."""
+    """Without the documents that the toxicity grammar rejects; NULL and empty texts stay."""
     return without_toxic(docs, learn_grammar(docs, labels_of(spark, data_dir, "toxic")), threshold=0.7)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near copies."""
+    """One document of each group of near copies, that of the smallest doc_id; different texts that share an id stay."""
     return one_of_each_group(docs, words=3, bits=3)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Texts with each repeated string of 400 bytes only where it occurs first; documents of which nothing is left go."""
-    others = [c for c in docs.columns if c not in ("text", "n_chars")]
-    cut = remove_repeats(docs.withColumn("had_text", F.col("text").isNotNull()), 400, (*others, "had_text"), keep_first=True)
+    """Texts with each repeated string of 400 bytes only where it occurs first; documents of which nothing is left go.
+
+    NULL and empty texts stay as they are. An empty table gives no rows.
+    """
+    whole = docs.select("doc_id", "text", F.struct(*docs.columns).alias("document"))
+    cut = remove_repeats(whole, 400, ("document",), keep_first=True)
     cut = cut.filter((F.col("n_bytes") == 0) | (F.octet_length("kept") > 0))
-    text = F.when(F.col("had_text"), F.col("kept").cast("string"))
-    return cut.withColumn("text", text).withColumn("n_chars", F.length("text")).select(docs.columns)
+    text = F.when(F.col("document.text").isNotNull(), F.col("kept").cast("string"))
+    changed = {"text": text, "n_chars": F.length(text)}
+    return cut.select(*(changed.get(c, F.col(f"document.`{c}`")).alias(c) for c in docs.columns))
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Without the documents that hold benchmark items."""
+    """Without the documents that hold benchmark items, whatever their doc_id; NULL and empty texts stay."""
     # Whether a document leaks depends on its text alone, and its doc_id may be NULL or shared.
     texts = docs.select(F.xxhash64("text").alias("doc_id"), "text")
     leaks = find_leaks(texts, spark.read.parquet(table_path(data_dir, "benchmark")))
     leaks = leaks.select(F.col("doc_id").alias("leaked")).distinct()
-    return docs.join(leaks, F.xxhash64(docs["text"]) == F.col("leaked"), "left_anti")
+    return docs.join(leaks, F.xxhash64(docs["text"]) == leaks["leaked"], "left_anti")
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The place of every piece in sequences of 2,048 tokens."""
+    """The place of every piece in sequences of 2,048 tokens; a NULL or empty text is its separator alone."""
     return pack_documents(docs, default_tokenizer(), capacity=2048, separator=0)
 
 
