@@ -161,18 +161,16 @@ def near_copies(docs: DataFrame, words: int = 3, bits: int = 3) -> DataFrame:
 def one_of_each_group(docs: DataFrame, words: int = 3, bits: int = 3) -> DataFrame:
     """``docs`` with one row of each group of near copies: that of the smallest doc_id, NULL last.
 
-    Rows are told apart by a number of their own, so different texts that share a doc_id, or
-    have none, all stay. Texts without words, NULL among them, are one group.
+    Rows are told apart by doc_id and text, so different texts that share a doc_id, or have
+    none, all stay. Texts without words, NULL among them, are one group.
     """
-    number = "row_number"
-    while number in docs.columns:
-        number += "_"
-    folder = run_dir(docs.sparkSession, "near-copies")
-    # The numbers hold only once they are written.
-    rows = write_and_reload(docs.withColumn(number, F.monotonically_increasing_id()), f"{folder}/rows")
-    groups = near_copies(rows.select(F.col(number).alias("doc_id"), "text"), words, bits)
-    named = rows.select(F.col(number).alias("row"), F.col("doc_id").alias("named"))
+    key = "row_key"
+    while key in docs.columns:
+        key += "_"
+    rows = docs.withColumn(key, F.xxhash64("doc_id", "text"))
+    groups = near_copies(rows.select(F.col(key).alias("doc_id"), "text"), words, bits).select("doc_id", "component_id")
+    named = rows.select(F.col(key).alias("row"), F.col("doc_id").alias("named")).distinct()
     first = F.min(F.struct(F.col("named").isNull().alias("unnamed"), "named", "row")).alias("first")
-    chosen = groups.join(named, groups["doc_id"] == named["row"]).groupBy("component_id").agg(first)
+    chosen = groups.distinct().join(named, F.col("doc_id") == F.col("row")).groupBy("component_id").agg(first)
     chosen = chosen.select(F.col("first.row").alias("chosen"))
-    return rows.join(chosen, rows[number] == chosen["chosen"], "left_semi").drop(number)
+    return rows.join(chosen, rows[key] == chosen["chosen"], "left_semi").dropDuplicates([key]).drop(key)
