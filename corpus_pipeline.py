@@ -35,12 +35,13 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
     NULL and empty texts stay as they are. An empty table gives no rows.
     """
-    whole = docs.select("doc_id", "text", F.struct(*docs.columns).alias("document"))
+    others = F.struct(*(c for c in docs.columns if c not in ("text", "n_chars")))
+    whole = docs.select("doc_id", "text", F.struct(others.alias("columns"), F.col("text").isNotNull().alias("had_text")).alias("document"))
     cut = remove_repeats(whole, 400, ("document",), keep_first=True)
     cut = cut.filter((F.col("n_bytes") == 0) | (F.octet_length("kept") > 0))
-    text = F.when(F.col("document.text").isNotNull(), F.col("kept").cast("string"))
+    text = F.when(F.col("document.had_text"), F.col("kept").cast("string"))
     changed = {"text": text, "n_chars": F.length(text)}
-    return cut.select(*(changed.get(c, F.col(f"document.`{c}`")).alias(c) for c in docs.columns))
+    return cut.select(*(changed.get(c, F.col(f"document.columns.`{c}`")).alias(c) for c in docs.columns))
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
