@@ -40,7 +40,7 @@ def top_artists_by_song_count(m: DataFrame, k: int = 10, ties: str = "keep") ->
     )
 
 
-def loudest_artists(m: DataFrame, a: DataFrame, k: int = 10, missing: str = "zero") -> DataFrame:
+def loudest_artists(m: DataFrame, a: DataFrame | None = None, k: int = 10, missing: str = "zero") -> DataFrame:
     """Task 2: artists by mean loudness (dB), loudest first.
 
     ``missing='zero'`` keeps unanalysed songs and NULL loudness as 0 dB;
@@ -64,7 +64,7 @@ def loudest_artists(m: DataFrame, a: DataFrame, k: int = 10, missing: str = "zer
     )
 
 
-def top_artists_by_fade(m: DataFrame, a: DataFrame, k: int = 10) -> DataFrame:
+def top_artists_by_fade(m: DataFrame, a: DataFrame | None = None, k: int = 10) -> DataFrame:
     """Task 4: total positive fade-in plus fade-out time per named artist, in minutes."""
     rows = fade_columns(matched_songs(m, a)).filter(_named() & (F.col("fade") > 0))
     totals = rows.groupBy("artist_id").agg(

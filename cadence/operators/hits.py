@@ -62,9 +62,13 @@ def hot_song_modes(hot: DataFrame) -> DataFrame:
 
 def hot_song_terms(m: DataFrame, hot: DataFrame, k: int = 10) -> DataFrame:
     """Most frequent artist-term tokens over cohort songs with metadata (ties: term desc)."""
-    cohort_meta = m.join(hot.select("song_id"), "song_id", "left_semi")
+    return top_terms(m.join(hot.select("song_id"), "song_id", "left_semi"), k)
+
+
+def top_terms(songs: DataFrame, k: int = 10) -> DataFrame:
+    """Most frequent artist-term tokens of ``songs`` (ties: term desc)."""
     counts = (
-        cohort_meta.select(F.explode("artist_terms").alias("term"))
+        songs.select(F.explode("artist_terms").alias("term"))
         .groupBy("term")
         .agg(F.count(F.lit(1)).alias("occurrences"))
     )
@@ -72,7 +76,7 @@ def hot_song_terms(m: DataFrame, hot: DataFrame, k: int = 10) -> DataFrame:
 
 
 def hit_profile_by_threshold(
-    m: DataFrame, a: DataFrame, thresholds: list[float], k: int = 10
+    m: DataFrame, a: DataFrame | None, thresholds: list[float], k: int = 10
 ) -> DataFrame:
     """The hit profile for each threshold: one row per threshold, empty cohorts included.
 
@@ -80,21 +84,23 @@ def hit_profile_by_threshold(
     all profiles come from one grouped aggregate keyed by threshold; terms likewise
     from one ``(threshold, term)`` count, then a top-k per threshold.
     """
-    spark = a.sparkSession
+    spark = m.sparkSession
     values = sorted(float(t) for t in thresholds)
     grid = F.array(*[F.lit(t) for t in values])
     lowest = values[0]
     cleared = F.filter(grid, lambda t: F.col("hotness") > t)
     tagged = (
-        hot_songs(a, lowest)
+        hot_songs(m.filter("has_analysis") if a is None else a, lowest)
         .withColumn("threshold", F.explode(cleared))
     )
+    if a is None:
+        named = m.filter("has_metadata").select("artist_terms", F.explode(cleared).alias("threshold"))
+    else:
+        named = m.select("song_id", "artist_terms").join(tagged.select("song_id", "threshold"), "song_id")
     profiles = tagged.groupBy("threshold").agg(*_profile_aggregates())
 
     terms = (
-        m.select("song_id", "artist_terms")
-        .join(tagged.select("song_id", "threshold"), "song_id")
-        .select("threshold", F.explode("artist_terms").alias("term"))
+        named.select("threshold", F.explode("artist_terms").alias("term"))
         .groupBy("threshold", "term")
         .agg(F.count(F.lit(1)).alias("occurrences"))
     )
@@ -120,7 +126,7 @@ def hit_profile_by_threshold(
     )
 
 
-def hit_song_profile(m: DataFrame, a: DataFrame, threshold: float = 0.95, k: int = 10) -> DataFrame:
+def hit_song_profile(m: DataFrame, a: DataFrame | None = None, threshold: float = 0.95, k: int = 10) -> DataFrame:
     """Task 9's answer: cohort means, modes and the top terms in rank order, as one row."""
     return hit_profile_by_threshold(m, a, [threshold], k).select(*PROFILE_COLUMNS)
 

@@ -27,15 +27,30 @@ AUDIO_COLUMNS = [
 SONG_COLUMNS = ["song_id"] + META_SONG_COLUMNS + AUDIO_COLUMNS
 
 
-def matched_songs(m: DataFrame, a: DataFrame) -> DataFrame:
+def joined_songs(m: DataFrame, a: DataFrame) -> DataFrame:
+    """Every song of M or A, with what catalogue answers need of both and which of them have it.
+
+    Many answers can share this one join: functions that take M and A also take this table for M,
+    without A.
+    """
+    meta = m.select("song_id", *META_SONG_COLUMNS, "similar_artists", "artist_terms", F.lit(True).alias("has_metadata"))
+    audio = a.select("song_id", *AUDIO_COLUMNS, F.lit(True).alias("has_analysis"))
+    return meta.join(audio, "song_id", "full").fillna(False, ["has_metadata", "has_analysis"])
+
+
+def matched_songs(m: DataFrame, a: DataFrame | None = None) -> DataFrame:
     """Songs present in both M and A: artist and title from M, audio values from A."""
+    if a is None:
+        return m.filter("has_metadata and has_analysis").select(SONG_COLUMNS)
     return m.select("song_id", *META_SONG_COLUMNS).join(
         a.select("song_id", *AUDIO_COLUMNS), "song_id", "inner"
     ).select(SONG_COLUMNS)
 
 
-def catalog_songs(m: DataFrame, a: DataFrame) -> DataFrame:
+def catalog_songs(m: DataFrame, a: DataFrame | None = None) -> DataFrame:
     """Every song of M; audio values from A, NULL for songs never analysed."""
+    if a is None:
+        return m.filter("has_metadata").select(SONG_COLUMNS)
     return m.select("song_id", *META_SONG_COLUMNS).join(
         a.select("song_id", *AUDIO_COLUMNS), "song_id", "left"
     ).select(SONG_COLUMNS)

@@ -1,18 +1,20 @@
-"""Keep the latest record of each song, and merge new deliveries into such a table.
+"""Keep the latest record of each song, and add new deliveries to such a table.
 
 The reduction is an aggregate, not a window: ``max`` over a struct whose leading
 fields are the ordering timestamps picks the latest row, and Spark runs it as a
 partial (map-side) aggregate followed by a final one. Repeated deliveries of one
 hot key therefore collapse before the shuffle instead of piling into one task.
-Remaining ties are broken by the other columns, so the pick is deterministic.
+Remaining ties are broken by the other columns, so the pick is deterministic. A maximum does not
+depend on how its rows are cut into batches, so a maintained table only adds what is new.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadence.sources.storage import SnapshotTable
+from cadence.schemas import ANALYSIS_SCHEMA, METADATA_SCHEMA
+from cadence.sources.storage import MergedTable
 
 ANALYSIS_ORDER = ["analyzed_at", "loaded_at"]
 #: Names decide between rows loaded together, so that jobs which read nothing else keep the same row.
@@ -39,26 +41,11 @@ def latest_metadata(clean: DataFrame) -> DataFrame:
     return latest_per_key(clean, "song_id", METADATA_ORDER)
 
 
-def merge_latest(
-    table: SnapshotTable,
-    updates: DataFrame,
-    key: str,
-    order: list[str],
-    version: int | None = None,
-) -> int:
-    """Merge ``updates`` into ``table`` keeping the latest row per key; returns the version written.
+def latest_analysis_store(spark: SparkSession, root: str) -> MergedTable:
+    """The maintained table of latest analysis records (A) under ``root``."""
+    return MergedTable(spark, root, ANALYSIS_SCHEMA, latest_analysis)
 
-    The new snapshot is ``latest_per_key(current ∪ updates)``. Because the reduction is
-    a maximum, merging the same rows again, or in batches of any size and order,
-    yields the same table. An explicit ``version`` makes a replayed merge a no-op.
-    """
-    current_version = table.latest_version()
-    target = version if version is not None else (current_version or 0) + 1
-    if current_version is not None and target <= current_version:
-        return current_version
-    current = table.read(current_version) if current_version is not None else None
-    combined = updates.select(table.schema.fieldNames())
-    if current is not None:
-        combined = current.unionByName(combined)
-    table.write(latest_per_key(combined, key, order), target)
-    return target
+
+def latest_metadata_store(spark: SparkSession, root: str) -> MergedTable:
+    """The maintained table of latest metadata records (M) under ``root``."""
+    return MergedTable(spark, root, METADATA_SCHEMA, latest_metadata)

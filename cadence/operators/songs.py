@@ -10,7 +10,7 @@ from cadence.operators.ranking import top_k
 from cadence.operators.selection import rows_in_position_band
 
 
-def hottest_songs(m: DataFrame, a: DataFrame, k: int = 10) -> DataFrame:
+def hottest_songs(m: DataFrame, a: DataFrame | None = None, k: int = 10) -> DataFrame:
     """Task 3: titled songs with known, non-zero hotness, hottest first (ties: song_id desc)."""
     pool = matched_songs(m, a).filter(
         F.col("title").isNotNull() & F.col("hotness").isNotNull() & (F.col("hotness") != 0)
@@ -20,7 +20,7 @@ def hottest_songs(m: DataFrame, a: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
-def length_population(m: DataFrame, a: DataFrame) -> DataFrame:
+def length_population(m: DataFrame, a: DataFrame | None = None) -> DataFrame:
     """Task 5's population: titled songs with a known, non-zero duration."""
     return (
         matched_songs(m, a)
@@ -38,7 +38,7 @@ def _population_size(pop: DataFrame) -> DataFrame:
     return pop.agg(F.count(F.lit(1)).alias("__n")).withColumn("__all", F.lit(0))
 
 
-def _length_list(m: DataFrame, a: DataFrame, k: int | None, ascending: bool) -> DataFrame:
+def _length_list(m: DataFrame, a: DataFrame | None, k: int | None, ascending: bool) -> DataFrame:
     pop = length_population(m, a)
     ranked = top_k(pop, "duration", "song_id", k if k is not None else 5, ascending=ascending)
     if k is None:
@@ -51,17 +51,17 @@ def _length_list(m: DataFrame, a: DataFrame, k: int | None, ascending: bool) ->
     return ranked.select("rank", "song_id", "title", (F.col("duration") / 60).alias("minutes"))
 
 
-def longest_songs(m: DataFrame, a: DataFrame, k: int | None = None) -> DataFrame:
+def longest_songs(m: DataFrame, a: DataFrame | None = None, k: int | None = None) -> DataFrame:
     """Task 5: longest songs (ties: song_id desc); k defaults from the population size."""
     return _length_list(m, a, k, ascending=False)
 
 
-def shortest_songs(m: DataFrame, a: DataFrame, k: int | None = None) -> DataFrame:
+def shortest_songs(m: DataFrame, a: DataFrame | None = None, k: int | None = None) -> DataFrame:
     """Task 5: shortest songs over the same population and list length."""
     return _length_list(m, a, k, ascending=True)
 
 
-def median_length_songs(m: DataFrame, a: DataFrame, k: int | None = None) -> DataFrame:
+def median_length_songs(m: DataFrame, a: DataFrame | None = None, k: int | None = None) -> DataFrame:
     """Task 5: the rows centred on the lower median of (duration asc, song_id desc).
 
     Positions c - k div 2 .. c + k div 2 with c = (N - 1) div 2; ties stay separate rows.
@@ -80,7 +80,7 @@ def median_length_songs(m: DataFrame, a: DataFrame, k: int | None = None) -> Dat
     )
 
 
-def top_dance_energy_songs(m: DataFrame, a: DataFrame, k: int = 10) -> DataFrame:
+def top_dance_energy_songs(m: DataFrame, a: DataFrame | None = None, k: int = 10) -> DataFrame:
     """Task 6: titled songs by danceability + energy; both known and not both zero."""
     d, e = F.col("danceability"), F.col("energy")
     pool = matched_songs(m, a).filter(

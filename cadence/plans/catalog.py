@@ -1,9 +1,9 @@
 """The catalogue job: answers to tasks 1-6, 8 and 9 as one long table, and its text report.
 
-M and A are reduced once per run and written to the run folder; every answer is
-then a small plan over those two tables (top-k answers never sort the whole
-input), and all answers are unioned into one ``(task, rank, item_id, item_name,
-value)`` table.
+M and A are reduced and joined once per run, and the joined songs written to the run
+folder; every answer is then a small plan over that table, without a join of songs
+(top-k answers never sort the whole input), and all answers are unioned into one
+``(task, rank, item_id, item_name, value)`` table.
 """
 
 from __future__ import annotations
@@ -58,14 +58,15 @@ def _answers(task: str, df: DataFrame, rank: str, item: str, name: str | None, v
     )
 
 
-def catalog_answers(m: DataFrame, a: DataFrame, threshold: float = 0.95) -> DataFrame:
-    """All catalogue answers, tagged by task, from the latest metadata M and analysis A."""
+def catalog_answers(joined: DataFrame, threshold: float = 0.95) -> DataFrame:
+    """All catalogue answers, tagged by task, from ``joined_songs`` of the latest records."""
+    m = joined.filter("has_metadata")
     in_degree = similarity.artist_in_degree(m)
     generic = similarity.generic_and_unique_artists(in_degree).withColumn(
         "rank", F.when(F.col("kind") == "generic", 0).otherwise(1)
     )
-    hot = hits.hot_songs(a, threshold)
-    profile = hits.hit_song_profile(m, a, threshold)
+    profile = hits.hit_song_profile(joined, threshold=threshold)
+    terms = m.filter(F.col("hotness") > threshold)
     profile_rows = profile.select(
         F.explode(
             F.array(
@@ -78,15 +79,15 @@ def catalog_answers(m: DataFrame, a: DataFrame, threshold: float = 0.95) -> Data
     ).select("__m.*")
     parts = [
         _answers("songs_per_artist", artists.top_artists_by_song_count(m), "rank", "artist_id", "artist_name", "songs"),
-        _answers("loudness", artists.loudest_artists(m, a), "rank", "artist_id", "artist_name", "avg_loudness"),
-        _answers("hotness", songs.hottest_songs(m, a), "rank", "song_id", "title", "hotness"),
-        _answers("fade", artists.top_artists_by_fade(m, a), "rank", "artist_id", "artist_name", "fade_minutes"),
-        _answers("longest", songs.longest_songs(m, a), "rank", "song_id", "title", "minutes"),
-        _answers("shortest", songs.shortest_songs(m, a), "rank", "song_id", "title", "minutes"),
-        _answers("median", songs.median_length_songs(m, a), "position", "song_id", "title", "minutes"),
-        _answers("dance_energy", songs.top_dance_energy_songs(m, a), "rank", "song_id", "title", "score"),
+        _answers("loudness", artists.loudest_artists(joined), "rank", "artist_id", "artist_name", "avg_loudness"),
+        _answers("hotness", songs.hottest_songs(joined), "rank", "song_id", "title", "hotness"),
+        _answers("fade", artists.top_artists_by_fade(joined), "rank", "artist_id", "artist_name", "fade_minutes"),
+        _answers("longest", songs.longest_songs(joined), "rank", "song_id", "title", "minutes"),
+        _answers("shortest", songs.shortest_songs(joined), "rank", "song_id", "title", "minutes"),
+        _answers("median", songs.median_length_songs(joined), "position", "song_id", "title", "minutes"),
+        _answers("dance_energy", songs.top_dance_energy_songs(joined), "rank", "song_id", "title", "score"),
         _answers("generic_unique", generic, "rank", "artist_id", "artist_name", "mentions"),
-        _answers("hit_terms", hits.hot_song_terms(m, hot), "rank", "term", None, "occurrences"),
+        _answers("hit_terms", hits.top_terms(terms), "rank", "term", None, "occurrences"),
         _answers("hit_profile", profile_rows, "rank", "item_id", None, "value"),
     ]
     result = parts[0]

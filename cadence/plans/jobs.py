@@ -21,13 +21,12 @@ from cadence.operators.cleaning import (
     clean_metadata,
     features_quarantine,
 )
-from cadence.operators.joins import fade_columns
-from cadence.operators.latest import ANALYSIS_ORDER, METADATA_ORDER, merge_latest
+from cadence.operators.joins import fade_columns, joined_songs
 from cadence.plans.catalog import average_song_answers, catalog_answers, report_lines, write_report
 from cadence.schemas import ANALYSIS_SCHEMA, FEATURES_RAW_COLUMNS, METADATA_SCHEMA
 from cadence.sources.csv import read_analysis_csv, read_metadata_csv, read_named_csv
 from cadence.sources.libsvm import read_libsvm, write_libsvm
-from cadence.sources.storage import SnapshotTable, write_and_reload
+from cadence.sources.storage import MergedTable, SnapshotTable, write_and_reload
 
 
 def ingest_analysis(raw: DataFrame, clean_path: str, quarantine_path: str) -> DataFrame:
@@ -54,25 +53,14 @@ def ingest_features(raw: DataFrame, clean_path: str, quarantine_path: str) -> Da
     return spark.read.schema(typed.schema).parquet(clean_path)
 
 
-def latest_analysis_store(spark: SparkSession, root: str) -> SnapshotTable:
-    """The table of latest analysis records (A), kept as snapshots under ``root``."""
-    return SnapshotTable(spark, root, ANALYSIS_SCHEMA)
-
-
-def latest_metadata_store(spark: SparkSession, root: str) -> SnapshotTable:
-    """The table of latest metadata records (M), kept as snapshots under ``root``."""
-    return SnapshotTable(spark, root, METADATA_SCHEMA)
-
-
-def upsert_analysis(table: SnapshotTable, clean_rows: DataFrame, version: int | None = None) -> int:
+def upsert_analysis(table: MergedTable, clean_rows: DataFrame, version: int | None = None) -> int:
     """Merge clean analysis rows into the latest-record table; idempotent."""
-    return merge_latest(table, clean_rows, "song_id", ANALYSIS_ORDER, version)
+    return table.merge(clean_rows, version)
 
 
-def upsert_metadata(table: SnapshotTable, clean_rows: DataFrame, version: int | None = None) -> int:
+def upsert_metadata(table: MergedTable, clean_rows: DataFrame, version: int | None = None) -> int:
     """Merge clean metadata rows with a song id into the latest-record table; idempotent."""
-    keyed = clean_rows.filter(F.col("song_id").isNotNull())
-    return merge_latest(table, keyed, "song_id", METADATA_ORDER, version)
+    return table.merge(clean_rows, version)
 
 
 def build_song_catalog(m: DataFrame, a_with_segments: DataFrame) -> DataFrame:
@@ -119,14 +107,12 @@ def run_catalog_job(m: DataFrame, a: DataFrame, run_folder: str, with_average_so
 
     ``with_average_song`` adds task 7, for which ``a`` must hold the segment lists.
 
-    M and A are materialised in ``run_folder`` first, so the eleven answers read two
-    small reduced tables instead of re-reading and re-reducing the raw input.
+    The joined songs are written to ``run_folder`` first, so the eleven answers read one
+    narrow table instead of reducing and joining the raw input again.
     """
-    m_saved = write_and_reload(m, f"{run_folder}/latest_metadata")
-    a_saved = write_and_reload(a, f"{run_folder}/latest_analysis")
-    answers = catalog_answers(m_saved, a_saved)
+    answers = catalog_answers(write_and_reload(joined_songs(m, a), f"{run_folder}/songs"))
     if with_average_song:
-        average = segments.average_song(segments.valid_segments(segments.parse_segments(a_saved)))
+        average = segments.average_song(segments.valid_segments(segments.parse_segments(a)))
         answers = answers.unionByName(average_song_answers(average))
     answers = write_and_reload(answers, f"{run_folder}/answers")
     lines = report_lines(answers)

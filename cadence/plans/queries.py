@@ -28,6 +28,7 @@ from cadence.operators import (
     similarity,
     songs,
 )
+from cadence.operators.latest import latest_analysis_store, latest_metadata_store
 from cadence.plans import jobs
 from cadence.plans.inputs import (
     catalogue,
@@ -404,15 +405,15 @@ def ingest_song_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_song_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Latest analysis record per song, merged into a snapshot table."""
-    table = jobs.latest_analysis_store(spark, run_dir(spark, "latest_song_analysis"))
+    """Latest analysis record per song, merged into a maintained table."""
+    table = latest_analysis_store(spark, run_dir(spark, "latest_song_analysis"))
     jobs.upsert_analysis(table, clean_analysis_rows(spark, data_dir))
     return table.read()
 
 
 def upsert_song_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Latest metadata record per song, merged into a snapshot table."""
-    table = jobs.latest_metadata_store(spark, run_dir(spark, "latest_song_metadata"))
+    """Latest metadata record per song, merged into a maintained table."""
+    table = latest_metadata_store(spark, run_dir(spark, "latest_song_metadata"))
     jobs.upsert_metadata(table, clean_metadata_rows(spark, data_dir))
     return table.read()
 

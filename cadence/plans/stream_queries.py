@@ -11,8 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cadence.schemas import ANALYSIS_SCHEMA, METADATA_SCHEMA
-from cadence.sources.storage import SnapshotTable, run_dir
+from cadence.operators.latest import latest_analysis_store, latest_metadata_store
+from cadence.sources.storage import run_dir
 from cadence.streaming import aggregates, ingest, overdue, sessions
 
 
@@ -22,7 +22,7 @@ def stream_ingest_song_analysis(spark: SparkSession, data_dir: str) -> DataFrame
     ingest.start_analysis_ingest(
         spark, data_dir, f"{root}/latest", f"{root}/quarantine", f"{root}/checkpoint"
     ).awaitTermination()
-    return SnapshotTable(spark, f"{root}/latest", ANALYSIS_SCHEMA).read_or_empty()
+    return latest_analysis_store(spark, f"{root}/latest").read_or_empty()
 
 
 def stream_ingest_song_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,7 +31,7 @@ def stream_ingest_song_metadata(spark: SparkSession, data_dir: str) -> DataFrame
     ingest.start_metadata_ingest(
         spark, data_dir, f"{root}/latest", f"{root}/quarantine", f"{root}/checkpoint"
     ).awaitTermination()
-    return SnapshotTable(spark, f"{root}/latest", METADATA_SCHEMA).read_or_empty()
+    return latest_metadata_store(spark, f"{root}/latest").read_or_empty()
 
 
 def streaming_artist_song_counts(spark: SparkSession, data_dir: str) -> DataFrame:

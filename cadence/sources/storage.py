@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Callable
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -85,7 +86,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(target))
 
 
+def folder_bytes(spark: SparkSession, path: str) -> int:
+    """Size of all files below ``path``."""
+    fs, folder = _file_system(spark, path)
+    return int(fs.getContentSummary(folder).getLength())
+
+
 _VERSION = re.compile(r"^v(\d{8})-[0-9a-f]+$")
+_MERGED = re.compile(r"^m(\d{8})-(\d{8})-[0-9a-f]+$")
 
 
 class SnapshotTable:
@@ -146,3 +154,83 @@ class SnapshotTable:
         target = f"{self.root}/v{version:08d}-{uuid.uuid4().hex[:8]}"
         df.select([F.col(f.name) for f in self.schema.fields]).write.parquet(target)
         return True
+
+
+class MergedTable(SnapshotTable):
+    """A table that equals ``reduce`` of all batches written to it, such as the latest row per key.
+
+    A batch is reduced and written once, as snapshot ``version``, so a small batch costs little
+    however large the table is. Readers reduce what the snapshots hold together; for that,
+    ``reduce`` must give the same table in whichever order and groups it gets the rows.
+
+    From ``most_runs`` pieces on, the newest are merged into a larger one wherever they outweigh
+    the piece before them. Each row is thereby rewritten only as often as the table doubles.
+    Merged pieces are folders ``m<first>-<last>-<random>`` beside the snapshots, which stay.
+    """
+
+    def __init__(
+        self, spark: SparkSession, root: str, schema, reduce: Callable[[DataFrame], DataFrame], most_runs: int = 8
+    ):
+        super().__init__(spark, root, schema)
+        self.reduce = reduce
+        self.most_runs = most_runs
+
+    def _runs(self, version: int | None = None) -> list[tuple[int, int, str]]:
+        """(first version, last version, folder) of the fewest pieces up to ``version``, newest first."""
+        single = self._committed()
+        widest: dict[int, tuple[int, str]] = {v: (v, path) for v, path in single.items()}
+        for name in sorted(list_children(self.spark, self.root)):
+            if (match := _MERGED.match(name)) and path_exists(self.spark, f"{self.root}/{name}/_SUCCESS"):
+                first, last = int(match.group(1)), int(match.group(2))
+                widest[last] = min(widest[last], (first, f"{self.root}/{name}"))
+        runs: list[tuple[int, int, str]] = []
+        for last in sorted(single, reverse=True):
+            if (version is None or last <= version) and (not runs or last < runs[-1][0]):
+                runs.append((widest[last][0], last, widest[last][1]))
+        return runs
+
+    def _rows(self, runs: list[tuple[int, int, str]]) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(*[path for _, _, path in runs])
+
+    def read(self, version: int | None = None) -> DataFrame | None:
+        """The table after ``version`` (default: the newest), or None before the first one."""
+        runs = self._runs(version)
+        if not runs:
+            return None
+        return self._rows(runs) if len(runs) == 1 else self.reduce(self._rows(runs))
+
+    def read_matching(self, keys: DataFrame, version: int) -> DataFrame:
+        """The table's rows after ``version`` whose key is in ``keys`` (the key columns, none repeated).
+
+        Other rows are left out before the reduction, so only the matching ones are grouped.
+        """
+        return self.reduce(self._rows(self._runs(version)).join(keys, keys.columns, "left_semi"))
+
+    def write(self, df: DataFrame, version: int) -> bool:
+        """Add the batch ``version`` unless it is there already; True if written."""
+        written = super().write(self.reduce(df), version)
+        if written:
+            self._merge_newest()
+        return written
+
+    def merge(self, df: DataFrame, version: int | None = None) -> int:
+        """Add a batch as ``version`` (default: the next one) and return the newest version.
+
+        A version that is not newer than the table is taken for a repeated batch and skipped.
+        """
+        newest = self.latest_version() or 0
+        target = newest + 1 if version is None else version
+        if target > newest:
+            self.write(df, target)
+        return max(target, newest)
+
+    def _merge_newest(self) -> None:
+        runs = self._runs()
+        if len(runs) < self.most_runs:
+            return
+        sizes = [folder_bytes(self.spark, path) for _, _, path in runs]
+        merged = max((i + 1 for i in range(1, len(runs)) if sizes[i] <= sum(sizes[:i])), default=1)
+        if merged > 1:
+            target = f"{self.root}/m{runs[merged - 1][0]:08d}-{runs[0][1]:08d}-{uuid.uuid4().hex[:8]}"
+            table = self.reduce(self._rows(runs[:merged]))
+            table.select([F.col(f.name) for f in self.schema.fields]).write.parquet(target)

@@ -5,7 +5,7 @@ records are reduced to the latest per song, compared with the current
 latest-record table, and only the difference ("+1 for the new record, -1 for the
 record it replaces") is added to the aggregate table. Aggregates are stored keyed
 by (artist, name) so that the least name stays exact when a record is withdrawn.
-Tables are snapshots versioned by batch id; a replayed batch is a no-op.
+Each batch writes only its own changes, versioned by batch id; a replayed batch is a no-op.
 
 Hourly analysis counts decide lateness against the greatest analysis time seen
 among earlier-loaded records; hot-song alerts keep the first qualifying record per
@@ -24,16 +24,11 @@ from pyspark.sql import types as T
 
 from cadence.functions import is_blank, is_finite
 from cadence.operators.cleaning import clean_analysis, clean_metadata
-from cadence.operators.latest import (
-    ANALYSIS_ORDER,
-    METADATA_ORDER,
-    latest_metadata,
-    latest_per_key,
-    merge_latest,
-)
+from cadence.operators.joins import joined_songs
+from cadence.operators.latest import latest_analysis_store, latest_metadata, latest_metadata_store
 from cadence.plans.catalog import catalog_answers
-from cadence.schemas import ANALYSIS_SCHEMA, METADATA_RAW_SCHEMA, METADATA_SCHEMA
-from cadence.sources.storage import SnapshotTable
+from cadence.schemas import ANALYSIS_SCHEMA, METADATA_RAW_SCHEMA
+from cadence.sources.storage import MergedTable, SnapshotTable, materialise
 from cadence.streaming.sources import analysis_stream, metadata_stream, run_batches
 
 Contributions = Callable[[DataFrame, int], DataFrame]
@@ -84,15 +79,20 @@ IN_DEGREE_SCHEMA = T.StructType(
 )
 
 
+def sum_contributions(rows: DataFrame) -> DataFrame:
+    """The measures of ``rows`` summed per artist id and name, without rows that cancel out."""
+    measures = [c for c in rows.columns if c not in ("artist_id", "artist_name")]
+    sums = rows.groupBy("artist_id", "artist_name").agg(*[F.sum(m).alias(m) for m in measures])
+    return sums.filter(" or ".join(f"{m} != 0" for m in measures))
+
+
 class MaintainedMetadataAggregate:
     """foreachBatch handler keeping the latest metadata per song and an additive aggregate of it."""
 
     def __init__(self, spark: SparkSession, root: str, contributions: Contributions, schema: T.StructType):
-        self.latest = SnapshotTable(spark, f"{root}/latest_metadata", METADATA_SCHEMA)
-        self.aggregate = SnapshotTable(spark, f"{root}/aggregate", schema)
+        self.latest = latest_metadata_store(spark, f"{root}/latest_metadata")
+        self.aggregate = MergedTable(spark, f"{root}/aggregate", schema, sum_contributions)
         self.contributions = contributions
-        self.keys = ["artist_id", "artist_name"]
-        self.measures = [f.name for f in schema.fields if f.name not in self.keys]
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
@@ -101,21 +101,13 @@ class MaintainedMetadataAggregate:
             return
         incoming = latest_metadata(clean_metadata(batch).filter(F.col("song_id").isNotNull()))
         incoming = incoming.persist(StorageLevel.MEMORY_AND_DISK)
-        current = self.latest.read(previous) if previous is not None else None
-        if current is None:
+        if previous is None:
             replaced = incoming.limit(0)
         else:
-            replaced = current.join(incoming.select("song_id"), "song_id", "left_semi")
-        winners = latest_per_key(replaced.unionByName(incoming), "song_id", METADATA_ORDER)
-        delta = self.contributions(winners, 1).unionByName(self.contributions(replaced, -1))
-        before = self.aggregate.read(previous) if previous is not None else None
-        combined = delta if before is None else before.unionByName(delta)
-        summed = combined.groupBy(*self.keys).agg(*[F.sum(m).alias(m) for m in self.measures])
-        nonzero = F.lit(False)
-        for m in self.measures:
-            nonzero = nonzero | (F.col(m) != 0)
-        self.aggregate.write(summed.filter(nonzero), version)
-        merge_latest(self.latest, incoming, "song_id", METADATA_ORDER, version)
+            replaced = self.latest.read_matching(incoming.select("song_id"), previous)
+        winners = latest_metadata(replaced.unionByName(incoming))
+        self.aggregate.write(self.contributions(winners, 1).unionByName(self.contributions(replaced, -1)), version)
+        self.latest.merge(incoming, version)
         incoming.unpersist()
 
 
@@ -219,6 +211,11 @@ LATE_SCHEMA = T.StructType(
 _HOUR_US = 3_600_000_000
 
 
+def sum_rows(counts: DataFrame) -> DataFrame:
+    """Rows per analysis hour and song."""
+    return counts.groupBy("window_start", "song_id").agg(F.sum("rows").alias("rows"))
+
+
 class HourlyAnalysisCounts:
     """foreachBatch handler: drop late analysis rows, count kept rows per analysis hour.
 
@@ -230,7 +227,7 @@ class HourlyAnalysisCounts:
 
     def __init__(self, spark: SparkSession, root: str, allowed_hours: float = 2.0):
         self.allowed_us = int(allowed_hours * _HOUR_US)
-        self.counts = SnapshotTable(spark, f"{root}/hour_song_rows", HOURLY_STATE_SCHEMA)
+        self.counts = MergedTable(spark, f"{root}/hour_song_rows", HOURLY_STATE_SCHEMA, sum_rows)
         self.high_mark = SnapshotTable(spark, f"{root}/high_mark", HIGH_MARK_SCHEMA)
         self.late = SnapshotTable(spark, f"{root}/late_rows", LATE_SCHEMA)
 
@@ -254,12 +251,9 @@ class HourlyAnalysisCounts:
         judged = rows.join(marked.select("loaded_us", "before"), "loaded_us").withColumn("late", late)
         self.late.write(judged.filter("late"), version)
         self.high_mark.write(marked.orderBy(F.col("loaded_us").desc()).limit(1), version)
-        kept = judged.filter("not late").groupBy(
-            _floor_to("analyzed_at", _HOUR_US).alias("window_start"), "song_id"
-        ).agg(F.count(F.lit(1)).alias("rows"))
-        before = self.counts.read(previous) if previous is not None else None
-        merged = kept if before is None else before.unionByName(kept)
-        self.counts.write(merged.groupBy("window_start", "song_id").agg(F.sum("rows").alias("rows")), version)
+        self.counts.write(judged.filter("not late").select(
+            _floor_to("analyzed_at", _HOUR_US).alias("window_start"), "song_id", F.lit(1).cast("bigint").alias("rows")
+        ), version)
         rows.unpersist()
 
     def result(self) -> DataFrame:
@@ -296,9 +290,13 @@ ALERT_SCHEMA = T.StructType(
 
 def first_hot_records(rows: DataFrame, threshold: float = 0.95) -> DataFrame:
     """Per song, the earliest record (by loaded_at, then analyzed_at) with finite hotness above ``threshold``."""
-    hot = rows.filter(~is_blank("song_id") & is_finite("hotness") & (F.col("hotness") > threshold))
+    return first_records(rows.filter(~is_blank("song_id") & is_finite("hotness") & (F.col("hotness") > threshold)))
+
+
+def first_records(rows: DataFrame) -> DataFrame:
+    """Per song, its earliest row by loaded_at, then analyzed_at."""
     packed = F.min(F.struct("loaded_at", "analyzed_at", "hotness")).alias("__first")
-    return hot.groupBy("song_id").agg(packed).select(
+    return rows.groupBy("song_id").agg(packed).select(
         "song_id", "__first.hotness", "__first.analyzed_at", "__first.loaded_at"
     )
 
@@ -307,7 +305,7 @@ class HotSongAlerts:
     """foreachBatch handler: emit each song's first hot record once and remember it."""
 
     def __init__(self, spark: SparkSession, root: str, threshold: float = 0.95):
-        self.alerted = SnapshotTable(spark, f"{root}/alerted", ALERT_SCHEMA)
+        self.alerted = MergedTable(spark, f"{root}/alerted", ALERT_SCHEMA, first_records)
         self.emitted = SnapshotTable(spark, f"{root}/alerts", ALERT_SCHEMA)
         self.threshold = threshold
 
@@ -320,11 +318,7 @@ class HotSongAlerts:
         before = self.alerted.read(previous) if previous is not None else None
         fresh = first if before is None else first.join(before.select("song_id"), "song_id", "left_anti")
         self.emitted.write(fresh, version)
-        merged = first if before is None else before.unionByName(first)
-        earliest = merged.groupBy("song_id").agg(
-            F.min(F.struct("loaded_at", "analyzed_at", "hotness")).alias("__first")
-        ).select("song_id", "__first.hotness", "__first.analyzed_at", "__first.loaded_at")
-        self.alerted.write(earliest, version)
+        self.alerted.write(first, version)
         first.unpersist()
 
 
@@ -354,8 +348,8 @@ class CatalogAnswersSink:
     """foreachBatch handler over both record streams: merge each side, then rewrite the answers."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.metadata = SnapshotTable(spark, f"{root}/latest_metadata", METADATA_SCHEMA)
-        self.analysis = SnapshotTable(spark, f"{root}/latest_analysis", ANALYSIS_SCHEMA)
+        self.metadata = latest_metadata_store(spark, f"{root}/latest_metadata")
+        self.analysis = latest_analysis_store(spark, f"{root}/latest_analysis")
         self.answers = SnapshotTable(spark, f"{root}/answers", ANSWER_SCHEMA)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
@@ -363,17 +357,10 @@ class CatalogAnswersSink:
         rows = batch.persist(StorageLevel.MEMORY_AND_DISK)
         meta_rows = rows.filter(F.col("__source") == "metadata").select(METADATA_RAW_SCHEMA.fieldNames())
         analysis_rows = rows.filter(F.col("__source") == "analysis").select(ANALYSIS_SCHEMA.fieldNames())
-        merge_latest(
-            self.metadata,
-            clean_metadata(meta_rows).filter(F.col("song_id").isNotNull()),
-            "song_id",
-            METADATA_ORDER,
-            version,
-        )
-        merge_latest(self.analysis, clean_analysis(analysis_rows), "song_id", ANALYSIS_ORDER, version)
-        m = self.metadata.read_or_empty()
-        a = self.analysis.read_or_empty()
-        self.answers.write(catalog_answers(m, a), version)
+        self.metadata.merge(clean_metadata(meta_rows), version)
+        self.analysis.merge(clean_analysis(analysis_rows), version)
+        songs = materialise(joined_songs(self.metadata.read(), self.analysis.read()))
+        self.answers.write(catalog_answers(songs), version)
         rows.unpersist()
 
 

@@ -1,7 +1,7 @@
 """Continuous ingest: keep the latest record per song as records land.
 
 Each micro-batch is cleaned, its blank-id rows go to a quarantine table, and the
-rest is merged into the latest-record table as snapshot version ``batch_id + 1``.
+rest is added to the latest-record table as version ``batch_id + 1``; only the batch is written.
 The merge keeps, per song, the maximum by (analyzed_at, loaded_at) or loaded_at,
 so the final table does not depend on how records were cut into batches; a
 replayed batch finds its version already committed and is skipped.
@@ -11,13 +11,12 @@ from __future__ import annotations
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cadence.functions import is_blank
 from cadence.operators.cleaning import analysis_quarantine, clean_analysis, clean_metadata
-from cadence.operators.latest import ANALYSIS_ORDER, METADATA_ORDER, merge_latest
-from cadence.schemas import ANALYSIS_SCHEMA, METADATA_RAW_SCHEMA, METADATA_SCHEMA
+from cadence.operators.latest import latest_analysis_store, latest_metadata_store
+from cadence.schemas import ANALYSIS_SCHEMA, METADATA_RAW_SCHEMA
 from cadence.sources.storage import SnapshotTable
 from cadence.streaming.sources import analysis_stream, metadata_stream, run_batches
 
@@ -26,13 +25,13 @@ class LatestAnalysisSink:
     """foreachBatch handler: quarantine blank ids, merge the rest into the latest-analysis table."""
 
     def __init__(self, spark: SparkSession, table_root: str, quarantine_root: str):
-        self.table = SnapshotTable(spark, table_root, ANALYSIS_SCHEMA)
+        self.table = latest_analysis_store(spark, table_root)
         self.quarantine = SnapshotTable(spark, quarantine_root, ANALYSIS_SCHEMA)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         rows = batch.persist(StorageLevel.MEMORY_AND_DISK)
         self.quarantine.write(analysis_quarantine(rows), batch_id + 1)
-        merge_latest(self.table, clean_analysis(rows), "song_id", ANALYSIS_ORDER, batch_id + 1)
+        self.table.merge(clean_analysis(rows), batch_id + 1)
         rows.unpersist()
 
 
@@ -40,14 +39,13 @@ class LatestMetadataSink:
     """foreachBatch handler: clean metadata, quarantine rows without a song id, merge the rest."""
 
     def __init__(self, spark: SparkSession, table_root: str, quarantine_root: str):
-        self.table = SnapshotTable(spark, table_root, METADATA_SCHEMA)
+        self.table = latest_metadata_store(spark, table_root)
         self.quarantine = SnapshotTable(spark, quarantine_root, METADATA_RAW_SCHEMA)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         rows = batch.persist(StorageLevel.MEMORY_AND_DISK)
         self.quarantine.write(rows.filter(is_blank("song_id")), batch_id + 1)
-        keyed = clean_metadata(rows).filter(F.col("song_id").isNotNull())
-        merge_latest(self.table, keyed, "song_id", METADATA_ORDER, batch_id + 1)
+        self.table.merge(clean_metadata(rows), batch_id + 1)
         rows.unpersist()
 
 

@@ -7,13 +7,13 @@ A warning is therefore final when it is written, however the streams are cut or
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
 
 from cadence.functions import is_blank
-from cadence.sources.storage import SnapshotTable
+from cadence.sources.storage import MergedTable, SnapshotTable
 from cadence.streaming.sources import analysis_stream, metadata_stream, run_batches
 
 
@@ -25,20 +25,21 @@ SEEN_SCHEMA = _schema("first_seen", "first_analysed", "last_analysed")
 WARNING_SCHEMA = _schema("first_seen", "deadline")
 
 
-def _times() -> list[Column]:
-    return [
+def times_per_song(rows: DataFrame) -> DataFrame:
+    """One row of ``SEEN_SCHEMA`` for each song."""
+    return rows.groupBy("song_id").agg(
         F.min("first_seen").alias("first_seen"),
         F.min("first_analysed").alias("first_analysed"),
         F.max("last_analysed").alias("last_analysed"),
-    ]
+    )
 
 
 def overdue_songs(seen: DataFrame, days: int) -> DataFrame:
-    """Songs whose deadline is over and was missed, from rows of ``SEEN_SCHEMA``."""
+    """Songs whose deadline is over and was missed, from a row of ``SEEN_SCHEMA`` for each song."""
     now = seen.agg(F.max("last_analysed").cast("string")).first()[0]
     deadline = F.col("first_seen") + F.make_dt_interval(F.lit(days))
     late = F.col("first_analysed").isNull() | (F.col("first_analysed") > F.col("deadline"))
-    songs = seen.groupBy("song_id").agg(*_times()).withColumn("deadline", deadline)
+    songs = seen.withColumn("deadline", deadline)
     return songs.filter((F.col("deadline") < F.lit(now).cast("timestamp_ntz")) & late).select(WARNING_SCHEMA.names)
 
 
@@ -50,7 +51,7 @@ class OverdueAnalyses:
     """
 
     def __init__(self, spark: SparkSession, root: str, days: int = 30):
-        self.seen = SnapshotTable(spark, f"{root}/seen", SEEN_SCHEMA)
+        self.seen = MergedTable(spark, f"{root}/seen", SEEN_SCHEMA, times_per_song)
         self.warnings = SnapshotTable(spark, f"{root}/warnings", WARNING_SCHEMA)
         self.days = days
 
@@ -62,8 +63,8 @@ class OverdueAnalyses:
             analysed.alias("first_analysed"),
             analysed.alias("last_analysed"),
         )
-        self.seen.write(times.groupBy("song_id").agg(*_times()), batch_id + 1)
-        due = overdue_songs(self.seen.read_all(), self.days)
+        self.seen.write(times, batch_id + 1)
+        due = overdue_songs(self.seen.read(), self.days)
         self.warnings.write(due.join(self.warnings.read_all(), "song_id", "left_anti"), batch_id + 1)
 
 

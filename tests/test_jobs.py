@@ -8,10 +8,11 @@ from conftest import assert_same_rows, rows_of
 from pyspark.sql import functions as F
 
 from cadence.operators import artists, hits, similarity, songs
-from cadence.operators.latest import latest_analysis
+from cadence.operators.latest import latest_analysis, latest_analysis_store, latest_metadata_store
 from cadence.plans import jobs, queries
 from cadence.plans.catalog import TASK_HEADINGS
 from cadence.plans.inputs import catalogue, clean_analysis_rows, clean_metadata_rows, raw_analysis
+from cadence.sources.storage import SnapshotTable
 
 
 def _fresh() -> str:
@@ -36,19 +37,19 @@ def test_merge_is_idempotent_and_order_free(spark, data_root):
     rows = clean_analysis_rows(spark, data_dir)
     expected = rows_of(latest_analysis(rows))
 
-    once = jobs.latest_analysis_store(spark, f"{_fresh()}/a")
+    once = latest_analysis_store(spark, f"{_fresh()}/a")
     jobs.upsert_analysis(once, rows)
     jobs.upsert_analysis(once, rows)  # the same input again changes nothing
     assert_same_rows(rows_of(once.read()), expected)
 
-    batched = jobs.latest_analysis_store(spark, f"{_fresh()}/a")
+    batched = latest_analysis_store(spark, f"{_fresh()}/a")
     # Three batches, later records first: the table must not depend on arrival order.
     parts = rows.randomSplit([0.2, 0.3, 0.5], seed=7)
     for part in reversed(parts):
         jobs.upsert_analysis(batched, part)
     assert_same_rows(rows_of(batched.read()), expected)
 
-    replayed = jobs.latest_analysis_store(spark, f"{_fresh()}/a")
+    replayed = latest_analysis_store(spark, f"{_fresh()}/a")
     jobs.upsert_analysis(replayed, parts[0], version=1)
     jobs.upsert_analysis(replayed, parts[1], version=2)
     jobs.upsert_analysis(replayed, parts[1], version=2)  # a replayed batch is skipped
@@ -57,9 +58,33 @@ def test_merge_is_idempotent_and_order_free(spark, data_root):
     assert_same_rows(rows_of(replayed.read()), expected)
 
 
+def test_a_merge_writes_only_its_batch(spark):
+    table = latest_metadata_store(spark, f"{_fresh()}/m")
+    assert table.read() is None
+    expected = {}
+    for version in range(1, 21):
+        rows = 3_000 if version == 1 else 30
+        batch = spark.range(rows).selectExpr(
+            f"concat('S', id * {version}) song_id", "'A' artist_id", "'n' artist_name", f"'title {version}' title",
+            f"timestamp_ntz'2024-01-01 00:00:00' + make_interval(0, 0, 0, {version % 7}) loaded_at",
+        )
+        missing = [f for f in table.schema.fields if f.name not in batch.columns]
+        table.merge(batch.select("*", *[F.lit(None).cast(f.dataType).alias(f.name) for f in missing]))
+        for i in range(rows):
+            song = f"S{i * version}"
+            expected[song] = max(expected.get(song, (-1, "")), (version % 7, f"title {version}"))
+    written = SnapshotTable(spark, table.root, table.schema)
+    assert [written.read(v).count() for v in table.versions()] == [3_000] + [30] * 19
+    assert len(table._runs()) < table.most_runs
+    assert {r.song_id: r.title for r in table.read().collect()} == {song: title for song, (_, title) in expected.items()}
+    assert table.read(1).filter("title = 'title 1'").count() == 3_000
+    found = table.read_matching(spark.createDataFrame([("S0",), ("none",)], "song_id string"), 20)
+    assert [r.title for r in found.collect()] == [expected["S0"][1]]
+
+
 def test_metadata_merge_drops_rows_without_id(spark, data_root):
     data_dir = f"{data_root}/odd"
-    table = jobs.latest_metadata_store(spark, f"{_fresh()}/m")
+    table = latest_metadata_store(spark, f"{_fresh()}/m")
     rows = clean_metadata_rows(spark, data_dir)
     jobs.upsert_metadata(table, rows)
     merged = table.read()

@@ -11,10 +11,12 @@ import pytest
 from conftest import assert_same_rows, duckdb_rows, rows_of
 
 from cadence.operators import artists, similarity
+from cadence.operators.joins import joined_songs
+from cadence.operators.latest import latest_analysis_store, latest_metadata_store
 from cadence.plans import duckdb_sql
 from cadence.plans.catalog import catalog_answers
 from cadence.plans.inputs import catalogue, latest_analysis_table, latest_metadata_table
-from cadence.schemas import ANALYSIS_SCHEMA, METADATA_SCHEMA
+from cadence.schemas import ANALYSIS_SCHEMA
 from cadence.sources.storage import SnapshotTable
 from cadence.streaming import aggregates, ingest, overdue, sessions
 
@@ -64,7 +66,7 @@ def test_ingest_survives_restart(spark, landing):
     ingest.start_analysis_ingest(*args, max_files_per_trigger=1).awaitTermination()
     _land(folder, "song_analysis", chunks, 2, len(chunks))
     ingest.start_analysis_ingest(*args, max_files_per_trigger=1).awaitTermination()
-    table = SnapshotTable(spark, f"{root}/latest", ANALYSIS_SCHEMA)
+    table = latest_analysis_store(spark, f"{root}/latest")
     assert table.latest_version() == len(chunks)
     expected = rows_of(latest_analysis_table(spark, landing["source"], with_segments=True))
     assert_same_rows(rows_of(table.read()), expected)
@@ -79,7 +81,7 @@ def test_metadata_ingest_in_batches(spark, landing):
     ingest.start_metadata_ingest(
         spark, landing["folder"], f"{root}/latest", f"{root}/q", f"{root}/cp", max_files_per_trigger=2
     ).awaitTermination()
-    got = SnapshotTable(spark, f"{root}/latest", METADATA_SCHEMA).read()
+    got = latest_metadata_store(spark, f"{root}/latest").read()
     expected = latest_metadata_table(spark, landing["source"], with_artist_attributes=True)
     assert_same_rows(rows_of(got), rows_of(expected))
 
@@ -150,7 +152,7 @@ def test_streaming_answers_equal_batch_answers(spark, landing):
     root = tempfile.mkdtemp(prefix="cadence-answers-")
     query, sink = aggregates.start_catalog_answers(spark, folder, root, f"{root}/cp", 3)
     query.awaitTermination()
-    expected = rows_of(catalog_answers(*catalogue(spark, landing["source"])))
+    expected = rows_of(catalog_answers(joined_songs(*catalogue(spark, landing["source"]))))
     assert_same_rows(rows_of(sink.answers.read()), expected)
 
 
