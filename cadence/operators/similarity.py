@@ -15,6 +15,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cadence.operators.communities import communities
 from cadence.operators.components import connected_components
 from cadence.operators.ranking import top_k
 from cadence.sources.storage import ensure_checkpoint_dir, materialise
@@ -168,18 +169,30 @@ def artist_similarity_pagerank(
     return values.select(F.col("id").alias("artist_id"), (F.col("x") / F.lit(total)).alias("pagerank"))
 
 
+def _groups(edges: DataFrame, linked: DataFrame, kind: str) -> DataFrame:
+    """Every artist with its ``kind`` of group and the group's size; artists that ``linked`` lacks are alone."""
+    labels = _nodes(edges).join(linked, "id", "left").select(
+        F.col("id").alias("artist_id"), F.coalesce(kind, "id").alias(f"{kind}_id")
+    )
+    labels = materialise(labels)
+    sizes = labels.groupBy(f"{kind}_id").agg(F.count(F.lit(1)).alias(f"{kind}_size"))
+    return labels.join(sizes, f"{kind}_id").select("artist_id", f"{kind}_id", f"{kind}_size")
+
+
 def similar_artist_components(edges: DataFrame) -> DataFrame:
     """Connected components of the undirected similarity graph, labelled by their least id.
 
     Artists without a link to another one are components of their own.
     """
-    linked = connected_components(_links(edges))
-    labels = _nodes(edges).join(linked, "id", "left").select(
-        F.col("id").alias("artist_id"), F.coalesce("component", "id").alias("component_id")
-    )
-    labels = materialise(labels)
-    sizes = labels.groupBy("component_id").agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, "component_id").select("artist_id", "component_id", "component_size")
+    return _groups(edges, connected_components(_links(edges)), "component")
+
+
+def artist_communities(edges: DataFrame) -> DataFrame:
+    """Scenes: artists linked among themselves far more than to others, labelled by their least id.
+
+    Artists without a link to another one are communities of their own.
+    """
+    return _groups(edges, communities(_links(edges)), "community")
 
 
 def artist_two_hop_reach(edges: DataFrame) -> DataFrame:

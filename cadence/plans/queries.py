@@ -21,6 +21,7 @@ from cadence.operators import (
     joins,
     names,
     neighbours,
+    places,
     quality,
     regression,
     sections,
@@ -28,7 +29,7 @@ from cadence.operators import (
     similarity,
     songs,
 )
-from cadence.operators.latest import latest_analysis_store, latest_metadata_store
+from cadence.operators.latest import METADATA_ORDER, latest_analysis_store, latest_metadata, latest_metadata_store
 from cadence.plans import jobs
 from cadence.plans.inputs import (
     catalogue,
@@ -262,6 +263,17 @@ def similar_artist_components(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def artist_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scenes of the catalogue: artists linked as similar among themselves far more than to others."""
+    return similarity.artist_communities(similarity.similar_artist_edges(latest_metadata_table(spark, data_dir)))
+
+
+def artists_nearby(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten artists based nearest to each artist."""
+    columns = [*METADATA_ORDER, "song_id", "artist_latitude", "artist_longitude"]
+    return places.artists_nearby(latest_metadata(clean_metadata_rows(spark, data_dir).select(columns)))
+
+
 def artist_two_hop_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct artists reachable in one and in two similarity hops."""
     return similarity.artist_two_hop_reach(
