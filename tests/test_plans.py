@@ -12,7 +12,7 @@ WRITING = {
     "ingest_song_analysis", "ingest_song_metadata", "ingest_song_features", "upsert_song_analysis",
     "upsert_song_metadata", "export_training_set_libsvm", "train_artist_classifier",
     "predict_artists", "classification_accuracy", "catalog_answers", "catalog_report_text",
-    "build_song_catalog", "artist_similarity_pagerank", "similar_artist_components",
+    "build_song_catalog", "artist_similarity_pagerank", "similar_artist_components", "artist_communities",
 }
 SEGMENT_QUERIES = {
     "parse_segments", "invalid_segment_songs", "mean_segment_count", "average_song",
