@@ -20,8 +20,10 @@ def test_held_out_accuracy(spark, data_root, job, label, least):
     known = {r.doc_id: r[label] for r in spark.read.parquet(f"{data_dir}/labels.parquet").select("doc_id", label).collect()}
     rows = job(spark, data_dir).collect()
     assert len(rows) == spark.read.parquet(f"{data_dir}/documents.parquet").count()
-    judged = [r.predicted == known[r.doc_id] for r in rows if r.held_out and r.doc_id in known]
-    assert sum(judged) / len(judged) >= least
+    judged = [(r.predicted, known[r.doc_id]) for r in rows if r.held_out and known.get(r.doc_id) is not None]
+    assert sum(p == k for p, k in judged) / len(judged) >= least
+    positive = [p for p, k in judged if k == 1]
+    assert sum(positive) / len(positive) >= 0.9
 
 
 def test_odd_tables(spark, docs, no_docs):
@@ -43,6 +45,18 @@ def test_insults_are_weighed_by_their_clause():
     assert aimed > plain > max(denied, quoted) > harmless == missing and threat > plain
 
 
+def test_insults_count_alike_in_any_order_and_spelling():
+    # Sentences made up for the test.
+    grammar = toxicity.ToxicGrammar(-2.0, {"idiot": 4.0, "gru": 4.0}, {"gru": 3})
+    texts = ["An idiot.", "An idiot, you are.", "You are an idiot.", "She is not an idiot.", "She isn't an idiot.", "She isn\u2019t an idiot.",
+             "I will kill you", "I won't kill you", "\"I will kill you\", he said", "Kill yourself",
+             "A grulo and a grumi.", "A grulo. A grumi. A grusta."]
+    plain, after, before, denied, short, curly, threat, denied_threat, quoted, told, twice, thrice = grammar.scores(pa.array(texts))[0]
+    assert after == before > plain > denied == short == curly
+    assert threat == told >= 0.7 > max(denied_threat, quoted)
+    assert thrice == plain > twice
+
+
 def test_stems_are_learned_without_their_company(spark):
     rng = random.Random(6)
     insults = ["grimlo", "vorsta"]
