@@ -1,7 +1,7 @@
 """Document fingerprints that keep every hash of five words below a fixed threshold.
 
-The threshold is the same for all texts, so a sketch grows with its text, sketches merge by
-union, and the share of a short text found in a long one can be read off their sketches.
+The threshold is the same for all texts, so a sketch grows with its text, sketches can be merged
+(see ``merged``), and the share of a short text found in a long one can be read off their sketches.
 Everything is a column expression.
 """
 
@@ -16,6 +16,11 @@ from cadence.sources.storage import run_dir, write_and_reload
 BLOCK = 2048
 
 
+def _limit(one_in: int) -> int:
+    """The first signed 32-bit hash that is not in the lowest 1 / ``one_in`` of their range."""
+    return -(1 << 31) + (1 << 32) // one_in
+
+
 def sketch(text: Column, words: int = 5, one_in: int = 4) -> Column:
     """The sorted distinct 32-bit hashes of ``text``'s runs of ``words`` words below 1 / ``one_in``
     of their range.
@@ -24,7 +29,7 @@ def sketch(text: Column, words: int = 5, one_in: int = 4) -> Column:
     alone, so that every text has a sketch. NULL counts as empty.
     """
     parts = F.filter(F.split(F.coalesce(text, F.lit("")), r"\s+"), lambda w: w != "")
-    limit = -(1 << 31) + (1 << 32) // one_in
+    limit = _limit(one_in)
 
     def hashes(p: Column) -> Column:
         runs = F.sequence(F.lit(1), F.greatest(F.size(p) - (words - 1), F.lit(1)))
@@ -39,6 +44,18 @@ def sketch(text: Column, words: int = 5, one_in: int = 4) -> Column:
     return F.element_at(F.transform(bound, keep), 1)
 
 
+def merged(a: Column, b: Column, one_in: int = 4) -> Column:
+    """The sketch of all runs of two texts, from their sketches.
+
+    A least hash that was kept for want of lower ones goes as soon as there are some. NULL stands
+    for no text.
+    """
+    none = F.array().cast("array<int>")
+    both = F.array_sort(F.array_union(F.coalesce(a, none), F.coalesce(b, none)))
+    low = F.filter(both, lambda h: h < _limit(one_in))
+    return F.when(F.size(low) > 0, low).otherwise(F.slice(both, 1, 1))
+
+
 def as_text(hashes: Column) -> Column:
     """A sketch as one string, eight hexadecimal digits for each hash."""
     return F.array_join(F.transform(hashes, lambda h: F.lpad(F.hex(h.bitwiseAND(F.lit(0xFFFFFFFF))), 8, "0")), "")

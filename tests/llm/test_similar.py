@@ -8,6 +8,7 @@ import random
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from cadence.llm import decontamination, repeats, simhash, sketches
 
@@ -149,3 +150,28 @@ def test_leaks_are_found_in_any_order(spark, no_docs):
     assert sorted((r.doc_id, r.item_id, r.coverage, r.tiles) for r in found.collect()) == [(0, 0, 1.0, 1), (1, 1, 1.0, 2), (6, 7, 1.0, 1)]
     assert decontamination.find_leaks(no_docs, benchmark).count() == 0
     assert decontamination.find_leaks(docs, benchmark.limit(0)).count() == 0
+
+
+def test_merged_sketches_equal_that_of_all_runs(spark):
+    """Also where one or both texts have only their least hash; texts are made up for the test."""
+    rng = random.Random(9)
+    texts = [sentence(rng, rng.choice((1, 5, 6, 7, 60))) for _ in range(60)] + [""]
+    pairs = spark.createDataFrame(list(zip(texts, texts[1:] + texts[:1])), "a string, b string")
+
+    def runs(text):
+        words = text.split()
+        return [" ".join(words[i:i + 5]) for i in range(max(1, len(words) - 4))]
+
+    alone = {r.run: r["hash"] for r in spark.createDataFrame(
+        [(run, run.split()) for run in {run for text in texts for run in runs(text)}], "run string, words array<string>"
+    ).selectExpr("run", "hash(words) as hash").collect()}
+    limit = -(1 << 31) + (1 << 30)
+    kept = 0
+    for row in pairs.select("a", "b", sketches.merged(sketches.sketch(F.col("a")), sketches.sketch(F.col("b"))).alias("both")).collect():
+        hashes = {alone[run] for text in (row.a, row.b) for run in runs(text)}
+        low = sorted(h for h in hashes if h < limit)
+        kept += not low
+        assert row.both == (low or [min(hashes)])
+    assert 0 < kept < len(texts)
+    missing = spark.range(1).select(sketches.merged(F.array(F.lit(5)), F.lit(None).cast("array<int>")).alias("both"))
+    assert missing.first().both == [5]
