@@ -50,6 +50,9 @@ def _tokens(c: str) -> Column:
 # failing match never backtracks, and a whole list of such tokens separated by spaces.
 _TOKEN = r"[+-]?+(?:[0-9]++(?:\.[0-9]*+)?+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+"
 LIST_PATTERN = rf"^ *+(?:{_TOKEN}(?: ++{_TOKEN})*+)? *+\z"
+# The same without exponents and with at most 300 digits before the point: surely finite numbers.
+_PLAIN_TOKEN = r"[+-]?+(?:[0-9]{1,300}+(?:\.[0-9]*+)?+|\.[0-9]++)"
+PLAIN_PATTERN = rf"^ *+(?:{_PLAIN_TOKEN}(?: ++{_PLAIN_TOKEN})*+)? *+\z"
 _INF_LIT = float("inf")
 
 
@@ -60,14 +63,17 @@ def _values(c: str) -> Column:
 def _usable(c: str) -> Column:
     """The list is present, every token is a decimal number, and every value is finite.
 
-    The token check is one regular-expression match over the whole text; the value
-    check uses the array minimum and maximum (the pattern already excludes NaN).
+    One regular-expression match over the whole text settles lists of plain decimals. Only
+    the others have their values parsed, for the array minimum and maximum (the pattern
+    already excludes NaN).
     """
     values = _values(c)
     finite = F.coalesce(F.array_max(values) < F.lit(_INF_LIT), F.lit(True)) & F.coalesce(
         F.array_min(values) > F.lit(-_INF_LIT), F.lit(True)
     )
-    return F.coalesce(F.col(c).rlike(LIST_PATTERN) & finite, F.lit(False))
+    return F.when(F.col(c).rlike(PLAIN_PATTERN), True).otherwise(
+        F.coalesce(F.col(c).rlike(LIST_PATTERN) & finite, F.lit(False))
+    )
 
 
 def _bind(value: Column, body) -> Column:

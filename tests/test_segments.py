@@ -198,3 +198,15 @@ def test_a_list_that_ends_in_a_line_break_is_not_numbers(spark):
     row = {c: "1 2" for c in segments.VECTOR_LISTS} | {c: " ".join(["1"] * 24) for c in segments.MATRIX_LISTS}
     rows = [{"song_id": "good", **row}, {"song_id": "bad", **row, "segments_start": "1 2\n"}]
     assert {r.song_id: r.valid for r in segments.parse_segments(spark.createDataFrame(rows)).collect()} == {"good": True, "bad": False}
+
+
+def test_only_unusual_numbers_are_parsed_to_check_a_list(spark):
+    long = "9" * 300
+    lists = {
+        "1 -2.5 +.5 3.": True, "": True, "  1  2 ": True, long: True, "9" + long: True, "9" * 309: False, "1 1e5": True,
+        "1 1e400": False, "1 nan": False, "1,5": False, "1 -": False, None: False,
+    }
+    frame = spark.createDataFrame([(text,) for text in lists], "c string").select("c", segments._usable("c").alias("usable"))
+    assert {r.c: r.usable for r in frame.collect()} == lists
+    plain, _, unusual = frame._jdf.queryExecution().analyzed().toString().partition("ELSE")
+    assert "cast(" not in plain and "cast(" in unusual
