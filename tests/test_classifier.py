@@ -62,6 +62,11 @@ def test_classifier_learns_separable_artists(spark):
     assert report[None].rows == test.count()
 
 
+def test_training_is_shared_by_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(classify.MultilayerPerceptronClassifier, "fit", lambda self, rows: rows.rdd.getNumPartitions())
+    assert classify.train_artist_classifier(_separable(spark, per_class=1000), 3) == 3
+
+
 def test_training_job_from_libsvm(spark):
     out = tempfile.mkdtemp(prefix="cadence-train-")
     back = jobs.export_training_set(_separable(spark), f"{out}/export")
