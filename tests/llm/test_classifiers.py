@@ -64,3 +64,9 @@ def test_stems_are_learned_without_their_company(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     labels = spark.createDataFrame([(i, int(i < 80)) for i in range(400)], "doc_id long, label int")
     assert sorted(toxicity.learn_grammar(docs, labels).stems) == sorted(insults)
+
+
+def test_clean_texts_give_one_row_a_stem():
+    batches = [pa.record_batch([pa.array(["good goods", "good", None] * 50)], ["text"])] * 4
+    counted = toxicity.count_stems(iter(batches), {("good", 1), ("good", 2), ("bad", 1)})
+    assert sorted(tuple(r.values()) for r in counted.to_pylist()) == [("good", 1, 400), ("good", 2, 200)]
